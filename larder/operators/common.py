@@ -34,7 +34,7 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column], keep:
 
 def latest_rate(prices: DataFrame, price_list: str, name: str = "rate") -> DataFrame:
     """One rate per item on a price list: the latest ``modified``, ties to the smallest ``name``."""
-    rank = F.struct((-F.unix_micros(F.col("modified"))).alias("m"), F.col("name"))
+    rank = F.struct((-F.unix_micros(F.col("modified").cast("timestamp"))).alias("m"), F.col("name"))
     return (prices.where(F.col("price_list") == price_list)
             .groupBy("item_code")
             .agg(F.min_by("price_list_rate", rank).alias(name)))

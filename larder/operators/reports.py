@@ -36,7 +36,7 @@ def inventory_report(items: DataFrame, bins: DataFrame, prices: DataFrame, lots:
         stock_col = F.round(stock_col, stock_places)
     out = (items.where(~F.col("disabled"))
            .select("item_code", "item_name", "brand", "item_group", "items_per_case", "package_size",
-                   F.coalesce(F.element_at("barcodes", 1), F.lit("")).alias("barcode"))
+                   F.coalesce(F.try_element_at("barcodes", F.lit(1)), F.lit("")).alias("barcode"))
            .join(stock, "item_code", "left")
            .join(rate, "item_code", "left")
            .join(expiry, "item_code", "left")

@@ -1,0 +1,17 @@
+"""Size checks before broadcasting a side of a join."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to Spark.
+
+    The count runs once, on a table whose size does not grow with the business
+    data (users, rules); past the bound the plain DataFrame is returned and Spark
+    picks a shuffle join.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
