@@ -12,7 +12,7 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
-_MODULES = ("reports", "stock", "expiry", "catalog", "matching", "maintenance", "events")
+_MODULES = ("reports", "stock", "expiry", "catalog", "matching", "maintenance", "events", "streams")
 
 
 def all_jobs() -> dict[str, Callable]:

@@ -113,3 +113,8 @@ def resume_missing_items(spark: SparkSession, root: str) -> DataFrame:
 def backfill_zero_prices(spark: SparkSession, root: str) -> DataFrame:
     """Zero selling prices for items missing from the standard selling list."""
     return C.backfill_zero_prices(load(spark, root, "item_master"), load(spark, root, "item_prices"))
+
+
+def classify_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Keyword category of every count-sheet row under both presets."""
+    return C.classify_sheet_rows(stock_sheet_text(spark, root))
