@@ -225,3 +225,20 @@ def invoice_totals(priced_lines: DataFrame, invoices: DataFrame) -> DataFrame:
                     round_half_up(F.col("total_net_weight") * F.lit(2.20462).cast("decimal(10,5)"), 2)
                     .alias("weight_lb"),
                     F.substring_index("name", "-", -1).try_cast("bigint").alias("invoice_number")))
+
+
+def sales_kpis(invoices: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Dashboard figures as of a day: sales that day and month to date, amount collected on
+    this month's invoices, total outstanding and the average submitted invoice."""
+    a = as_date(as_of)
+    month = F.trunc(a, "month")
+    sub = invoices.where(_submitted())
+    in_month = (F.col("posting_date") >= month) & (F.col("posting_date") <= a)
+    gt, out = F.col("grand_total"), F.coalesce(F.col("outstanding_amount"), F.lit(0))
+    return sub.groupBy().agg(
+        round_half_up(F.coalesce(F.sum(F.when(F.col("posting_date") == a, gt)), F.lit(0)), 2).alias("sales_today"),
+        round_half_up(F.coalesce(F.sum(F.when(in_month, gt)), F.lit(0)), 2).alias("sales_month_to_date"),
+        round_half_up(F.coalesce(F.sum(F.when(in_month, gt - out)), F.lit(0)), 2).alias("collected_month_to_date"),
+        round_half_up(F.coalesce(F.sum(F.when(out > 0, out)), F.lit(0)), 2).alias("total_outstanding"),
+        round_half_up(F.avg(gt), 2).alias("average_invoice"),
+        F.count(F.lit(1)).alias("submitted_invoices"))

@@ -54,3 +54,9 @@ def brand_alias_candidates(spark: SparkSession, root: str) -> DataFrame:
 def keyword_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Feed rows mentioning each catalogue brand term."""
     return J.keyword_coverage(load(spark, root, "item_master"), price_feed_text(spark, root))
+
+
+def learn_item_category(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted category of every priced feed row, learnt from the catalogue."""
+    from larder.operators.learning import learn_item_category as learn
+    return learn(load(spark, root, "item_master"), C.conform_price_feed(price_feed_text(spark, root)))

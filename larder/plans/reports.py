@@ -79,3 +79,8 @@ def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
     t = lambda n: load(spark, root, n)
     priced = R.price_invoice_lines(t("invoice_lines"), t("item_master"), t("item_prices"))
     return R.invoice_totals(priced, t("sales_invoices"))
+
+
+def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard sales figures as of 2026-06-30."""
+    return R.sales_kpis(load(spark, root, "sales_invoices"))
