@@ -257,7 +257,7 @@ def recode_incremental(items: DataFrame) -> DataFrame:
     todo = _recode_order(items.where(~good))
     numbered = ordinal(todo, ["prefix"], ["_group", "_lname", "old_code"]).join(highest, "prefix", "left")
     n = F.coalesce(F.col("top"), F.lit(0)) + F.col("n")
-    return numbered.select("old_code", F.format_string("%s-%04d", "prefix", n.cast("decimal(38,0)"))
+    return numbered.select("old_code", F.format_string("%s-%04d", "prefix", n.cast("bigint"))
                            .alias("new_code"))
 
 
