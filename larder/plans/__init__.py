@@ -33,7 +33,7 @@ def all_jobs() -> dict[str, Callable]:
     return jobs
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """The SQL statement of each job that has one, by job name."""
     here = Path(__file__).parent
     return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}
