@@ -350,3 +350,30 @@ def price_rows_to_add(missing: DataFrame, as_of: dt.datetime = dt.datetime(2026,
     return missing.select(F.substr(F.sha2(F.concat(F.lit("zero-price:"), "item_code"), 256), F.lit(1), F.lit(16))
                           .alias("name"), "item_code", "price_list", "price_list_rate", "currency",
                           F.lit("Nos").alias("uom"), "selling", F.lit(as_of).cast("timestamp_ntz").alias("modified"))
+
+
+def build_item_master_from_workbook(sheet: DataFrame, items: DataFrame) -> DataFrame:
+    """Workbook profile of the catalogue load.
+
+    Names are disambiguated (size added to repeated brand and description pairs),
+    categories come from the brand + description rules, codes are numbered per
+    category prefix in sheet order, a barcode already in the catalogue or on an
+    earlier row is dropped, and the standard rate is the sheet cost.
+    """
+    rows = conform_stock_sheet(sheet)
+    names = disambiguate_item_names(sheet).select("sheet_file", "src_row", "item_name")
+    group = classify(F.lower(F.concat(F.col("brand"), F.lit(" "), F.col("description"))),
+                     PRESETS["brand_description"])
+    typed = rows.join(names, ["sheet_file", "src_row"]).withColumn("item_group", group) \
+        .withColumn("prefix", map_value(F.col("item_group"), LOAD_PREFIXES, LOAD_DEFAULT_PREFIX))
+    coded = ordinal(typed, ["prefix"], ["sheet_file", "src_row"], "n")
+    taken = items.select(F.explode("barcodes").alias("upc")).distinct().withColumn("_catalog", F.lit(True))
+    first_use = ordinal(coded.where(F.col("upc").isNotNull()).select("sheet_file", "src_row", "upc"),
+                        ["upc"], ["sheet_file", "src_row"], "k").select("sheet_file", "src_row", "k")
+    j = coded.join(first_use, ["sheet_file", "src_row"], "left").join(taken, "upc", "left")
+    keep = F.col("upc").isNotNull() & (F.col("k") == 1) & F.col("_catalog").isNull()
+    return j.select(code_number(F.col("prefix"), F.col("n")).alias("item_code"), "item_name",
+                    empty_to_null(F.col("brand")).alias("brand"), "description", "item_group",
+                    F.col("size").alias("package_size"), F.col("pack").alias("items_per_case"),
+                    F.col("cases").cast("bigint").alias("cases_on_hand"), F.col("cost").alias("standard_rate"),
+                    F.when(keep, F.col("upc")).alias("barcode"), "sheet_file", "src_row")

@@ -90,3 +90,14 @@ def invoice_expiry_warnings(invoices: DataFrame, lines: DataFrame, lots: DataFra
     draft_lines = lines.join(drafts, "parent", "left_semi").select("parent", "idx", "item_code")
     return draft_lines.join(flagged, "item_code").select(
         "parent", F.col("idx").cast("int"), "item_code", "lot_name", "expiry_date", "flag")
+
+
+def receipts_to_shipments(lots: DataFrame) -> DataFrame:
+    """Received lots that carry a receipt, an expiry date and a target warehouse, as Active
+    expiry shipments (status Expired when the date has already passed the as-of date)."""
+    ok = F.col("stock_entry").isNotNull() & F.col("expiry_date").isNotNull() & F.col("warehouse").isNotNull()
+    status = F.when(F.col("expiry_date") < as_date(AS_OF), F.lit("Expired")).otherwise(F.lit("Active"))
+    return lots.where(ok).select(
+        F.concat(F.lit("SHIP-"), F.col("name")).alias("name"), "item_code", "expiry_date", "received_date",
+        F.col("qty").cast("decimal(18,4)").alias("qty"), "warehouse", F.col("stock_entry").alias("reference"),
+        status.alias("status"))

@@ -118,3 +118,8 @@ def backfill_zero_prices(spark: SparkSession, root: str) -> DataFrame:
 def classify_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
     """Keyword category of every count-sheet row under both presets."""
     return C.classify_sheet_rows(stock_sheet_text(spark, root))
+
+
+def build_item_master_from_workbook(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue items from the count sheet under the workbook load profile."""
+    return C.build_item_master_from_workbook(stock_sheet_text(spark, root), load(spark, root, "item_master"))

@@ -33,3 +33,8 @@ def invoice_expiry_warnings(spark: SparkSession, root: str) -> DataFrame:
     """Draft invoice lines whose item has expired or expiring lots."""
     return X.invoice_expiry_warnings(load(spark, root, "sales_invoices"), load(spark, root, "invoice_lines"),
                                      load(spark, root, "item_lots"))
+
+
+def receipts_to_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Expiry shipments from received lots."""
+    return X.receipts_to_shipments(load(spark, root, "item_lots"))
