@@ -52,6 +52,16 @@ def rebuilt_bin_table(bins: DataFrame, ledger: DataFrame) -> DataFrame:
             .withColumn("actual_qty", F.col("_a")).withColumn("projected_qty", F.col("_a")).drop("_a"))
 
 
+def bins_from_ledger(bins: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Bins in line with the ledger: existing bins rebuilt, and a bin created for every
+    ledger key that has none (other bin columns null)."""
+    rebuilt = rebuilt_bin_table(bins, ledger)
+    sums = ledger_sums(ledger).select(*KEY, "ledger_qty")
+    missing = sums.join(bins.select(*KEY), KEY, "left_anti").select(
+        *KEY, F.col("ledger_qty").alias("actual_qty"), F.col("ledger_qty").alias("projected_qty"))
+    return rebuilt.unionByName(missing, allowMissingColumns=True)
+
+
 def running_balance(ledger: DataFrame) -> DataFrame:
     """Quantity after each live movement per (item, warehouse), in posting order."""
     rows = live(ledger).select("entry_id", *KEY, "posting_ts", "actual_qty")

@@ -12,7 +12,7 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
-_MODULES = ("reports", "stock", "expiry", "catalog", "matching", "maintenance", "events", "streams")
+_MODULES = ("reports", "stock", "expiry", "catalog", "matching", "maintenance", "events", "streams", "publish")
 
 
 def all_jobs() -> dict[str, Callable]:
@@ -28,7 +28,7 @@ def all_jobs() -> dict[str, Callable]:
         for name, fn in vars(mod).items():
             if inspect.isfunction(fn) and fn.__module__ == mod.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "root"]:
+                if params == ["spark", "root"]:
                     jobs[name] = fn
     return jobs
 
