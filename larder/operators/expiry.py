@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.common import AS_OF, as_date
-from larder.sources.checks import bounded_broadcast
 
 
 def flag_lot_expiry(lots: DataFrame, as_of: dt.date = AS_OF, days: int = 30) -> DataFrame:
@@ -53,22 +52,23 @@ SYSTEM_USER = "System User"
 def expiry_notifications(sweep: DataFrame, users: DataFrame, max_users: int = 100_000) -> DataFrame:
     """One notification per sweep alert and enabled system user.
 
-    Alerts are addressed to the 'System User' audience and joined to users on
-    their user type, so the join is an equi-join; the user list is broadcast only
-    after its size is checked.
+    Every alert goes to every system user, so the user list (a small, fixed
+    table) is read once, checked against ``max_users`` and attached to each alert
+    as a literal array that is exploded: no join, no shuffle of the alerts.
     """
-    audience = users.where(F.col("enabled") & (F.col("user_type") == SYSTEM_USER)) \
-        .select(F.col("name").alias("user_name"), F.col("user_type").alias("audience"))
-    audience = bounded_broadcast(audience, max_users, "system users")
-    alerts = sweep.withColumn("audience", F.lit(SYSTEM_USER))
+    audience = users.where(F.col("enabled") & (F.col("user_type") == SYSTEM_USER)).select("name")
+    names = [r.name for r in audience.limit(max_users + 1).collect()]
+    if len(names) > max_users:
+        raise ValueError(f"more than {max_users} system users to notify")
     subject = F.format_string("Lot %s of %s: %s", "name", "item_code", "alert")
     body = F.when(F.col("alert") == "expired",
                   F.format_string("Lot %s of item %s expired %d days ago (on %s).", "name", "item_code",
                                   "days", F.col("expiry_date").cast("string"))) \
         .otherwise(F.format_string("Lot %s of item %s expires in %d days (on %s).", "name", "item_code",
                                    "days", F.col("expiry_date").cast("string")))
-    return alerts.join(audience, "audience").select(
-        F.col("name").alias("lot_name"), "user_name", "alert", "days", subject.alias("subject"), body.alias("body"))
+    recipients = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
+    return sweep.select(F.col("name").alias("lot_name"), F.explode(recipients).alias("user_name"), "alert", "days",
+                        subject.alias("subject"), body.alias("body"))
 
 
 def invoice_expiry_warnings(invoices: DataFrame, lines: DataFrame, lots: DataFrame,
