@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.text import alnum_key, space_key
-from larder.sources.checks import bounded_broadcast
 
 
 # ----------------------------------------------------------------------------------
