@@ -278,3 +278,45 @@ def duplicate_item_clusters(items: DataFrame, max_rounds: int = 100) -> DataFram
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(size, "label").where(F.col("cluster_size") >= 2).select(
         "item_code", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+# ----------------------------------------------------------------------------------
+# Migration between environments
+
+PROTECTED_FIELDS = ("modified", "creation", "modified_by", "owner")
+
+
+def migrate_documents(source: DataFrame, target: DataFrame, key: str, builtin: Column | None = None,
+                      protected: tuple[str, ...] = PROTECTED_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Copy customised records from ``source`` into ``target``.
+
+    Records matching ``builtin`` are skipped.  A record whose key exists in the
+    target replaces it, except that the target keeps its own ``protected``
+    fields; list (child) columns are replaced whole.  Other records are created
+    with protected fields empty.  Returns the migrated target table and one
+    report row per source record (key, action, child counts before and after).
+    """
+    skip = builtin if builtin is not None else F.lit(False)
+    src = source.withColumn("_builtin", skip)
+    cols = target.columns
+    lists = [f.name for f in target.schema.fields if f.dataType.typeName() == "array"]
+    moving = src.where(~F.col("_builtin"))
+    tgt = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+    j = moving.join(tgt, moving[key] == tgt[f"_t_{key}"], "left")
+    exists = F.col(f"_t_{key}").isNotNull()
+    merged = j.select(*[
+        (F.when(exists, F.col(f"_t_{c}")).otherwise(F.lit(None).cast(target.schema[c].dataType))
+         if c in protected else F.col(c).cast(target.schema[c].dataType)).alias(c) for c in cols])
+    untouched = target.join(moving.select(F.col(key).alias("_k")), target[key] == F.col("_k"), "left_anti")
+    migrated = untouched.unionByName(merged)
+    size = lambda c: F.size(F.coalesce(F.col(c), F.array())) if lists else F.lit(None)
+    report = (src.join(tgt.select(f"_t_{key}", *[f"_t_{c}" for c in lists[:1]]),
+                       src[key] == F.col(f"_t_{key}"), "left")
+              .select(F.col(key).alias(key),
+                      F.when(F.col("_builtin"), F.lit("skipped_builtin"))
+                      .when(F.col(f"_t_{key}").isNotNull(), F.lit("updated")).otherwise(F.lit("created")).alias("action"),
+                      (F.when(F.col(f"_t_{key}").isNotNull(), size(f"_t_{lists[0]}")) if lists else F.lit(None))
+                      .cast("int").alias("target_children"),
+                      (F.when(~F.col("_builtin"), size(lists[0])) if lists else F.lit(None)).cast("int")
+                      .alias("migrated_children")))
+    return migrated, report
