@@ -168,14 +168,25 @@ def feed_price(profile: str = "active_first") -> Column:
 
 
 def conform_price_feed(feed: DataFrame, profile: str = "active_first") -> DataFrame:
-    """Priced feed rows with digit barcodes, trimmed texts and a decimal price."""
+    """Priced feed rows with digit barcodes, trimmed texts and a decimal price.
+
+    ``active_first`` takes the active price before the list price and needs a brand
+    or a description; ``list_first`` takes the list price first and names a row by
+    its POS description when the description is empty.  A literal 'NULL' in the
+    preferred column drops the row, with no fallback.
+    """
     brand, size, expanded, pos = _t("brand_description"), _t("size_description"), \
         _t("expanded_description"), _t("pos_description")
     desc = trimmed(F.when((F.length(size) > 0) & F.lower(expanded).endswith(F.lower(size)),
                           F.substr(expanded, F.lit(1), F.length(expanded) - F.length(size)))
                    .otherwise(expanded))
     price = feed_price(profile)
-    return (feed.where(price.isNotNull() & ((brand != "") | (expanded != "")))
+    if profile == "list_first":
+        desc = F.when(expanded != "", desc).otherwise(pos)
+        keep = price.isNotNull()
+    else:
+        keep = price.isNotNull() & ((brand != "") | (expanded != ""))
+    return (feed.where(keep)
             .select(F.col("feed_row").cast("bigint"), brand.alias("brand"), desc.alias("description"),
                     size.alias("size"), expanded.alias("expanded"), pos.alias("pos"),
                     B.digits(F.col("upc_code")).alias("upc"), B.digits(F.col("alt_upc_code")).alias("alt_upc"),

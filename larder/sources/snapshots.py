@@ -39,3 +39,15 @@ def write_manifest(spark: SparkSession, run_dir: str, counts: dict[str, int], fa
 
 def read_manifest(spark: SparkSession, run_dir: str) -> dict:
     return json.loads(spark.read.text(f"{run_dir}/_manifest").first()[0])
+
+
+def write_with_rejects(df: DataFrame, reasons: str, run_dir: str, name: str) -> dict[str, int]:
+    """Valid rows (empty ``reasons`` array) to ``<name>``, the others to ``<name>_rejected`` with
+    their reasons; returns the row counts and the rejected count per reason."""
+    from pyspark.sql import functions as F
+    bad = F.size(F.col(reasons)) > 0
+    counts = write_tables(run_dir, {name: df.where(~bad).drop(reasons), f"{name}_rejected": df.where(bad)})
+    written = df.sparkSession.read.parquet(f"{run_dir}/{name}_rejected")
+    for r in written.select(F.explode(reasons).alias("reason")).groupBy("reason").count().collect():
+        counts[f"rejected:{r.reason}"] = r["count"]
+    return counts
