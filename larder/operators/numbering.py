@@ -16,6 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _slices(df: DataFrame, keys: Sequence[str], order_cols: list[Column]) -> DataFrame:
+    """Range-partition on (keys, order) and tag each row with its partition id.
+
+    The partition count is given explicitly so adaptive execution does not
+    coalesce these partitions: the id read here must be the same in every branch
+    that reads this (reused) exchange.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols) \
+        .withColumn("_pid", F.spark_partition_id())
+
+
 def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
             name: str = "n") -> DataFrame:
     """Add ``name``: 1, 2, 3 ... within each ``keys`` group in ``order``.
@@ -24,8 +36,7 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     otherwise the numbering of ties is arbitrary.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order_cols) \
-        .withColumn("_pid", F.spark_partition_id())
+    ranged = _slices(df, keys, order_cols)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order_cols)))
     counts = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
@@ -46,8 +57,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     hot key is spread over many tasks.  ``order`` must be total within a group.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*[F.col(k) for k in keys], *order_cols) \
-        .withColumn("_pid", F.spark_partition_id())
+    ranged = _slices(df, keys, order_cols)
     w = Window.partitionBy("_pid", *keys).orderBy(*order_cols) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(w))
