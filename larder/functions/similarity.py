@@ -31,6 +31,69 @@ def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+# Marked non-deterministic so the optimizer neither copies a filter on the score
+# below cheaper filters nor evaluates the UDF twice; the score itself is a pure
+# function of its inputs.
+_ratio = _ratio_udf.asNondeterministic()
+
+
 def similarity(a: Column, b: Column) -> Column:
     """Column expression for ``ratio(a, b)``."""
-    return _ratio_udf(a, b)
+    return _ratio(a, b)
+
+
+def _at_least(matcher: difflib.SequenceMatcher, cutoff: float) -> float:
+    """The ratio when it can reach ``cutoff`` (cheap upper bounds first), else 0.0.
+
+    ``real_quick_ratio`` and ``quick_ratio`` never underestimate ``ratio``, so a
+    pair they rule out cannot reach the cutoff and skipping it loses nothing.
+    """
+    if matcher.real_quick_ratio() < cutoff or matcher.quick_ratio() < cutoff:
+        return 0.0
+    r = matcher.ratio()
+    return r if r >= cutoff else 0.0
+
+
+def best_similarity(a: Column, candidates: list[Column], cutoff: float) -> Column:
+    """The highest ``ratio(a, c)`` over ``candidates`` that reaches ``cutoff``, else 0.0.
+
+    One pandas UDF pass over all candidate texts; exact for every score >= cutoff.
+    """
+    @F.pandas_udf(DoubleType())
+    def best(x: pd.Series, *ys: pd.Series) -> pd.Series:
+        matcher = difflib.SequenceMatcher(None)
+        out = []
+        for i, s in enumerate(x):
+            s = s if isinstance(s, str) else ""
+            top = 0.0
+            for y in ys:
+                t = y.iat[i] if isinstance(y.iat[i], str) else ""
+                matcher.set_seqs(s, t)
+                top = max(top, _at_least(matcher, cutoff))
+            out.append(top)
+        return pd.Series(out, dtype="float64")
+
+    return best.asNondeterministic()(a, *candidates)
+
+
+CHAR_BUCKETS = 64
+
+
+def char_counts(s: Column) -> Column:
+    """Character counts of ``s`` in 64 buckets: a-z, 0-9, space, and the rest folded by code point.
+
+    Folding several characters into one bucket can only raise the shared count
+    below, so bounds built from these vectors stay upper bounds.
+    """
+    chars = F.filter(F.split(F.coalesce(s, F.lit("")), ""), lambda c: c != "")
+    bucket = F.transform(chars, lambda c: F.ascii(c)).alias("codes")
+    b = F.transform(bucket, lambda x: F.when((x >= 97) & (x <= 122), x - 97).when((x >= 48) & (x <= 57), x - 22)
+                    .when(x == 32, F.lit(36)).otherwise(37 + F.pmod(x, F.lit(CHAR_BUCKETS - 37))))
+    return F.transform(F.sequence(F.lit(0), F.lit(CHAR_BUCKETS - 1)), lambda i: F.size(F.filter(b, lambda y: y == i)))
+
+
+def ratio_upper_bound(counts_a: Column, counts_b: Column, len_a: Column, len_b: Column) -> Column:
+    """2 * shared characters / (len_a + len_b): never below the sequence-matching ratio."""
+    # a plain sum of 64 terms, so the bound is compiled with the rest of the stage
+    shared = sum((F.least(counts_a[i], counts_b[i]) for i in range(CHAR_BUCKETS)), F.lit(0))
+    return F.when(len_a + len_b > 0, 2 * shared / (len_a + len_b)).otherwise(F.lit(1.0))

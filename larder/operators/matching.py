@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from larder.functions import barcodes as B
 from larder.functions.numbers import DEC, SIGNED_DECIMAL, round_half_up
-from larder.functions.similarity import similarity
+from larder.functions.similarity import best_similarity, char_counts, ratio_upper_bound, similarity
 from larder.functions.sizes import grams
 from larder.functions.text import substrings, trimmed, words_key
 from larder.operators.catalog import conform_price_feed, strip_brand
@@ -124,9 +124,10 @@ def fuzzy_candidates(items: DataFrame, feed: DataFrame) -> DataFrame:
 def match_fuzzy_brand_size(items: DataFrame, feed: DataFrame, cutoff: float = FUZZY_CUTOFF) -> DataFrame:
     """Best fitting feed row per enabled item with description similarity >= ``cutoff``."""
     cand = fuzzy_candidates(items.where(~F.col("disabled")), feed)
-    scored = cand.select("item_code", "feed_row", F.greatest(
-        similarity(F.col("itext"), F.col("fdesc")), similarity(F.col("itext"), F.col("fexp")),
-        similarity(F.col("itext"), F.col("fpos"))).alias("score"))
+    texts = cand.select("itext", "fdesc", "fexp", "fpos").distinct()
+    scores = texts.select("*", best_similarity(F.col("itext"), [F.col("fdesc"), F.col("fexp"), F.col("fpos")],
+                                               cutoff).alias("score"))
+    scored = cand.join(scores, ["itext", "fdesc", "fexp", "fpos"]).select("item_code", "feed_row", "score")
     return (scored.where(F.col("score") >= cutoff).groupBy("item_code")
             .agg(F.max_by(F.struct("feed_row", "score"), F.struct("score", (-F.col("feed_row")).alias("r")))
                  .alias("m"))
@@ -165,12 +166,31 @@ def _length_band(n: Column, cutoff: float) -> Column:
     return F.sequence(F.greatest(lo, F.lit(1)).cast("int"), hi.cast("int"))
 
 
+def closest_name_candidates(queries: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
+    """(iname, cand) pairs that may reach ``cutoff``.
+
+    Distinct names are joined on the lengths that can still reach the cutoff,
+    then filtered in the JVM by the shared-character bound (the same bound as
+    difflib's quick ratio, on bucketed character counts).  Both tests only drop
+    pairs whose ratio is below the cutoff.
+    """
+    q = queries.select("iname", F.length("iname").alias("ilen"), char_counts(F.col("iname")).alias("va"))
+    # the product of names of fitting length is the heavy part: spread the names over a
+    # fixed number of tasks (adaptive execution would fold a small table into one)
+    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    c = names.repartition(parts).select("cand", "clen", char_counts(F.col("cand")).alias("vb"))
+    pairs = q.select("*", F.explode(_length_band(F.col("ilen"), cutoff)).alias("clen")).join(c, "clen")
+    return pairs.where(ratio_upper_bound(F.col("va"), F.col("vb"), F.col("ilen"), F.col("clen")) >= cutoff) \
+        .select("iname", "cand")
+
+
 def match_closest_name(items: DataFrame, feed: DataFrame, cutoff: float = CLOSEST_NAME_CUTOFF) -> DataFrame:
     """Enabled items to feed rows by trimmed barcode, else the closest lower-cased name.
 
-    Name candidates are distinct names joined on length (only lengths that can
-    reach the cutoff), so the similarity runs on distinct (item name, feed name)
-    pairs; in the worst case this is still quadratic in distinct names.
+    Name pairs come from lossless length and shared-character filters (see
+    :func:`closest_name_candidates`); the exact similarity then runs on the
+    surviving distinct (feed name, item name) pairs.  The length join is still
+    quadratic in distinct names of similar length, but it runs in the JVM.
     """
     fr = closest_name_feed(feed)
     it = items.where(~F.col("disabled")).select(
@@ -185,9 +205,10 @@ def match_closest_name(items: DataFrame, feed: DataFrame, cutoff: float = CLOSES
              .select("cand", F.length("cand").alias("clen"), "m"))
     todo = it.join(upc_hit.select("item_code"), "item_code", "left_anti")
     qnames = todo.select("iname").distinct().where(F.col("iname") != "")
-    qk = qnames.select("iname", F.explode(_length_band(F.length("iname"), cutoff)).alias("clen"))
-    scored = (qk.join(names, "clen").select("iname", "cand", "m", similarity(F.col("cand"), F.col("iname")).alias("s"))
+    pairs = closest_name_candidates(qnames, names.select("cand", "clen"), cutoff)
+    scored = (pairs.select("iname", "cand", best_similarity(F.col("cand"), [F.col("iname")], cutoff).alias("s"))
               .where(F.col("s") >= cutoff)
+              .join(names.select("cand", "m"), "cand")
               .groupBy("iname").agg(F.max_by(F.col("m"), F.struct("s", "cand")).alias("m")))
     name_hit = todo.join(scored, "iname").select("item_code", F.lit("name").alias("method"), "m.feed_row", "m.price")
     return upc_hit.unionByName(name_hit)
