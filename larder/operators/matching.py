@@ -124,7 +124,9 @@ def fuzzy_candidates(items: DataFrame, feed: DataFrame) -> DataFrame:
 def match_fuzzy_brand_size(items: DataFrame, feed: DataFrame, cutoff: float = FUZZY_CUTOFF) -> DataFrame:
     """Best fitting feed row per enabled item with description similarity >= ``cutoff``."""
     cand = fuzzy_candidates(items.where(~F.col("disabled")), feed)
-    texts = cand.select("itext", "fdesc", "fexp", "fpos").distinct()
+    # spread the distinct texts over a fixed number of tasks before the Python scoring
+    parts = int(cand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = cand.select("itext", "fdesc", "fexp", "fpos").distinct().repartition(parts)
     scores = texts.select("*", best_similarity(F.col("itext"), [F.col("fdesc"), F.col("fexp"), F.col("fpos")],
                                                cutoff).alias("score"))
     scored = cand.join(scores, ["itext", "fdesc", "fexp", "fpos"]).select("item_code", "feed_row", "score")
