@@ -351,3 +351,20 @@ def set_case_counts_from_sheet(sheet: DataFrame, items: DataFrame) -> DataFrame:
     return j.select("item_code", F.when(matched, F.col("new")).otherwise(F.col("cases_on_hand")).cast("bigint")
                     .alias("cases_on_hand"),
                     (matched & ~F.col("cases_on_hand").eqNullSafe(F.col("new"))).alias("changed"))
+
+
+def stock_variance(compared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The comparison in report order (largest absolute difference first) and the row
+    count per status."""
+    ordered = compared.orderBy(F.abs(F.col("diff")).desc_nulls_last(), "sheet_file", "src_row")
+    return ordered, compared.groupBy("status").count()
+
+
+def opening_ledger_rows(opening: DataFrame, first_entry_id: int) -> DataFrame:
+    """Opening entries as ledger rows, numbered after ``first_entry_id`` in item order."""
+    n = ordinal(opening, [], ["item_code"], "n")
+    return n.select((F.lit(first_entry_id) + F.col("n") - 1).cast("bigint").alias("entry_id"), "item_code",
+                    "warehouse", "posting_ts", F.col("qty").alias("actual_qty"), "valuation_rate",
+                    F.lit("Stock Reconciliation").alias("voucher_type"),
+                    F.format_string("OPENING-%s", F.date_format("posting_ts", "yyyyMMdd")).alias("voucher_no"),
+                    F.lit(False).alias("is_cancelled"), F.col("posting_ts").alias("creation"))

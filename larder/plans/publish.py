@@ -116,3 +116,135 @@ def publish_reconciliation(spark: SparkSession, root: str, out_root: str, postin
     counts.update(write_tables(run, {"bins": S.bins_from_ledger(bins, written)}))
     write_manifest(spark, run, counts)
     return run
+
+
+def _publish(spark: SparkSession, out_root: str, tables: dict[str, DataFrame], **extra) -> str:
+    run = new_run_dir(out_root)
+    counts = write_tables(run, tables)
+    write_manifest(spark, run, counts, extra=extra or None)
+    return run
+
+
+def publish_rebuilt_bins(spark: SparkSession, root: str, out_root: str) -> str:
+    """Bins rebuilt from the live ledger, as a new snapshot."""
+    return _publish(spark, out_root, {"bins": S.rebuilt_bin_table(load(spark, root, "bins"),
+                                                                   load(spark, root, "stock_ledger"))})
+
+
+def publish_expiry_sweep(spark: SparkSession, root: str, out_root: str) -> str:
+    """The lot table with the sweep's statuses and one notification per alert and system user."""
+    from larder.operators import expiry as X
+    lots = load(spark, root, "item_lots")
+    sweep = X.daily_expiry_sweep(lots)
+    return _publish(spark, out_root, {"item_lots": X.swept_lots(lots, sweep),
+                                      "notifications": X.expiry_notifications(sweep, load(spark, root, "app_users"))})
+
+
+def publish_role_memberships(spark: SparkSession, root: str, out_root: str) -> str:
+    """The merged user-role membership table."""
+    merged = M.merge_role_memberships(load(spark, root, "app_users"))
+    return _publish(spark, out_root, {"user_roles": merged.select("user_name", "role")},
+                    added=merged.where("added").count())
+
+
+def publish_backfilled_prices(spark: SparkSession, root: str, out_root: str) -> str:
+    """The price table with a zero selling price added for every unpriced item."""
+    prices = load(spark, root, "item_prices")
+    added = C.price_rows_to_add(C.backfill_zero_prices(load(spark, root, "item_master"), prices))
+    return _publish(spark, out_root, {"item_prices": prices.unionByName(added.select(*prices.columns))})
+
+
+def publish_case_counts(spark: SparkSession, root: str, out_root: str) -> str:
+    """The item table with stored case counts set from the count sheet."""
+    items = load(spark, root, "item_master")
+    counts = S.set_case_counts_from_sheet(stock_sheet_text(spark, root), items)
+    new = items.drop("cases_on_hand").join(counts.select("item_code", "cases_on_hand"), "item_code") \
+        .select(*items.columns)
+    return _publish(spark, out_root, {"item_master": new}, changed=counts.where("changed").count())
+
+
+def publish_opening_stock(spark: SparkSession, root: str, out_root: str) -> str:
+    """Replace the main store's stock with opening entries: its earlier ledger rows removed,
+    opening rows appended, its bins zeroed then set, other warehouses untouched, and the
+    items' case counters set; opening batches and lines written apart."""
+    sheet, items = stock_sheet_text(spark, root), load(spark, root, "item_master")
+    ledger, bins = load(spark, root, "stock_ledger"), load(spark, root, "bins")
+    opening = S.load_opening_stock(sheet, items)
+    warehouse = S.MAIN_STORE
+    first_id = (ledger.agg(F.max("entry_id")).first()[0] or 0) + 1
+    new_ledger = ledger.where(F.col("warehouse") != warehouse).unionByName(
+        S.opening_ledger_rows(opening, first_id).select(*ledger.columns))
+    run = new_run_dir(out_root)
+    counts = write_tables(run, {"stock_ledger": new_ledger, "opening_batches": S.opening_batches(sheet, items),
+                                "opening_lines": opening})
+    written = spark.read.parquet(f"{run}/stock_ledger")
+    zeroed = bins.withColumn("actual_qty", F.when(F.col("warehouse") == warehouse, F.lit(0).cast("decimal(18,4)"))
+                             .otherwise(F.col("actual_qty")))
+    new_bins = S.bins_from_ledger(zeroed.where(F.col("warehouse") != warehouse), written).unionByName(
+        S.bins_from_ledger(zeroed.where(F.col("warehouse") == warehouse),
+                           written.where(F.col("warehouse") == warehouse)), allowMissingColumns=True) \
+        .dropDuplicates(["item_code", "warehouse"])
+    counters = items.join(opening.select("item_code", F.col("qty").cast("bigint").alias("_q")), "item_code", "left") \
+        .withColumn("cases_on_hand", F.coalesce("_q", "cases_on_hand")).drop("_q")
+    counts.update(write_tables(run, {"bins": new_bins, "item_master": counters}))
+    write_manifest(spark, run, counts)
+    return run
+
+
+def publish_purge(spark: SparkSession, root: str, out_root: str) -> str:
+    """Purged invoices, lines and ledger with rebuilt bins, as new snapshots."""
+    inv, lines, ledger, bins = S.purged_tables(load(spark, root, "sales_invoices"), load(spark, root, "invoice_lines"),
+                                               load(spark, root, "stock_ledger"), load(spark, root, "bins"))
+    return _publish(spark, out_root, {"sales_invoices": inv, "invoice_lines": lines, "stock_ledger": ledger,
+                                      "bins": bins})
+
+
+def publish_renames(spark: SparkSession, root: str, out_root: str) -> str:
+    """Every table that refers to items with the catalogue renumbering applied; rejected
+    renames written apart."""
+    items = load(spark, root, "item_master")
+    ok, rejected = M.accepted_renames(C.recode_items(items), items)
+    names = ("item_master", "item_prices", "invoice_lines", "stock_ledger", "bins", "item_lots")
+    tables = {t: M.apply_renames(load(spark, root, t), ok) for t in names}
+    tables["rejected_renames"] = rejected
+    return _publish(spark, out_root, tables)
+
+
+def publish_cascade_delete(spark: SparkSession, root: str, out_root: str) -> str:
+    """Remaining customers, invoices, lines and events after deleting disabled customers,
+    checked for rows that still refer to a removed key before the manifest is written."""
+    t = {n: load(spark, root, n) for n in ("customer_accounts", "sales_invoices", "invoice_lines", "doc_events")}
+    customers, invoices, lines, events = M.cascade_remaining(*t.values())
+    run = new_run_dir(out_root)
+    counts = write_tables(run, {"customer_accounts": customers, "sales_invoices": invoices,
+                                "invoice_lines": lines, "doc_events": events})
+    gone_customers = t["customer_accounts"].where("disabled").select(F.col("name").alias("k"))
+    kept_inv = spark.read.parquet(f"{run}/sales_invoices")
+    gone_inv = t["sales_invoices"].join(kept_inv.select("name"), "name", "left_anti").select(F.col("name").alias("k"))
+    gone = gone_customers.unionByName(gone_inv)
+    kept_lines = spark.read.parquet(f"{run}/invoice_lines")
+    kept_events = spark.read.parquet(f"{run}/doc_events")
+    orphans = (kept_lines.join(gone_inv, kept_lines["parent"] == gone_inv["k"], "left_semi").count()
+               + kept_inv.join(gone_customers, kept_inv["customer"] == gone_customers["k"], "left_semi").count()
+               + kept_events.join(gone, kept_events["doc_name"] == gone["k"], "left_semi").count()
+               + kept_events.join(gone_customers, kept_events["customer"] == gone_customers["k"], "left_semi").count())
+    if orphans:
+        raise RuntimeError(f"{orphans} remaining rows refer to removed keys")
+    write_manifest(spark, run, counts, extra={"orphans": orphans})
+    return run
+
+
+def publish_validated_items(spark: SparkSession, root: str, out_root: str) -> str:
+    """Catalogue items without uniqueness violations, and the violating rows apart."""
+    items = load(spark, root, "item_master")
+    bad = M.validate_item_uniqueness(items)
+    return _publish(spark, out_root, {"item_master": items.join(bad.select("item_code"), "item_code", "left_anti"),
+                                      "rejected": items.join(bad, "item_code")})
+
+
+def publish_stock_variance(spark: SparkSession, root: str, out_root: str) -> str:
+    """The count comparison in report order, with the row count per status in the manifest."""
+    compared = S.compare_stock_counts(stock_sheet_text(spark, root), load(spark, root, "item_master"))
+    ordered, per_status = S.stock_variance(compared)
+    return _publish(spark, out_root, {"stock_variance": ordered},
+                    statuses={r.status: r["count"] for r in per_status.collect()})

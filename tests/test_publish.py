@@ -45,3 +45,31 @@ def test_bundle_and_quarantine_manifests(spark, root, tmp_path):
     assert mq["tables"]["valid"] + mq["tables"]["rejected"] == load(spark, root, "stock_sheet").count()
     c = P.publish_catalog_load(spark, root, str(tmp_path / "catalog"))
     assert read_manifest(spark, c)["tables"]["items"] > 0
+
+
+@pytest.mark.parametrize("job", ["publish_rebuilt_bins", "publish_expiry_sweep", "publish_role_memberships",
+                                 "publish_backfilled_prices", "publish_case_counts", "publish_opening_stock",
+                                 "publish_purge", "publish_renames", "publish_cascade_delete",
+                                 "publish_validated_items", "publish_stock_variance"])
+def test_publish_jobs_write_manifests(spark, root, tmp_path, job):
+    run = getattr(P, job)(spark, root, str(tmp_path / job))
+    m = read_manifest(spark, run)
+    for name, n in m["tables"].items():
+        assert spark.read.parquet(f"{run}/{name}").count() == n
+
+
+def test_second_backfill_adds_nothing(spark, root, tmp_path):
+    from larder.operators import catalog as C
+    run = P.publish_backfilled_prices(spark, root, str(tmp_path / "b"))
+    again = C.backfill_zero_prices(load(spark, root, "item_master"), spark.read.parquet(f"{run}/item_prices"))
+    assert again.count() == 0
+
+
+def test_opening_stock_sets_main_store(spark, root, tmp_path):
+    run = P.publish_opening_stock(spark, root, str(tmp_path / "o"))
+    bins = spark.read.parquet(f"{run}/bins").where(F.col("warehouse") == "Main Store - QW")
+    opening = {r.item_code: r.qty for r in S.load_opening_stock(stock_sheet_text(spark, root),
+                                                                 load(spark, root, "item_master")).collect()}
+    got = {r.item_code: r.actual_qty for r in bins.collect()}
+    assert all(got.get(k) == v for k, v in opening.items())
+    assert all(v == 0 for k, v in got.items() if k not in opening)
