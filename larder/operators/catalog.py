@@ -279,29 +279,72 @@ def missing_brands(sheet: DataFrame, items: DataFrame) -> DataFrame:
     return sheet_brands.join(known, "brand", "left_anti").orderBy("brand")
 
 
+_SUFFIX = r"( \([^()]*\)| \[[^\[\]]*\]| #[0-9]+)+$"
+
+
+def code_root(code: Column) -> Column:
+    """A code with every trailing ' (..)', ' [..]' and ' #n' removed: two codes can only be
+    equal when their roots are equal, so collisions stay within one root."""
+    return F.regexp_replace(code, _SUFFIX, "")
+
+
+_CODE_SCHEMA = "sheet_file string, src_row bigint, item_code string"
+
+
+def _sequential_codes(pdf):
+    """The exact first-unused rule, row by row, for the rows of one root."""
+    import pandas as pd
+    pdf = pdf.sort_values(["sheet_file", "src_row"], kind="stable")
+    seen, per_barcode, out = set(), {}, []
+    for r in pdf.to_dict("records"):
+        if r["u"]:
+            per_barcode[r["u"]] = per_barcode.get(r["u"], 0) + 1
+            n = per_barcode[r["u"]]
+            code = r["u"] if n == 1 else f"{r['u']}-{n}"
+        else:
+            base, size = r["base"], r["package_size"]
+            code = next((c for c in (base, f"{base} ({size})", f"{base} [{size}]") if c not in seen), None)
+            i = 2
+            while code is None:
+                if f"{base} #{i}" not in seen:
+                    code = f"{base} #{i}"
+                i += 1
+        seen.add(code)
+        out.append((r["sheet_file"], r["src_row"], code))
+    return pd.DataFrame(out, columns=["sheet_file", "src_row", "item_code"])
+
+
 def load_catalog_from_sheet(sheet: DataFrame) -> DataFrame:
     """Catalogue items from raw count-sheet rows, with natural item codes.
 
     A barcode row's code is the barcode for its first row and barcode-N for the N-th.
     A row without barcode takes the first unused of ``base``, ``base (size)``,
-    ``base [size]``, ``base #2``, ``base #3`` ...  Those choices are computed in closed
-    form: the first row of a base takes ``base``; among the base's later rows, the
-    first and second of each size take the round- and square-bracket forms; the rest
-    are numbered from 2 in row order.  Codes of different bases are taken to differ.
+    ``base [size]``, ``base #2``, ``base #3`` ...  Where a code root holds a single
+    base and no barcode code, the choices are computed in closed form and in
+    parallel: the first row of a base takes ``base``; among the base's later rows,
+    the first and second of each size take the round- and square-bracket forms;
+    the rest are numbered from 2 in row order.  Roots where different bases (or a
+    barcode code) could collide are few and small; their rows are replayed in
+    order with the exact rule.
     """
     brand, desc, size, upc = _t("brand"), _t("description"), _t("size"), _t("upc")
     rows = sheet.select("sheet_file", F.col("src_row").cast("bigint"), brand.alias("b"),
                         desc.alias("description"), size.alias("package_size"),
                         _t("items_per_case").alias("items_per_case"), upc.alias("u"),
                         count_value(F.col("cases_on_hand")).alias("cases_on_hand"))
-    rejected_reason = F.when(F.col("description") == "", F.lit("no_description"))
-    rows = rows.where(rejected_reason.isNull())
+    rows = rows.where(F.col("description") != "").withColumn(
+        "base", F.when(F.col("u") != "", F.lit(None).cast("string"))
+        .when(F.col("b") != "", F.concat_ws(" - ", "b", "description")).otherwise(F.col("description")))
+    rows = rows.withColumn("root", code_root(F.coalesce(F.col("base"), F.col("u"))))
+    roots = rows.groupBy("root").agg(F.count_distinct("base").alias("bases"),
+                                     F.count_if(F.col("u") != "").alias("barcode_rows"))
+    mixed = roots.where((F.col("bases") > 1) | ((F.col("bases") > 0) & (F.col("barcode_rows") > 0))).select("root")
     order = ["sheet_file", "src_row"]
-    with_code = ordinal(rows.where(F.col("u") != ""), ["u"], order, "bn").select(
+    simple = rows.join(mixed, "root", "left_anti")
+    with_code = ordinal(simple.where(F.col("u") != ""), ["u"], order, "bn").select(
         *rows.columns, F.when(F.col("bn") == 1, F.col("u"))
         .otherwise(F.concat(F.col("u"), F.lit("-"), F.col("bn").cast("string"))).alias("item_code"))
-    plain = rows.where(F.col("u") == "").withColumn(
-        "base", F.when(F.col("b") != "", F.concat_ws(" - ", "b", "description")).otherwise(F.col("description")))
+    plain = simple.where(F.col("u") == "")
     first = ordinal(plain, ["base"], order, "k")
     later = ordinal(first.where(F.col("k") > 1), ["base", "package_size"], order, "m")
     spill = ordinal(later.where(F.col("m") > 2), ["base"], order, "f")
@@ -311,7 +354,12 @@ def load_catalog_from_sheet(sheet: DataFrame) -> DataFrame:
         F.when(F.col("m") == 1, F.format_string("%s (%s)", "base", "package_size"))
         .otherwise(F.format_string("%s [%s]", "base", "package_size")).alias("item_code"))
     numbered = spill.select(*rows.columns, F.format_string("%s #%d", "base", F.col("f") + 1).alias("item_code"))
-    coded = with_code.unionByName(base_codes).unionByName(size_codes).unionByName(numbered)
+    tangled = rows.join(mixed, "root", "left_semi")
+    replayed = (tangled.select("root", "sheet_file", "src_row", "u", "base", "package_size")
+                .groupBy("root").applyInPandas(_sequential_codes, _CODE_SCHEMA)
+                .join(tangled, ["sheet_file", "src_row"]).select(*rows.columns, "item_code"))
+    coded = (with_code.unionByName(base_codes).unionByName(size_codes).unionByName(numbered)
+             .unionByName(replayed))
     barcode = empty_to_null(F.col("u"))
     return coded.select(
         "item_code",
