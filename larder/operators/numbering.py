@@ -40,11 +40,7 @@ def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order_cols)))
     counts = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
-                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    joined = local.join(offsets, on=[F.col("_pid") == F.col("_opid")]
-                        + [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)])
+    joined = _add_offsets(local, counts, keys, "_cnt")
     return joined.select(*df.columns, (F.col("_local") + F.col("_off")).cast("bigint").alias(name))
 
 
@@ -62,9 +58,23 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(value).over(w))
     totals = local.groupBy("_pid", *keys).agg(F.sum(value).alias("_tot"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
-                            F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    joined = local.join(offsets, on=[F.col("_pid") == F.col("_opid")]
-                        + [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)])
+    joined = _add_offsets(local, totals, keys, "_tot")
     return joined.select(*df.columns, (F.col("_local") + F.col("_off")).alias(name))
+
+
+def _add_offsets(local: DataFrame, per_slice: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """Add ``_off``: the ``amount`` of the earlier slices of the row's key (0 for most rows).
+
+    Range slices split at most one key at each slice boundary (a hot key may span
+    many slices), so only (slice, key) pairs of keys seen in several slices need an
+    offset; there are at most about two per slice, which bounds the broadcast
+    table by the partition count whatever the data size.
+    """
+    spread = Window.partitionBy(*keys)
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    split = (per_slice.withColumn("_slices", F.count(F.lit(1)).over(spread)).where(F.col("_slices") > 1)
+             .select(F.col("_pid").alias("_opid"), *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)],
+                     F.coalesce(F.sum(amount).over(before), F.lit(0)).alias("_off")))
+    joined = local.join(F.broadcast(split), on=[F.col("_pid") == F.col("_opid")]
+                        + [F.col(k).eqNullSafe(F.col(f"_ok{i}")) for i, k in enumerate(keys)], how="left")
+    return joined.withColumn("_off", F.coalesce(F.col("_off"), F.lit(0)))
