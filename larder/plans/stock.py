@@ -50,8 +50,9 @@ def purge_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_stock_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Counted against book cases for every sheet row."""
-    return S.compare_stock_counts(stock_sheet_text(spark, root), load(spark, root, "item_master"))
+    """Counted against book cases for every sheet row, largest absolute difference first."""
+    compared = S.compare_stock_counts(stock_sheet_text(spark, root), load(spark, root, "item_master"))
+    return S.stock_variance(compared)[0]
 
 
 def resolve_valuation_rate(spark: SparkSession, root: str) -> DataFrame:
