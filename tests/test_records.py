@@ -1,6 +1,5 @@
 """Generic record operations and CSV readers on small rows built here (odd rows included)."""
 
-import datetime as dt
 import decimal
 
 import pytest
