@@ -49,7 +49,7 @@ def swept_lots(lots: DataFrame, sweep: DataFrame) -> DataFrame:
 SYSTEM_USER = "System User"
 
 
-def expiry_notifications(sweep: DataFrame, users: DataFrame, max_users: int = 100_000) -> DataFrame:
+def expiry_notifications(sweep: DataFrame, users: DataFrame, max_users: int = 10_000) -> DataFrame:
     """One notification per sweep alert and enabled system user.
 
     Every alert goes to every system user, so the user list (a small, fixed
