@@ -248,3 +248,33 @@ def publish_stock_variance(spark: SparkSession, root: str, out_root: str) -> str
     ordered, per_status = S.stock_variance(compared)
     return _publish(spark, out_root, {"stock_variance": ordered},
                     statuses={r.status: r["count"] for r in per_status.collect()})
+
+
+def publish_price_feed(spark: SparkSession, root: str, out_root: str, profile: str = "active_first") -> str:
+    """The cleaned price feed, with the dropped rows counted per reason in the manifest."""
+    feed = price_feed_text(spark, root)
+    drops = {r.reason: r["count"] for r in C.feed_drop_counts(feed, profile).collect()}
+    return _publish(spark, out_root, {"price_feed": C.conform_price_feed(feed, profile)}, dropped=drops)
+
+
+def publish_conformed_sheet(spark: SparkSession, root: str, out_root: str) -> str:
+    """The typed count sheet, with the dropped rows counted in the manifest."""
+    sheet = stock_sheet_text(spark, root)
+    drops = {r.reason: r["count"] for r in C.sheet_drop_counts(sheet).collect()}
+    return _publish(spark, out_root, {"stock_sheet": C.conform_stock_sheet(sheet)}, dropped=drops)
+
+
+def publish_barcode_index(spark: SparkSession, root: str, out_root: str) -> str:
+    """The item-barcode child table as JSON records of item_code and barcode."""
+    run = new_run_dir(out_root)
+    index = C.barcode_index(load(spark, root, "item_master")).select("item_code", "barcode")
+    counts = write_tables(run, {"item_barcodes": index}, "json")
+    write_manifest(spark, run, counts)
+    return run
+
+
+def publish_pos_documents(spark: SparkSession, root: str, out_root: str) -> str:
+    """Invoices, payments and stock issues from the closed POS orders in the event stream."""
+    from larder.streaming.events import pos_documents, pos_orders_to_documents
+    lines = pos_orders_to_documents(spark, root)
+    return _publish(spark, out_root, pos_documents(lines))

@@ -50,7 +50,8 @@ def test_bundle_and_quarantine_manifests(spark, root, tmp_path):
 @pytest.mark.parametrize("job", ["publish_rebuilt_bins", "publish_expiry_sweep", "publish_role_memberships",
                                  "publish_backfilled_prices", "publish_case_counts", "publish_opening_stock",
                                  "publish_purge", "publish_renames", "publish_cascade_delete",
-                                 "publish_validated_items", "publish_stock_variance"])
+                                 "publish_validated_items", "publish_stock_variance", "publish_price_feed",
+                                 "publish_conformed_sheet", "publish_pos_documents"])
 def test_publish_jobs_write_manifests(spark, root, tmp_path, job):
     run = getattr(P, job)(spark, root, str(tmp_path / job))
     m = read_manifest(spark, run)
@@ -73,3 +74,19 @@ def test_opening_stock_sets_main_store(spark, root, tmp_path):
     got = {r.item_code: r.actual_qty for r in bins.collect()}
     assert all(got.get(k) == v for k, v in opening.items())
     assert all(v == 0 for k, v in got.items() if k not in opening)
+
+
+def test_barcode_index_json_round_trip(spark, root, tmp_path):
+    run = P.publish_barcode_index(spark, root, str(tmp_path / "bc"))
+    got = sorted((r.item_code, r.barcode) for r in spark.read.json(f"{run}/item_barcodes").collect())
+    from larder.operators import catalog as C
+    want = sorted((r.item_code, r.barcode) for r in C.barcode_index(load(spark, root, "item_master")).collect())
+    assert got == want and read_manifest(spark, run)["tables"]["item_barcodes"] == len(want)
+
+
+def test_pos_documents_balance(spark, root, tmp_path):
+    run = P.publish_pos_documents(spark, root, str(tmp_path / "pos"))
+    inv = spark.read.parquet(f"{run}/invoices")
+    pay = spark.read.parquet(f"{run}/payments")
+    assert inv.count() == pay.count()
+    assert inv.agg(F.sum("grand_total")).first()[0] == pay.agg(F.sum("amount")).first()[0]
