@@ -336,9 +336,10 @@ def load_catalog_from_sheet(sheet: DataFrame) -> DataFrame:
         "base", F.when(F.col("u") != "", F.lit(None).cast("string"))
         .when(F.col("b") != "", F.concat_ws(" - ", "b", "description")).otherwise(F.col("description")))
     rows = rows.withColumn("root", code_root(F.coalesce(F.col("base"), F.col("u"))))
-    roots = rows.groupBy("root").agg(F.count_distinct("base").alias("bases"),
+    roots = rows.groupBy("root").agg(F.min("base").alias("lo"), F.max("base").alias("hi"),
                                      F.count_if(F.col("u") != "").alias("barcode_rows"))
-    mixed = roots.where((F.col("bases") > 1) | ((F.col("bases") > 0) & (F.col("barcode_rows") > 0))).select("root")
+    several_bases = F.col("lo") != F.col("hi")
+    mixed = roots.where(several_bases | (F.col("lo").isNotNull() & (F.col("barcode_rows") > 0))).select("root")
     order = ["sheet_file", "src_row"]
     simple = rows.join(mixed, "root", "left_anti")
     with_code = ordinal(simple.where(F.col("u") != ""), ["u"], order, "bn").select(
