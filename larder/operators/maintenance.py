@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder.functions.text import alnum_key, space_key
+from larder.operators.graph import connected_components
 
 
 # ----------------------------------------------------------------------------------
@@ -252,32 +253,19 @@ def validate_item_uniqueness(items: DataFrame) -> DataFrame:
         .where(F.col("violation").isNotNull())
 
 
-def duplicate_item_clusters(items: DataFrame, max_rounds: int = 100) -> DataFrame:
+def duplicate_item_clusters(items: DataFrame) -> DataFrame:
     """Connected clusters of items linked by a shared barcode or equal name key.
 
-    Items and their link groups form a bipartite membership table; each round
-    gives every group the smallest label of its members and every item the
-    smallest label of its groups, until no label changes.  Both steps are
-    aggregates, so a large group is combined partially before each shuffle.
-    Lineage is cut with ``checkpoint`` (the shared checkpoint folder).
+    Every item is linked to the smallest code that shares the barcode or name, so a
+    large group adds one link per item and is combined partially before each shuffle.
     """
     members = (items.select("item_code", F.explode("barcodes").alias("g")).select("item_code", F.concat(F.lit("b:"), "g").alias("g"))
-               .unionByName(items.select("item_code", F.concat(F.lit("n:"), space_key(F.col("item_name"))).alias("g")))
-               .distinct())
-    sizes = members.groupBy("g").agg(F.count(F.lit(1)).alias("gs"))
-    members = members.join(sizes.where(F.col("gs") > 1).select("g"), "g", "left_semi").checkpoint()
-    labels = members.groupBy("item_code").agg(F.min("item_code").alias("label"))
-    for i in range(max_rounds):
-        group_label = members.join(labels, "item_code").groupBy("g").agg(F.min("label").alias("gl"))
-        new = members.join(group_label, "g").groupBy("item_code").agg(F.min("gl").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "item_code").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(size, "label").where(F.col("cluster_size") >= 2).select(
-        "item_code", F.col("label").alias("cluster_id"), "cluster_size")
+               .unionByName(items.select("item_code", F.concat(F.lit("n:"), space_key(F.col("item_name"))).alias("g"))))
+    first = members.groupBy("g").agg(F.min("item_code").alias("first"))
+    clusters = connected_components(members.join(first, "g").select("item_code", "first"), "item_code", "first")
+    size = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(size, "component").select(
+        F.col("node").alias("item_code"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 # ----------------------------------------------------------------------------------

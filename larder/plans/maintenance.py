@@ -56,8 +56,6 @@ def validate_item_uniqueness(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_item_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of items linked by shared barcodes or equal names."""
-    from larder.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(spark)
     return M.duplicate_item_clusters(load(spark, root, "item_master"))
 
 
