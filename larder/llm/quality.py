@@ -18,14 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from larder.llm.hashing import BYTE_CODES, hash_words, utf8_bytes
+from larder.llm.hashing import BYTE_CODES, byte_slices, hash_words, utf8_bytes
 
 BUCKET_BITS = 16
 GRAM_SIZES = (2, 3, 4)
 #: Labelled documents used for training at most, picked by a hash of their id.
 TRAINING_DOCUMENTS = 4000
-#: Texts are scored so many bytes at a time, or a single longer text at once.
-_SLICE_BYTES = 1 << 20
 _REPEAT = np.uint64(0)  # shared by every word that repeats the one before it
 
 
@@ -37,14 +35,6 @@ class QualityModel:
     bias: float
 
 
-def _slices(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    first = 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _SLICE_BYTES, "right")) - 1)
-        yield first, last
-        first = last
-
-
 def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Buckets of one kind of feature after another, each with the range that belongs to each row."""
     codes, shift = BYTE_CODES[data], np.uint64(64 - BUCKET_BITS)
@@ -103,7 +93,7 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, epo
 def _scores(texts: pa.Array, model: QualityModel) -> np.ndarray:
     data, offsets = utf8_bytes(texts)
     scores = np.empty(len(texts))
-    for first, last in _slices(data, offsets):
+    for first, last in byte_slices(offsets):
         low = offsets[first]
         rows = offsets[first:last + 1] - low
         total, number = np.zeros(last - first), np.zeros(last - first)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language, pieces, quality, topk, warc
+from larder.llm import language, leaks, licenses, pieces, private, quality, similar, topk, warc
 from larder.session import work_dir
 from larder.sources.tables import load
 
@@ -52,3 +52,23 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
     prototypes = language.fit_languages(documents.where(_fold("doc_id", 4) != 2).select("text", "lang"))
     named = language.identify_language(documents.select("doc_id", "text"), prototypes)
     return named.select("doc_id", F.coalesce(_fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents connected by near copies, with each document's number of shingles."""
+    return similar.similar_groups(load(spark, root, "documents"))
+
+
+def leaked_items(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, with the same or other numbers, names and units."""
+    return leaks.find_leaks(load(spark, root, "documents"), load(spark, root, "benchmark"))
+
+
+def private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts per kind, and the place of each find."""
+    return private.span_digests(private.find_private(load(spark, root, "documents").select("doc_id", "text")))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in documents, with the share of the notice that is there."""
+    return licenses.find_notices(load(spark, root, "documents"))
