@@ -30,24 +30,24 @@ def signed_decimal(c: Column, dtype: str = "decimal(38,10)") -> Column:
 
 def count_value(c: Column) -> Column:
     """A counted quantity: signed decimal text, 0 when empty or not a number; fractions kept."""
-    return F.coalesce(signed_decimal(c), F.lit(0)).cast(DEC)
+    return F.coalesce(signed_decimal(c).try_cast(DEC), F.lit(0).cast(DEC))
 
 
 def leading_number(c: Column) -> Column:
     """Leading number after optional spaces (digits, optional fraction); 0 when none; null stays null."""
     m = F.regexp_extract(c, r"^\s*([0-9]+(\.[0-9]+)?)", 1)
     return F.when(c.isNull(), F.lit(None).cast(DEC)).otherwise(
-        F.when(m == "", F.lit(0)).otherwise(m.try_cast("decimal(38,10)")).cast(DEC))
+        F.when(m == "", F.lit(0).cast(DEC)).otherwise(m.try_cast(DEC)))
 
 
 def whole_number(c: Column) -> Column:
     """The whole trimmed text read as a decimal, 0 when it is not one or null."""
-    return F.coalesce(signed_decimal(c), F.lit(0)).cast(DEC)
+    return F.coalesce(signed_decimal(c).try_cast(DEC), F.lit(0).cast(DEC))
 
 
 def truncated_or(c: Column, default: int) -> Column:
     """The whole trimmed text as a number truncated toward zero, ``default`` otherwise."""
-    return F.coalesce(signed_decimal(c).cast("bigint"), F.lit(default).cast("bigint"))
+    return F.coalesce(signed_decimal(c).try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
 def round_half_up(c: Column, places: int) -> Column:

@@ -30,7 +30,7 @@ def alnum_key(c: Column | str) -> Column:
 
     Deleting characters after collapsing means double spaces can remain.
     """
-    collapsed = F.regexp_replace(F.lower(F.trim(_text(c))), r"(?U)\s+", " ")
+    collapsed = F.trim(F.regexp_replace(F.lower(_text(c)), r"(?U)\s+", " "))
     return F.regexp_replace(collapsed, "[^a-z0-9 ]", "")
 
 

@@ -4,7 +4,10 @@ classification and numbering of items."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from itertools import chain, count
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from larder.functions import barcodes as B
 from larder.functions.numbers import (DEC, PLAIN_DECIMAL, count_value, leading_number,
                                       parse_sheet_date, plain_decimal, round_half_up,
                                       truncated_or, whole_number)
-from larder.functions.rules import (LOAD_DEFAULT_PREFIX, LOAD_PREFIXES, PRESETS, RECODE_DEFAULT_PREFIX,
+from larder.functions.rules import (LOAD_DEFAULT_PREFIX, LOAD_PREFIXES, RECODE_DEFAULT_PREFIX,
                                     RECODE_PREFIXES, classify, map_value)
 from larder.functions.sizes import grams
 from larder.functions.text import (alnum_key, empty_to_null, space_key, strip_leading, trimmed,
@@ -111,13 +114,13 @@ def classify_items(items: DataFrame, preset: str = "description") -> DataFrame:
     """Category of each catalogue item under a keyword preset, beside its stored category.
 
     ``description`` reads the description; ``brand_description`` reads brand + ' ' +
-    description.  The first rule whose substring matches wins, else General.
+    description.
     """
     desc = F.coalesce(F.col("description"), F.lit(""))
     text = F.lower(desc) if preset == "description" else \
         F.lower(F.concat(F.coalesce(F.col("brand"), F.lit("")), F.lit(" "), desc))
     return items.select("item_code", F.col("item_group").alias("stored_group"),
-                        classify(text, PRESETS[preset]).alias("category"),
+                        classify(text).alias("category"),
                         F.lit(preset).alias("preset"))
 
 
@@ -125,9 +128,8 @@ def classify_sheet_rows(sheet: DataFrame) -> DataFrame:
     """Category of each count-sheet row under both presets."""
     brand, desc = _t("brand"), _t("description")
     return sheet.select("sheet_file", "src_row", brand.alias("brand"), desc.alias("description"),
-                        classify(F.lower(desc), PRESETS["description"]).alias("description_category"),
-                        classify(F.lower(F.concat(brand, F.lit(" "), desc)),
-                                 PRESETS["brand_description"]).alias("brand_description_category"))
+                        classify(F.lower(desc)).alias("description_category"),
+                        classify(F.lower(F.concat(brand, F.lit(" "), desc))).alias("brand_description_category"))
 
 
 # ----------------------------------------------------------------------------------
@@ -279,39 +281,34 @@ def missing_brands(sheet: DataFrame, items: DataFrame) -> DataFrame:
     return sheet_brands.join(known, "brand", "left_anti").orderBy("brand")
 
 
-_SUFFIX = r"( \([^()]*\)| \[[^\[\]]*\]| #[0-9]+)+$"
-
-
 def code_root(code: Column) -> Column:
-    """A code with every trailing ' (..)', ' [..]' and ' #n' removed: two codes can only be
-    equal when their roots are equal, so collisions stay within one root."""
-    return F.regexp_replace(code, _SUFFIX, "")
+    """A code up to its first ' (', ' [', ' #' or '-digit', with which every suffix begins.
+
+    Equal codes have equal roots, and a code has the root of the base or barcode it is made
+    from, so collisions stay within one root.
+    """
+    return F.regexp_replace(code, r"(?s)(?: [(\[#]|-[0-9]).*$", "")
 
 
 _CODE_SCHEMA = "sheet_file string, src_row bigint, item_code string"
 
 
-def _sequential_codes(pdf):
-    """The exact first-unused rule, row by row, for the rows of one root."""
-    import pandas as pd
-    pdf = pdf.sort_values(["sheet_file", "src_row"], kind="stable")
-    seen, per_barcode, out = set(), {}, []
-    for r in pdf.to_dict("records"):
-        if r["u"]:
-            per_barcode[r["u"]] = per_barcode.get(r["u"], 0) + 1
-            n = per_barcode[r["u"]]
-            code = r["u"] if n == 1 else f"{r['u']}-{n}"
+def _codes_in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """Give the rows of one root their codes, each by what earlier rows have taken."""
+    rows = rows.sort_values(["sheet_file", "src_row"], kind="stable")
+    taken: set[str] = set()
+    uses: Counter[str] = Counter()
+    codes = []
+    for barcode, base, size in zip(rows["u"], rows["base"], rows["package_size"], strict=True):
+        if barcode:
+            uses[barcode] += 1
+            code = barcode if uses[barcode] == 1 else f"{barcode}-{uses[barcode]}"
         else:
-            base, size = r["base"], r["package_size"]
-            code = next((c for c in (base, f"{base} ({size})", f"{base} [{size}]") if c not in seen), None)
-            i = 2
-            while code is None:
-                if f"{base} #{i}" not in seen:
-                    code = f"{base} #{i}"
-                i += 1
-        seen.add(code)
-        out.append((r["sheet_file"], r["src_row"], code))
-    return pd.DataFrame(out, columns=["sheet_file", "src_row", "item_code"])
+            numbered = (f"{base} #{n}" for n in count(2))
+            code = next(c for c in chain([base, f"{base} ({size})", f"{base} [{size}]"], numbered) if c not in taken)
+        taken.add(code)
+        codes.append(code)
+    return rows[["sheet_file", "src_row"]].assign(item_code=codes)
 
 
 def load_catalog_from_sheet(sheet: DataFrame) -> DataFrame:
@@ -357,7 +354,7 @@ def load_catalog_from_sheet(sheet: DataFrame) -> DataFrame:
     numbered = spill.select(*rows.columns, F.format_string("%s #%d", "base", F.col("f") + 1).alias("item_code"))
     tangled = rows.join(mixed, "root", "left_semi")
     replayed = (tangled.select("root", "sheet_file", "src_row", "u", "base", "package_size")
-                .groupBy("root").applyInPandas(_sequential_codes, _CODE_SCHEMA)
+                .groupBy("root").applyInPandas(_codes_in_order, _CODE_SCHEMA)
                 .join(tangled, ["sheet_file", "src_row"]).select(*rows.columns, "item_code"))
     coded = (with_code.unionByName(base_codes).unionByName(size_codes).unionByName(numbered)
              .unionByName(replayed))
@@ -369,7 +366,7 @@ def load_catalog_from_sheet(sheet: DataFrame) -> DataFrame:
         empty_to_null(F.col("b")).alias("brand"), "description", "package_size", "items_per_case",
         barcode.alias("barcode"), F.when(barcode.isNotNull(), B.barcode_type(barcode)).alias("barcode_type"),
         "cases_on_hand", "sheet_file", "src_row",
-        classify(F.lower(F.col("description")), PRESETS["description"]).alias("item_group"))
+        classify(F.lower(F.col("description"))).alias("item_group"))
 
 
 def sheet_rejects(sheet: DataFrame) -> DataFrame:
@@ -422,8 +419,7 @@ def build_item_master_from_workbook(sheet: DataFrame, items: DataFrame) -> DataF
     """
     rows = conform_stock_sheet(sheet)
     names = disambiguate_item_names(sheet).select("sheet_file", "src_row", "item_name")
-    group = classify(F.lower(F.concat(F.col("brand"), F.lit(" "), F.col("description"))),
-                     PRESETS["brand_description"])
+    group = classify(F.lower(F.concat(F.col("brand"), F.lit(" "), F.col("description"))))
     typed = rows.join(names, ["sheet_file", "src_row"]).withColumn("item_group", group) \
         .withColumn("prefix", map_value(F.col("item_group"), LOAD_PREFIXES, LOAD_DEFAULT_PREFIX))
     coded = ordinal(typed, ["prefix"], ["sheet_file", "src_row"], "n")

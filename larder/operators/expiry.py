@@ -92,12 +92,13 @@ def invoice_expiry_warnings(invoices: DataFrame, lines: DataFrame, lots: DataFra
         "parent", F.col("idx").cast("int"), "item_code", "lot_name", "expiry_date", "flag")
 
 
-def receipts_to_shipments(lots: DataFrame) -> DataFrame:
-    """Received lots that carry a receipt, an expiry date and a target warehouse, as Active
-    expiry shipments (status Expired when the date has already passed the as-of date)."""
-    ok = F.col("stock_entry").isNotNull() & F.col("expiry_date").isNotNull() & F.col("warehouse").isNotNull()
-    status = F.when(F.col("expiry_date") < as_date(AS_OF), F.lit("Expired")).otherwise(F.lit("Active"))
-    return lots.where(ok).select(
-        F.concat(F.lit("SHIP-"), F.col("name")).alias("name"), "item_code", "expiry_date", "received_date",
-        F.col("qty").cast("decimal(18,4)").alias("qty"), "warehouse", F.col("stock_entry").alias("reference"),
-        status.alias("status"))
+def receipts_to_shipments(lots: DataFrame, items: DataFrame) -> DataFrame:
+    """An Active expiry shipment for each lot received with a receipt, an expiry date and a warehouse.
+
+    The daily sweep expires shipments later, also those whose date has already passed.
+    """
+    names = items.groupBy("item_code").agg(F.max("item_name").alias("item_name"))
+    received = (F.col("stock_entry") != "") & F.col("expiry_date").isNotNull() & (F.col("warehouse") != "")
+    return lots.where(received).join(names, "item_code", "left").select(
+        F.col("name").alias("lot"), F.col("stock_entry").alias("reference"), "item_code", "item_name", "expiry_date",
+        "received_date", F.col("qty").cast("decimal(18,4)").alias("qty"), "warehouse", F.lit("Active").alias("status"))

@@ -154,8 +154,8 @@ def closest_name_feed(feed: DataFrame) -> DataFrame:
     p, a = F.coalesce(F.col("price"), F.lit("")), F.coalesce(F.col("active_price"), F.lit(""))
     text = trimmed(F.when(p != "", p).otherwise(a))
     value = F.when(text.rlike(SIGNED_DECIMAL), text.try_cast("decimal(38,10)"))
-    e, pos = F.coalesce(F.col("expanded_description"), F.lit("")), F.coalesce(F.col("pos_description"), F.lit(""))
-    name = trimmed(F.when(e != "", e).otherwise(pos))
+    e, pos = (trimmed(F.coalesce(F.col(c), F.lit(""))) for c in ("expanded_description", "pos_description"))
+    name = F.when(e != "", e).otherwise(pos)
     return (feed.select(F.col("feed_row").cast("bigint"), name.alias("fname"),
                         B.trimmed_key(F.col("upc_code")).alias("fupc"), round_half_up(value, 4).alias("price"))
             .where(F.col("price") > 0))

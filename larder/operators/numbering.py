@@ -15,17 +15,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import ensure_checkpoint_dir
+
 
 def _slices(df: DataFrame, keys: Sequence[str], order_cols: list[Column]) -> DataFrame:
     """Range-partition on (keys, order) and tag each row with its partition id.
 
-    The partition count is given explicitly so adaptive execution does not
-    coalesce these partitions: the id read here must be the same in every branch
-    that reads this (reused) exchange.
+    Every run of a range exchange may draw other boundaries, so the tagged rows are written
+    once (``checkpoint``, in the shared folder) and all later steps read those.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols) \
-        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pid", F.spark_partition_id()).checkpoint()
 
 
 def ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

@@ -59,18 +59,18 @@ def order_alerts(progress: DataFrame, invoices: DataFrame, as_of: dt.date = AS_O
 
     inv = invoices.where(F.col("docstatus") == 1)
     return (rows(sub.where(F.col("transaction_date") == a), "Sales Order", "order_submitted", "internal",
-                 F.format_string("New Order: %s from %s", "name", "customer"))
+                 F.format_string("%s was ordered by %s", "name", "customer"))
             .unionByName(rows(sub.where(F.col("transaction_date") == a), "Sales Order", "order_confirmation",
-                              "customer", F.format_string("Your Order %s is Confirmed", "name")))
+                              "customer", F.format_string("We have received your order %s", "name")))
             .unionByName(rows(sub.where((F.col("delivery_date") == F.date_add(a, 1)) & open_delivery), "Sales Order",
-                              "delivery_due_tomorrow", "internal", F.format_string("Delivery Due Tomorrow: %s", "name")))
+                              "delivery_due_tomorrow", "internal", F.format_string("%s has to be delivered tomorrow", "name")))
             .unionByName(rows(sub.where((F.col("delivery_date") == F.date_sub(a, 1)) & open_delivery), "Sales Order",
-                              "delivery_overdue", "internal", F.format_string("Overdue Delivery: %s", "name")))
+                              "delivery_overdue", "internal", F.format_string("%s should have been delivered yesterday", "name")))
             .unionByName(rows(inv.where(F.col("posting_date") == a), "Sales Invoice", "invoice_ready", "customer",
-                              F.format_string("Invoice %s - %s", "name", F.col("grand_total").cast("string"))))
+                              F.format_string("%s: please pay %s", "name", F.col("grand_total").cast("string"))))
             .unionByName(rows(inv.where((F.col("due_date") == a) & (F.col("outstanding_amount") > 0)), "Sales Invoice",
                               "invoice_overdue", "internal",
-                              F.format_string("Overdue Invoice: %s - %s", "name", "customer"))))
+                              F.format_string("%s of %s has to be paid today", "name", "customer"))))
 
 
 def recurring_invoices_due(schedules: DataFrame, as_of: dt.date = AS_OF, days: int = 7) -> DataFrame:

@@ -194,7 +194,7 @@ def cost_ratios(lines: DataFrame, invoices: DataFrame, items: DataFrame, prices:
                    round_half_up(F.col("revenue"), 2).alias("revenue"),
                    round_half_up(cost, 2).alias("cost"),
                    round_half_up(F.col("revenue") - cost, 2).alias("gross_profit"),
-                   F.when(F.col("revenue") != 0, (cost / F.col("revenue")).cast("double")).alias("cost_ratio")))
+                   F.when(F.col("revenue") != 0, cost.cast("double") / F.col("revenue").cast("double")).alias("cost_ratio")))
     return out
 
 

@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
+from larder.functions.rules import category_sql
+
 _MODULES = ("reports", "stock", "expiry", "catalog", "matching", "maintenance", "events", "streams", "publish")
 
 
@@ -34,6 +37,10 @@ def all_jobs() -> dict[str, Callable]:
 
 
 def sql_statements() -> dict[str, str]:
-    """The SQL statement of each job that has one, by job name."""
+    """The SQL statement of each job that has one, by job name.
+
+    ``{category of <text>}`` in a file stands for the product category of a text.
+    """
     here = Path(__file__).parent
-    return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}
+    return {p.stem: re.sub(r"\{category of (.*?)\}", lambda m: category_sql(m[1]), p.read_text())
+            for p in sorted(here.glob("*.sql"))}

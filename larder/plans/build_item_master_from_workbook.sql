@@ -4,22 +4,7 @@ WITH r AS (SELECT sheet_file, CAST(src_row AS BIGINT) AS src_row, regexp_replace
 k AS (SELECT * FROM r WHERE b <> '' OR d <> ''),
 n AS (SELECT *, count(*) OVER (PARTITION BY b, d) AS reps, regexp_replace(b || ' ' || d, '^\s+|\s+$', '', 'g') AS base FROM k),
 g AS (SELECT *, CASE WHEN reps > 1 THEN regexp_replace(base || ' ' || s, '^\s+|\s+$', '', 'g') ELSE base END AS item_name,
-             CASE
-    WHEN (contains(lower(b || ' ' || d), 'charcoal') OR contains(lower(b || ' ' || d), 'mesquite')) THEN 'Charcoal'
-    WHEN (contains(lower(b || ' ' || d), 'olive oil') OR contains(lower(b || ' ' || d), 'vegetable oil') OR contains(lower(b || ' ' || d), 'avocado oil') OR contains(lower(b || ' ' || d), 'ghee') OR contains(lower(b || ' ' || d), ' oil ') OR contains(lower(b || ' ' || d), ' oil$') OR contains(lower(b || ' ' || d), 'oil')) AND NOT (contains(lower(b || ' ' || d), 'olive') OR contains(lower(b || ' ' || d), 'pickle') OR contains(lower(b || ' ' || d), 'oliv')) THEN 'Oils & Ghee'
-    WHEN (contains(lower(b || ' ' || d), 'oil')) AND NOT (contains(lower(b || ' ' || d), 'pickle') OR contains(lower(b || ' ' || d), 'olive')) THEN 'Oils & Ghee'
-    WHEN (contains(lower(b || ' ' || d), 'bean') OR contains(lower(b || ' ' || d), 'lentil') OR contains(lower(b || ' ' || d), 'chickpea') OR contains(lower(b || ' ' || d), 'fava') OR contains(lower(b || ' ' || d), 'chori') OR contains(lower(b || ' ' || d), 'cowpea') OR contains(lower(b || ' ' || d), 'kidney') OR contains(lower(b || ' ' || d), 'lima') OR contains(lower(b || ' ' || d), 'adzuki') OR contains(lower(b || ' ' || d), 'pea') OR contains(lower(b || ' ' || d), 'haleem') OR contains(lower(b || ' ' || d), 'bajella') OR contains(lower(b || ' ' || d), 'white beans') OR contains(lower(b || ' ' || d), 'baked beans') OR contains(lower(b || ' ' || d), 'processed peas')) THEN 'Beans & Pulses'
-    WHEN (contains(lower(b || ' ' || d), 'rice') OR contains(lower(b || ' ' || d), 'basmati') OR contains(lower(b || ' ' || d), 'barley') OR contains(lower(b || ' ' || d), 'corn meal') OR contains(lower(b || ' ' || d), 'corn flour') OR contains(lower(b || ' ' || d), 'corn grits') OR contains(lower(b || ' ' || d), 'whole corn') OR contains(lower(b || ' ' || d), 'wheat') OR contains(lower(b || ' ' || d), 'ugali') OR contains(lower(b || ' ' || d), 'corn')) THEN 'Rice & Grains'
-    WHEN (contains(lower(b || ' ' || d), 'vermicelli') OR contains(lower(b || ' ' || d), 'breadstick')) THEN 'Pasta & Noodles'
-    WHEN (contains(lower(b || ' ' || d), 'cheese') OR contains(lower(b || ' ' || d), 'nabulsi')) THEN 'Dairy & Cheese'
-    WHEN (contains(lower(b || ' ' || d), 'pickle') OR contains(lower(b || ' ' || d), 'pickled') OR contains(lower(b || ' ' || d), 'giardinera') OR contains(lower(b || ' ' || d), 'hot pepper')) AND NOT (contains(lower(b || ' ' || d), 'olive')) THEN 'Pickles & Olives'
-    WHEN (contains(lower(b || ' ' || d), 'olive') OR contains(lower(b || ' ' || d), 'olives')) THEN 'Pickles & Olives'
-    WHEN (contains(lower(b || ' ' || d), 'walnut') OR contains(lower(b || ' ' || d), 'almond') OR contains(lower(b || ' ' || d), 'sesame') OR contains(lower(b || ' ' || d), 'raisin') OR contains(lower(b || ' ' || d), 'peanut') OR contains(lower(b || ' ' || d), 'sunflower') OR contains(lower(b || ' ' || d), 'seed') OR contains(lower(b || ' ' || d), 'nut ')) THEN 'Nuts & Seeds'
-    WHEN (contains(lower(b || ' ' || d), 'spice') OR contains(lower(b || ' ' || d), 'seasoning') OR contains(lower(b || ' ' || d), 'stock powder') OR contains(lower(b || ' ' || d), 'stock') OR contains(lower(b || ' ' || d), 'marinade') OR contains(lower(b || ' ' || d), 'emulsion') OR contains(lower(b || ' ' || d), 'tahini') OR contains(lower(b || ' ' || d), 'halawa') OR contains(lower(b || ' ' || d), 'lemon') OR contains(lower(b || ' ' || d), 'molasses')) THEN 'Spices & Herbs'
-    WHEN (contains(lower(b || ' ' || d), 'sauce') OR contains(lower(b || ' ' || d), 'salsa') OR contains(lower(b || ' ' || d), 'topping') OR contains(lower(b || ' ' || d), 'caramel') OR contains(lower(b || ' ' || d), 'grape leaves') OR contains(lower(b || ' ' || d), 'syrup')) AND NOT (contains(lower(b || ' ' || d), 'vimto')) THEN 'Condiments & Sauces'
-    WHEN (contains(lower(b || ' ' || d), 'tea') OR contains(lower(b || ' ' || d), 'juice') OR contains(lower(b || ' ' || d), 'drink') OR contains(lower(b || ' ' || d), 'water') OR contains(lower(b || ' ' || d), 'nectar') OR contains(lower(b || ' ' || d), 'vimto') OR contains(lower(b || ' ' || d), 'barbican') OR contains(lower(b || ' ' || d), 'freez') OR contains(lower(b || ' ' || d), 'shani') OR contains(lower(b || ' ' || d), 'jannat') OR contains(lower(b || ' ' || d), 'ulker tea') OR contains(lower(b || ' ' || d), 'chocolate') OR contains(lower(b || ' ' || d), 'hot choc') OR contains(lower(b || ' ' || d), 'malt')) THEN 'Beverages'
-    WHEN (contains(lower(b || ' ' || d), 'chip') OR contains(lower(b || ' ' || d), 'biscuit') OR contains(lower(b || ' ' || d), 'cookie') OR contains(lower(b || ' ' || d), 'candy') OR contains(lower(b || ' ' || d), 'croissant') OR contains(lower(b || ' ' || d), 'flan') OR contains(lower(b || ' ' || d), 'finger biscuit') OR contains(lower(b || ' ' || d), 'dolci')) THEN 'Snacks & Sweets'
-    ELSE 'General' END AS g FROM n),
+             {category of lower(b || ' ' || d)} AS g FROM n),
 x AS (SELECT *, CASE g WHEN 'Beans & Pulses' THEN 'BEAN' WHEN 'Rice & Grains' THEN 'GRAIN' WHEN 'Oils & Ghee' THEN 'OIL' WHEN 'Beverages' THEN 'BEV' WHEN 'Snacks & Sweets' THEN 'SNACK' WHEN 'Nuts & Seeds' THEN 'NUT' WHEN 'Dairy & Cheese' THEN 'DAIRY' WHEN 'Spices & Herbs' THEN 'SPICE' WHEN 'Pickles & Olives' THEN 'PICKLE' WHEN 'Pasta & Noodles' THEN 'PASTA' WHEN 'Condiments & Sauces' THEN 'COND' WHEN 'Charcoal' THEN 'CHAR' WHEN 'General' THEN 'GEN' ELSE 'ITEM' END AS prefix FROM g),
 y AS (SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY sheet_file, src_row) AS num,
              CASE WHEN u <> '' THEN row_number() OVER (PARTITION BY u ORDER BY sheet_file, src_row) END AS first_use FROM x),

@@ -1,18 +1,4 @@
 SELECT item_code, item_group AS stored_group,
-  CASE
-    WHEN (contains(lower(coalesce(description, '')), 'rice') OR contains(lower(coalesce(description, '')), 'wheat') OR contains(lower(coalesce(description, '')), 'barley') OR contains(lower(coalesce(description, '')), 'corn') OR contains(lower(coalesce(description, '')), 'bulgur') OR contains(lower(coalesce(description, '')), 'couscous') OR contains(lower(coalesce(description, '')), 'flour') OR contains(lower(coalesce(description, '')), 'semolina') OR contains(lower(coalesce(description, '')), 'grits') OR contains(lower(coalesce(description, '')), 'shelled wheat') OR contains(lower(coalesce(description, '')), 'calrose')) THEN 'Rice & Grains'
-    WHEN (contains(lower(coalesce(description, '')), 'pasta') OR contains(lower(coalesce(description, '')), 'noodle') OR contains(lower(coalesce(description, '')), 'spaghetti') OR contains(lower(coalesce(description, '')), 'macaroni') OR contains(lower(coalesce(description, '')), 'farfalle') OR contains(lower(coalesce(description, '')), 'chifferini') OR contains(lower(coalesce(description, '')), 'shell pasta') OR contains(lower(coalesce(description, '')), 'penne') OR contains(lower(coalesce(description, '')), 'vermicelli')) THEN 'Pasta & Noodles'
-    WHEN (contains(lower(coalesce(description, '')), 'spice') OR contains(lower(coalesce(description, '')), 'pepper') OR contains(lower(coalesce(description, '')), 'cumin') OR contains(lower(coalesce(description, '')), 'coriander') OR contains(lower(coalesce(description, '')), 'cardamom') OR contains(lower(coalesce(description, '')), 'cinnamon') OR contains(lower(coalesce(description, '')), 'turmeric') OR contains(lower(coalesce(description, '')), 'sumac') OR contains(lower(coalesce(description, '')), 'ginger') OR contains(lower(coalesce(description, '')), 'anise') OR contains(lower(coalesce(description, '')), 'cloves') OR contains(lower(coalesce(description, '')), 'bay leave') OR contains(lower(coalesce(description, '')), 'fenugreek') OR contains(lower(coalesce(description, '')), 'oregano') OR contains(lower(coalesce(description, '')), 'dill') OR contains(lower(coalesce(description, '')), 'seven spice') OR contains(lower(coalesce(description, '')), '7 spice') OR contains(lower(coalesce(description, '')), 'kufta') OR contains(lower(coalesce(description, '')), 'falafel') OR contains(lower(coalesce(description, '')), 'kabseh') OR contains(lower(coalesce(description, '')), 'masala') OR contains(lower(coalesce(description, '')), 'biryani') OR contains(lower(coalesce(description, '')), 'hawaji') OR contains(lower(coalesce(description, '')), 'tandoori') OR contains(lower(coalesce(description, '')), 'shawarma') OR contains(lower(coalesce(description, '')), 'seasoning') OR contains(lower(coalesce(description, '')), 'black seed') OR contains(lower(coalesce(description, '')), 'citric acid') OR contains(lower(coalesce(description, '')), 'lemon pepper') OR contains(lower(coalesce(description, '')), 'kabab') OR contains(lower(coalesce(description, '')), 'steak')) THEN 'Spices & Herbs'
-    WHEN (contains(lower(coalesce(description, '')), 'olive oil') OR contains(lower(coalesce(description, '')), 'ghee') OR contains(lower(coalesce(description, '')), 'vegetable oil') OR contains(lower(coalesce(description, '')), 'avocado oil') OR contains(lower(coalesce(description, '')), 'sunflower oil') OR contains(lower(coalesce(description, '')), 'oil blend')) THEN 'Oils & Ghee'
-    WHEN (contains(lower(coalesce(description, '')), 'pickle') OR contains(lower(coalesce(description, '')), 'pickled') OR contains(lower(coalesce(description, '')), 'olive') OR contains(lower(coalesce(description, '')), 'giardinera') OR contains(lower(coalesce(description, '')), 'turnip')) THEN 'Pickles & Olives'
-    WHEN (contains(lower(coalesce(description, '')), 'fava') OR contains(lower(coalesce(description, '')), 'foul') OR contains(lower(coalesce(description, '')), 'kidney bean') OR contains(lower(coalesce(description, '')), 'white bean') OR contains(lower(coalesce(description, '')), 'chickpea') OR contains(lower(coalesce(description, '')), 'peas') OR contains(lower(coalesce(description, '')), 'bajela') OR contains(lower(coalesce(description, '')), 'lentil') OR contains(lower(coalesce(description, '')), 'black eye') OR contains(lower(coalesce(description, '')), 'adzuki') OR contains(lower(coalesce(description, '')), 'cowpea') OR contains(lower(coalesce(description, '')), 'chori') OR contains(lower(coalesce(description, '')), 'split fava') OR contains(lower(coalesce(description, '')), 'broad bean') OR contains(lower(coalesce(description, '')), 'lima bean')) THEN 'Beans & Pulses'
-    WHEN (contains(lower(coalesce(description, '')), 'juice') OR contains(lower(coalesce(description, '')), ' drink') OR contains(lower(coalesce(description, '')), 'water') OR contains(lower(coalesce(description, '')), 'tea') OR contains(lower(coalesce(description, '')), 'hot chocolate') OR contains(lower(coalesce(description, '')), 'syrup') OR contains(lower(coalesce(description, '')), 'nectar') OR contains(lower(coalesce(description, '')), 'smoothie') OR contains(lower(coalesce(description, '')), 'sparkling') OR contains(lower(coalesce(description, '')), 'vimto') OR contains(lower(coalesce(description, '')), 'shani') OR contains(lower(coalesce(description, '')), 'schweppes')) THEN 'Beverages'
-    WHEN (contains(lower(coalesce(description, '')), 'cheese') OR contains(lower(coalesce(description, '')), 'milk') OR contains(lower(coalesce(description, '')), 'cream') OR contains(lower(coalesce(description, '')), 'puck') OR contains(lower(coalesce(description, '')), 'nido')) THEN 'Dairy & Cheese'
-    WHEN (contains(lower(coalesce(description, '')), 'almond') OR contains(lower(coalesce(description, '')), 'walnut') OR contains(lower(coalesce(description, '')), 'sesame') OR contains(lower(coalesce(description, '')), 'sunflower seed') OR contains(lower(coalesce(description, '')), 'raisin') OR contains(lower(coalesce(description, '')), 'pine nut') OR contains(lower(coalesce(description, '')), 'sunflower seeds') OR contains(lower(coalesce(description, '')), 'golden raisin')) THEN 'Nuts & Seeds'
-    WHEN (contains(lower(coalesce(description, '')), 'biscuit') OR contains(lower(coalesce(description, '')), 'candy') OR contains(lower(coalesce(description, '')), 'mochi') OR contains(lower(coalesce(description, '')), 'jelly') OR contains(lower(coalesce(description, '')), 'jellies') OR contains(lower(coalesce(description, '')), 'croissant') OR contains(lower(coalesce(description, '')), 'marshmallow') OR contains(lower(coalesce(description, '')), 'halawa') OR contains(lower(coalesce(description, '')), 'basbousa') OR contains(lower(coalesce(description, '')), 'flan') OR contains(lower(coalesce(description, '')), 'caramel') OR contains(lower(coalesce(description, '')), 'waffle syrup') OR contains(lower(coalesce(description, '')), 'chocolate pie') OR contains(lower(coalesce(description, '')), 'potato') OR contains(lower(coalesce(description, '')), 'chips') OR contains(lower(coalesce(description, '')), 'finger biscuit') OR contains(lower(coalesce(description, '')), 'tea biscuit') OR contains(lower(coalesce(description, '')), 'tamarind')) THEN 'Snacks & Sweets'
-    WHEN (contains(lower(coalesce(description, '')), 'tahini') OR contains(lower(coalesce(description, '')), 'tahina') OR contains(lower(coalesce(description, '')), 'vinegar') OR contains(lower(coalesce(description, '')), 'hot sauce') OR contains(lower(coalesce(description, '')), 'bouillon') OR contains(lower(coalesce(description, '')), 'stock powder') OR contains(lower(coalesce(description, '')), 'emulsion') OR contains(lower(coalesce(description, '')), 'ginger garlic paste') OR contains(lower(coalesce(description, '')), 'tomato paste') OR contains(lower(coalesce(description, '')), 'red chili paste') OR contains(lower(coalesce(description, '')), 'orange blossom') OR contains(lower(coalesce(description, '')), 'rose water') OR contains(lower(coalesce(description, '')), 'molasses') OR contains(lower(coalesce(description, '')), 'salsa') OR contains(lower(coalesce(description, '')), 'soup packet')) THEN 'Condiments & Sauces'
-    WHEN (contains(lower(coalesce(description, '')), 'soap') OR contains(lower(coalesce(description, '')), 'mask') OR contains(lower(coalesce(description, '')), 'face')) THEN 'Personal Care'
-    WHEN (contains(lower(coalesce(description, '')), 'charcoal') OR contains(lower(coalesce(description, '')), 'mesquite')) THEN 'Charcoal'
-    ELSE 'General' END AS category,
+  {category of lower(coalesce(description, ''))} AS category,
   'description' AS preset
 FROM item_master

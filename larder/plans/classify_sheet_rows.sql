@@ -1,34 +1,5 @@
 WITH x AS (SELECT sheet_file, src_row, regexp_replace(coalesce(brand, ''), '^\s+|\s+$', '', 'g') AS brand, regexp_replace(coalesce(description, ''), '^\s+|\s+$', '', 'g') AS description FROM stock_sheet)
 SELECT sheet_file, src_row, brand, description,
-  CASE
-    WHEN (contains(lower(description), 'rice') OR contains(lower(description), 'wheat') OR contains(lower(description), 'barley') OR contains(lower(description), 'corn') OR contains(lower(description), 'bulgur') OR contains(lower(description), 'couscous') OR contains(lower(description), 'flour') OR contains(lower(description), 'semolina') OR contains(lower(description), 'grits') OR contains(lower(description), 'shelled wheat') OR contains(lower(description), 'calrose')) THEN 'Rice & Grains'
-    WHEN (contains(lower(description), 'pasta') OR contains(lower(description), 'noodle') OR contains(lower(description), 'spaghetti') OR contains(lower(description), 'macaroni') OR contains(lower(description), 'farfalle') OR contains(lower(description), 'chifferini') OR contains(lower(description), 'shell pasta') OR contains(lower(description), 'penne') OR contains(lower(description), 'vermicelli')) THEN 'Pasta & Noodles'
-    WHEN (contains(lower(description), 'spice') OR contains(lower(description), 'pepper') OR contains(lower(description), 'cumin') OR contains(lower(description), 'coriander') OR contains(lower(description), 'cardamom') OR contains(lower(description), 'cinnamon') OR contains(lower(description), 'turmeric') OR contains(lower(description), 'sumac') OR contains(lower(description), 'ginger') OR contains(lower(description), 'anise') OR contains(lower(description), 'cloves') OR contains(lower(description), 'bay leave') OR contains(lower(description), 'fenugreek') OR contains(lower(description), 'oregano') OR contains(lower(description), 'dill') OR contains(lower(description), 'seven spice') OR contains(lower(description), '7 spice') OR contains(lower(description), 'kufta') OR contains(lower(description), 'falafel') OR contains(lower(description), 'kabseh') OR contains(lower(description), 'masala') OR contains(lower(description), 'biryani') OR contains(lower(description), 'hawaji') OR contains(lower(description), 'tandoori') OR contains(lower(description), 'shawarma') OR contains(lower(description), 'seasoning') OR contains(lower(description), 'black seed') OR contains(lower(description), 'citric acid') OR contains(lower(description), 'lemon pepper') OR contains(lower(description), 'kabab') OR contains(lower(description), 'steak')) THEN 'Spices & Herbs'
-    WHEN (contains(lower(description), 'olive oil') OR contains(lower(description), 'ghee') OR contains(lower(description), 'vegetable oil') OR contains(lower(description), 'avocado oil') OR contains(lower(description), 'sunflower oil') OR contains(lower(description), 'oil blend')) THEN 'Oils & Ghee'
-    WHEN (contains(lower(description), 'pickle') OR contains(lower(description), 'pickled') OR contains(lower(description), 'olive') OR contains(lower(description), 'giardinera') OR contains(lower(description), 'turnip')) THEN 'Pickles & Olives'
-    WHEN (contains(lower(description), 'fava') OR contains(lower(description), 'foul') OR contains(lower(description), 'kidney bean') OR contains(lower(description), 'white bean') OR contains(lower(description), 'chickpea') OR contains(lower(description), 'peas') OR contains(lower(description), 'bajela') OR contains(lower(description), 'lentil') OR contains(lower(description), 'black eye') OR contains(lower(description), 'adzuki') OR contains(lower(description), 'cowpea') OR contains(lower(description), 'chori') OR contains(lower(description), 'split fava') OR contains(lower(description), 'broad bean') OR contains(lower(description), 'lima bean')) THEN 'Beans & Pulses'
-    WHEN (contains(lower(description), 'juice') OR contains(lower(description), ' drink') OR contains(lower(description), 'water') OR contains(lower(description), 'tea') OR contains(lower(description), 'hot chocolate') OR contains(lower(description), 'syrup') OR contains(lower(description), 'nectar') OR contains(lower(description), 'smoothie') OR contains(lower(description), 'sparkling') OR contains(lower(description), 'vimto') OR contains(lower(description), 'shani') OR contains(lower(description), 'schweppes')) THEN 'Beverages'
-    WHEN (contains(lower(description), 'cheese') OR contains(lower(description), 'milk') OR contains(lower(description), 'cream') OR contains(lower(description), 'puck') OR contains(lower(description), 'nido')) THEN 'Dairy & Cheese'
-    WHEN (contains(lower(description), 'almond') OR contains(lower(description), 'walnut') OR contains(lower(description), 'sesame') OR contains(lower(description), 'sunflower seed') OR contains(lower(description), 'raisin') OR contains(lower(description), 'pine nut') OR contains(lower(description), 'sunflower seeds') OR contains(lower(description), 'golden raisin')) THEN 'Nuts & Seeds'
-    WHEN (contains(lower(description), 'biscuit') OR contains(lower(description), 'candy') OR contains(lower(description), 'mochi') OR contains(lower(description), 'jelly') OR contains(lower(description), 'jellies') OR contains(lower(description), 'croissant') OR contains(lower(description), 'marshmallow') OR contains(lower(description), 'halawa') OR contains(lower(description), 'basbousa') OR contains(lower(description), 'flan') OR contains(lower(description), 'caramel') OR contains(lower(description), 'waffle syrup') OR contains(lower(description), 'chocolate pie') OR contains(lower(description), 'potato') OR contains(lower(description), 'chips') OR contains(lower(description), 'finger biscuit') OR contains(lower(description), 'tea biscuit') OR contains(lower(description), 'tamarind')) THEN 'Snacks & Sweets'
-    WHEN (contains(lower(description), 'tahini') OR contains(lower(description), 'tahina') OR contains(lower(description), 'vinegar') OR contains(lower(description), 'hot sauce') OR contains(lower(description), 'bouillon') OR contains(lower(description), 'stock powder') OR contains(lower(description), 'emulsion') OR contains(lower(description), 'ginger garlic paste') OR contains(lower(description), 'tomato paste') OR contains(lower(description), 'red chili paste') OR contains(lower(description), 'orange blossom') OR contains(lower(description), 'rose water') OR contains(lower(description), 'molasses') OR contains(lower(description), 'salsa') OR contains(lower(description), 'soup packet')) THEN 'Condiments & Sauces'
-    WHEN (contains(lower(description), 'soap') OR contains(lower(description), 'mask') OR contains(lower(description), 'face')) THEN 'Personal Care'
-    WHEN (contains(lower(description), 'charcoal') OR contains(lower(description), 'mesquite')) THEN 'Charcoal'
-    ELSE 'General' END AS description_category,
-  CASE
-    WHEN (contains(lower(brand || ' ' || description), 'charcoal') OR contains(lower(brand || ' ' || description), 'mesquite')) THEN 'Charcoal'
-    WHEN (contains(lower(brand || ' ' || description), 'olive oil') OR contains(lower(brand || ' ' || description), 'vegetable oil') OR contains(lower(brand || ' ' || description), 'avocado oil') OR contains(lower(brand || ' ' || description), 'ghee') OR contains(lower(brand || ' ' || description), ' oil ') OR contains(lower(brand || ' ' || description), ' oil$') OR contains(lower(brand || ' ' || description), 'oil')) AND NOT (contains(lower(brand || ' ' || description), 'olive') OR contains(lower(brand || ' ' || description), 'pickle') OR contains(lower(brand || ' ' || description), 'oliv')) THEN 'Oils & Ghee'
-    WHEN (contains(lower(brand || ' ' || description), 'oil')) AND NOT (contains(lower(brand || ' ' || description), 'pickle') OR contains(lower(brand || ' ' || description), 'olive')) THEN 'Oils & Ghee'
-    WHEN (contains(lower(brand || ' ' || description), 'bean') OR contains(lower(brand || ' ' || description), 'lentil') OR contains(lower(brand || ' ' || description), 'chickpea') OR contains(lower(brand || ' ' || description), 'fava') OR contains(lower(brand || ' ' || description), 'chori') OR contains(lower(brand || ' ' || description), 'cowpea') OR contains(lower(brand || ' ' || description), 'kidney') OR contains(lower(brand || ' ' || description), 'lima') OR contains(lower(brand || ' ' || description), 'adzuki') OR contains(lower(brand || ' ' || description), 'pea') OR contains(lower(brand || ' ' || description), 'haleem') OR contains(lower(brand || ' ' || description), 'bajella') OR contains(lower(brand || ' ' || description), 'white beans') OR contains(lower(brand || ' ' || description), 'baked beans') OR contains(lower(brand || ' ' || description), 'processed peas')) THEN 'Beans & Pulses'
-    WHEN (contains(lower(brand || ' ' || description), 'rice') OR contains(lower(brand || ' ' || description), 'basmati') OR contains(lower(brand || ' ' || description), 'barley') OR contains(lower(brand || ' ' || description), 'corn meal') OR contains(lower(brand || ' ' || description), 'corn flour') OR contains(lower(brand || ' ' || description), 'corn grits') OR contains(lower(brand || ' ' || description), 'whole corn') OR contains(lower(brand || ' ' || description), 'wheat') OR contains(lower(brand || ' ' || description), 'ugali') OR contains(lower(brand || ' ' || description), 'corn')) THEN 'Rice & Grains'
-    WHEN (contains(lower(brand || ' ' || description), 'vermicelli') OR contains(lower(brand || ' ' || description), 'breadstick')) THEN 'Pasta & Noodles'
-    WHEN (contains(lower(brand || ' ' || description), 'cheese') OR contains(lower(brand || ' ' || description), 'nabulsi')) THEN 'Dairy & Cheese'
-    WHEN (contains(lower(brand || ' ' || description), 'pickle') OR contains(lower(brand || ' ' || description), 'pickled') OR contains(lower(brand || ' ' || description), 'giardinera') OR contains(lower(brand || ' ' || description), 'hot pepper')) AND NOT (contains(lower(brand || ' ' || description), 'olive')) THEN 'Pickles & Olives'
-    WHEN (contains(lower(brand || ' ' || description), 'olive') OR contains(lower(brand || ' ' || description), 'olives')) THEN 'Pickles & Olives'
-    WHEN (contains(lower(brand || ' ' || description), 'walnut') OR contains(lower(brand || ' ' || description), 'almond') OR contains(lower(brand || ' ' || description), 'sesame') OR contains(lower(brand || ' ' || description), 'raisin') OR contains(lower(brand || ' ' || description), 'peanut') OR contains(lower(brand || ' ' || description), 'sunflower') OR contains(lower(brand || ' ' || description), 'seed') OR contains(lower(brand || ' ' || description), 'nut ')) THEN 'Nuts & Seeds'
-    WHEN (contains(lower(brand || ' ' || description), 'spice') OR contains(lower(brand || ' ' || description), 'seasoning') OR contains(lower(brand || ' ' || description), 'stock powder') OR contains(lower(brand || ' ' || description), 'stock') OR contains(lower(brand || ' ' || description), 'marinade') OR contains(lower(brand || ' ' || description), 'emulsion') OR contains(lower(brand || ' ' || description), 'tahini') OR contains(lower(brand || ' ' || description), 'halawa') OR contains(lower(brand || ' ' || description), 'lemon') OR contains(lower(brand || ' ' || description), 'molasses')) THEN 'Spices & Herbs'
-    WHEN (contains(lower(brand || ' ' || description), 'sauce') OR contains(lower(brand || ' ' || description), 'salsa') OR contains(lower(brand || ' ' || description), 'topping') OR contains(lower(brand || ' ' || description), 'caramel') OR contains(lower(brand || ' ' || description), 'grape leaves') OR contains(lower(brand || ' ' || description), 'syrup')) AND NOT (contains(lower(brand || ' ' || description), 'vimto')) THEN 'Condiments & Sauces'
-    WHEN (contains(lower(brand || ' ' || description), 'tea') OR contains(lower(brand || ' ' || description), 'juice') OR contains(lower(brand || ' ' || description), 'drink') OR contains(lower(brand || ' ' || description), 'water') OR contains(lower(brand || ' ' || description), 'nectar') OR contains(lower(brand || ' ' || description), 'vimto') OR contains(lower(brand || ' ' || description), 'barbican') OR contains(lower(brand || ' ' || description), 'freez') OR contains(lower(brand || ' ' || description), 'shani') OR contains(lower(brand || ' ' || description), 'jannat') OR contains(lower(brand || ' ' || description), 'ulker tea') OR contains(lower(brand || ' ' || description), 'chocolate') OR contains(lower(brand || ' ' || description), 'hot choc') OR contains(lower(brand || ' ' || description), 'malt')) THEN 'Beverages'
-    WHEN (contains(lower(brand || ' ' || description), 'chip') OR contains(lower(brand || ' ' || description), 'biscuit') OR contains(lower(brand || ' ' || description), 'cookie') OR contains(lower(brand || ' ' || description), 'candy') OR contains(lower(brand || ' ' || description), 'croissant') OR contains(lower(brand || ' ' || description), 'flan') OR contains(lower(brand || ' ' || description), 'finger biscuit') OR contains(lower(brand || ' ' || description), 'dolci')) THEN 'Snacks & Sweets'
-    ELSE 'General' END AS brand_description_category
+  {category of lower(description)} AS description_category,
+  {category of lower(brand || ' ' || description)} AS brand_description_category
 FROM x

@@ -9,5 +9,5 @@ SELECT s.item_code, grp.item_group,
        CAST(round(revenue, 2) AS DECIMAL(18,2)) AS revenue,
        CAST(round(qty * buying_rate, 2) AS DECIMAL(18,2)) AS cost,
        CAST(round(revenue - qty * buying_rate, 2) AS DECIMAL(18,2)) AS gross_profit,
-       CASE WHEN revenue <> 0 THEN CAST(qty * buying_rate / revenue AS DOUBLE) END AS cost_ratio
+       CASE WHEN revenue <> 0 THEN CAST(qty * buying_rate AS DOUBLE) / CAST(revenue AS DOUBLE) END AS cost_ratio
 FROM sold s LEFT JOIN buy USING (item_code) LEFT JOIN grp USING (item_code)

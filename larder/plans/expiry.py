@@ -37,4 +37,4 @@ def invoice_expiry_warnings(spark: SparkSession, root: str) -> DataFrame:
 
 def receipts_to_shipments(spark: SparkSession, root: str) -> DataFrame:
     """Expiry shipments from received lots."""
-    return X.receipts_to_shipments(load(spark, root, "item_lots"))
+    return X.receipts_to_shipments(load(spark, root, "item_lots"), load(spark, root, "item_master"))

@@ -1,5 +1,6 @@
-WITH v AS (SELECT page_id, unnest(regexp_extract_all(coalesce(html, ''), '(?:src|href)=["'']([^"'']+)["'']', 1)) AS raw FROM pages),
-c AS (SELECT page_id, split_part(raw, '?', 1) AS link FROM v)
-SELECT link, CASE WHEN starts_with(link, '/private/') THEN 'private' ELSE 'public' END AS visibility,
-       count(DISTINCT page_id) AS pages
-FROM c WHERE contains(link, '/') GROUP BY link
+WITH v AS (
+  SELECT page_id, unnest(regexp_extract_all(html, '(?:^|[^\w:.-])(?:src|href)="([^"]*)"', 1)
+                         || regexp_extract_all(html, '(?:^|[^\w:.-])(?:src|href)=''([^'']*)''', 1)) AS value FROM pages),
+l AS (SELECT DISTINCT page_id, split_part(value, '?', 1) AS link FROM v)
+SELECT link, if(starts_with(link, '/private/'), 'private', 'public') AS visibility, count(page_id) AS pages
+FROM l WHERE contains(link, '/') GROUP BY link

@@ -275,6 +275,6 @@ def publish_barcode_index(spark: SparkSession, root: str, out_root: str) -> str:
 
 def publish_pos_documents(spark: SparkSession, root: str, out_root: str) -> str:
     """Invoices, payments and stock issues from the closed POS orders in the event stream."""
-    from larder.streaming.events import pos_documents, pos_orders_to_documents
-    lines = pos_orders_to_documents(spark, root)
-    return _publish(spark, out_root, pos_documents(lines))
+    from larder.streaming.events import pos_documents
+    booked = pos_documents(spark, root)
+    return _publish(spark, out_root, {f"{kind}s": booked.where(F.col("doc_type") == kind) for kind in ("invoice", "payment", "stock_issue")})

@@ -19,21 +19,7 @@ SELECT c.item_code, CASE WHEN b <> '' THEN b || ' ' || d ELSE d END AS item_name
        CASE WHEN u = '' THEN NULL WHEN length(regexp_replace(u, '[^0-9]', '', 'g')) = 12 THEN 'UPC-A'
             WHEN length(regexp_replace(u, '[^0-9]', '', 'g')) = 13 THEN 'EAN' ELSE 'Code-128' END AS barcode_type,
        k.c AS cases_on_hand, k.sheet_file, k.src_row,
-       CASE
-    WHEN (contains(lower(d), 'rice') OR contains(lower(d), 'wheat') OR contains(lower(d), 'barley') OR contains(lower(d), 'corn') OR contains(lower(d), 'bulgur') OR contains(lower(d), 'couscous') OR contains(lower(d), 'flour') OR contains(lower(d), 'semolina') OR contains(lower(d), 'grits') OR contains(lower(d), 'shelled wheat') OR contains(lower(d), 'calrose')) THEN 'Rice & Grains'
-    WHEN (contains(lower(d), 'pasta') OR contains(lower(d), 'noodle') OR contains(lower(d), 'spaghetti') OR contains(lower(d), 'macaroni') OR contains(lower(d), 'farfalle') OR contains(lower(d), 'chifferini') OR contains(lower(d), 'shell pasta') OR contains(lower(d), 'penne') OR contains(lower(d), 'vermicelli')) THEN 'Pasta & Noodles'
-    WHEN (contains(lower(d), 'spice') OR contains(lower(d), 'pepper') OR contains(lower(d), 'cumin') OR contains(lower(d), 'coriander') OR contains(lower(d), 'cardamom') OR contains(lower(d), 'cinnamon') OR contains(lower(d), 'turmeric') OR contains(lower(d), 'sumac') OR contains(lower(d), 'ginger') OR contains(lower(d), 'anise') OR contains(lower(d), 'cloves') OR contains(lower(d), 'bay leave') OR contains(lower(d), 'fenugreek') OR contains(lower(d), 'oregano') OR contains(lower(d), 'dill') OR contains(lower(d), 'seven spice') OR contains(lower(d), '7 spice') OR contains(lower(d), 'kufta') OR contains(lower(d), 'falafel') OR contains(lower(d), 'kabseh') OR contains(lower(d), 'masala') OR contains(lower(d), 'biryani') OR contains(lower(d), 'hawaji') OR contains(lower(d), 'tandoori') OR contains(lower(d), 'shawarma') OR contains(lower(d), 'seasoning') OR contains(lower(d), 'black seed') OR contains(lower(d), 'citric acid') OR contains(lower(d), 'lemon pepper') OR contains(lower(d), 'kabab') OR contains(lower(d), 'steak')) THEN 'Spices & Herbs'
-    WHEN (contains(lower(d), 'olive oil') OR contains(lower(d), 'ghee') OR contains(lower(d), 'vegetable oil') OR contains(lower(d), 'avocado oil') OR contains(lower(d), 'sunflower oil') OR contains(lower(d), 'oil blend')) THEN 'Oils & Ghee'
-    WHEN (contains(lower(d), 'pickle') OR contains(lower(d), 'pickled') OR contains(lower(d), 'olive') OR contains(lower(d), 'giardinera') OR contains(lower(d), 'turnip')) THEN 'Pickles & Olives'
-    WHEN (contains(lower(d), 'fava') OR contains(lower(d), 'foul') OR contains(lower(d), 'kidney bean') OR contains(lower(d), 'white bean') OR contains(lower(d), 'chickpea') OR contains(lower(d), 'peas') OR contains(lower(d), 'bajela') OR contains(lower(d), 'lentil') OR contains(lower(d), 'black eye') OR contains(lower(d), 'adzuki') OR contains(lower(d), 'cowpea') OR contains(lower(d), 'chori') OR contains(lower(d), 'split fava') OR contains(lower(d), 'broad bean') OR contains(lower(d), 'lima bean')) THEN 'Beans & Pulses'
-    WHEN (contains(lower(d), 'juice') OR contains(lower(d), ' drink') OR contains(lower(d), 'water') OR contains(lower(d), 'tea') OR contains(lower(d), 'hot chocolate') OR contains(lower(d), 'syrup') OR contains(lower(d), 'nectar') OR contains(lower(d), 'smoothie') OR contains(lower(d), 'sparkling') OR contains(lower(d), 'vimto') OR contains(lower(d), 'shani') OR contains(lower(d), 'schweppes')) THEN 'Beverages'
-    WHEN (contains(lower(d), 'cheese') OR contains(lower(d), 'milk') OR contains(lower(d), 'cream') OR contains(lower(d), 'puck') OR contains(lower(d), 'nido')) THEN 'Dairy & Cheese'
-    WHEN (contains(lower(d), 'almond') OR contains(lower(d), 'walnut') OR contains(lower(d), 'sesame') OR contains(lower(d), 'sunflower seed') OR contains(lower(d), 'raisin') OR contains(lower(d), 'pine nut') OR contains(lower(d), 'sunflower seeds') OR contains(lower(d), 'golden raisin')) THEN 'Nuts & Seeds'
-    WHEN (contains(lower(d), 'biscuit') OR contains(lower(d), 'candy') OR contains(lower(d), 'mochi') OR contains(lower(d), 'jelly') OR contains(lower(d), 'jellies') OR contains(lower(d), 'croissant') OR contains(lower(d), 'marshmallow') OR contains(lower(d), 'halawa') OR contains(lower(d), 'basbousa') OR contains(lower(d), 'flan') OR contains(lower(d), 'caramel') OR contains(lower(d), 'waffle syrup') OR contains(lower(d), 'chocolate pie') OR contains(lower(d), 'potato') OR contains(lower(d), 'chips') OR contains(lower(d), 'finger biscuit') OR contains(lower(d), 'tea biscuit') OR contains(lower(d), 'tamarind')) THEN 'Snacks & Sweets'
-    WHEN (contains(lower(d), 'tahini') OR contains(lower(d), 'tahina') OR contains(lower(d), 'vinegar') OR contains(lower(d), 'hot sauce') OR contains(lower(d), 'bouillon') OR contains(lower(d), 'stock powder') OR contains(lower(d), 'emulsion') OR contains(lower(d), 'ginger garlic paste') OR contains(lower(d), 'tomato paste') OR contains(lower(d), 'red chili paste') OR contains(lower(d), 'orange blossom') OR contains(lower(d), 'rose water') OR contains(lower(d), 'molasses') OR contains(lower(d), 'salsa') OR contains(lower(d), 'soup packet')) THEN 'Condiments & Sauces'
-    WHEN (contains(lower(d), 'soap') OR contains(lower(d), 'mask') OR contains(lower(d), 'face')) THEN 'Personal Care'
-    WHEN (contains(lower(d), 'charcoal') OR contains(lower(d), 'mesquite')) THEN 'Charcoal'
-    ELSE 'General' END AS item_group
+       {category of lower(d)} AS item_group
 FROM codes c JOIN k USING (sheet_file, src_row)),
 n AS (SELECT *, row_number() OVER (PARTITION BY barcode ORDER BY sheet_file, src_row) AS kk FROM cat WHERE barcode IS NOT NULL),
 taken AS (SELECT DISTINCT unnest(barcodes) AS barcode FROM item_master)

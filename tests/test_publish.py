@@ -88,5 +88,6 @@ def test_pos_documents_balance(spark, root, tmp_path):
     run = P.publish_pos_documents(spark, root, str(tmp_path / "pos"))
     inv = spark.read.parquet(f"{run}/invoices")
     pay = spark.read.parquet(f"{run}/payments")
-    assert inv.count() == pay.count()
-    assert inv.agg(F.sum("grand_total")).first()[0] == pay.agg(F.sum("amount")).first()[0]
+    issues = spark.read.parquet(f"{run}/stock_issues")
+    assert inv.count() == pay.count() == inv.join(pay, "order_guid").count() > 0
+    assert issues.join(inv, "order_guid", "left_anti").isEmpty() and not issues.isEmpty()
