@@ -98,10 +98,10 @@ def _find(words: np.ndarray, template: np.ndarray, inside: np.ndarray, own: set[
     return best
 
 
-def _best_fits(matches: list[tuple[str, tuple[float, int, int]]]) -> Iterator[tuple[str, tuple[float, int, int]]]:
-    """Leave out matches that overlap one with a higher coverage."""
-    for name, (coverage, start, end) in matches:
-        if not any(c > coverage and a <= end and start <= b for _, (c, a, b) in matches):
+def _best_fits(matches: list[tuple[str, int, tuple[float, int, int]]]) -> Iterator[tuple[str, tuple[float, int, int]]]:
+    """Leave out matches that overlap one with a higher coverage, or an equal one of a longer notice."""
+    for name, length, (coverage, start, end) in matches:
+        if not any((c, n) > (coverage, length) and a <= end and start <= b for _, n, (c, a, b) in matches):
             yield name, (coverage, start, end)
 
 
@@ -110,7 +110,8 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, lea
 
     Returns one row per document and license found: doc_id, license, coverage, and start and
     end of its best match in code points, the end exclusive.  Words that no other notice has must
-    be there, and where matches overlap, the one with the highest coverage counts.  Words are runs
+    be there, and where matches overlap, the one with the highest coverage
+    counts, then that of the longest notice.  Words are runs
     of letters and digits, and A-Z equal a-z.  Null and empty texts hold no notice; repeated rows
     each count; further columns are ignored.
     """
@@ -140,7 +141,7 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, lea
                         a, b = words.row_starts[row], words.row_starts[row + 1]
                         match = _find(words.hashes[a:b], template, inside[a:b], own[name], least_coverage)
                         if match:
-                            matches.setdefault(int(row), []).append((name, match))
+                            matches.setdefault(int(row), []).append((name, len(template), match))
                 for row, held in sorted(matches.items()):
                     begin, first_word = offsets[first + row] - offsets[first], words.row_starts[row]
                     for name, (coverage, start, end) in _best_fits(held):

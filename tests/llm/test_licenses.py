@@ -27,7 +27,7 @@ def test_notices(spark):
     notice = "This work is licensed under the GNU General Public License, version 3."
     filler = "the work under the tree is the work of a tree "
     texts = [notice, filler * 800 + "ÉÉ " + notice + filler * 5, notice + "\n" + notice, notice.upper().replace("WORK", "BOOK"),
-             filler * 10, None, "", "Released under the\n# MIT license!", "Released", "Released under the XYZ License"]
+             filler * 10, None, "", "Released under the\n# MIT license!", "Released", "Released under the XYZ License", "Licensed under CC BY-NC 4.0."]
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(7, texts[7], "x")], "doc_id long, text string, license string")
     found = find_notices(table).collect()
     best = {}
@@ -36,7 +36,8 @@ def test_notices(spark):
         best[r.doc_id] = (r.license, texts[r.doc_id][r.start:r.end])
     whole = notice[:-1]
     assert best == {0: ("GPL-3.0", whole), 1: ("GPL-3.0", whole), 2: ("GPL-3.0", whole),
-                    3: ("GPL-3.0", whole.upper().replace("WORK", "BOOK")), 7: ("MIT", "Released under the\n# MIT license")}
+                    3: ("GPL-3.0", whole.upper().replace("WORK", "BOOK")), 7: ("MIT", "Released under the\n# MIT license"),
+                    10: ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")}
     assert sum(r.doc_id == 7 and r.license == "MIT" for r in found) == 2
     assert find_notices(table.where("false")).count() == 0
     assert find_notices(table, {}).count() == 0
