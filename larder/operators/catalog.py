@@ -20,6 +20,7 @@ from larder.functions.rules import (LOAD_DEFAULT_PREFIX, LOAD_PREFIXES, RECODE_D
 from larder.functions.sizes import grams
 from larder.functions.text import (alnum_key, empty_to_null, space_key, strip_leading, trimmed,
                                    words_key)
+from larder.operators.common import keep_one
 from larder.operators.numbering import ordinal
 
 
@@ -433,3 +434,42 @@ def build_item_master_from_workbook(sheet: DataFrame, items: DataFrame) -> DataF
                     F.col("size").alias("package_size"), F.col("pack").alias("items_per_case"),
                     F.col("cases").cast("bigint").alias("cases_on_hand"), F.col("cost").alias("standard_rate"),
                     F.when(keep, F.col("upc")).alias("barcode"), "sheet_file", "src_row")
+
+
+def sync_pos_menu(feed: DataFrame, items: DataFrame) -> DataFrame:
+    """Products of the cleaned price feed that the catalogue lacks, each created or rejected with a reason.
+
+    A product is known when a variant of one of its barcodes is a variant of any item's.  New
+    codes are POS- and the barcode; one that is taken gets the next free number after it.
+    """
+    products = keep_one(feed.withColumn("key", B.without_leading_zeros(F.col("upc"))).where(F.col("key") != ""), ["key"], [F.col("feed_row")])
+    owned = items.select(F.explode("barcodes").alias("b")).select(F.explode(B.variants(B.digits(F.col("b")))).alias("variant"))
+    known = (products.select("feed_row", F.explode(F.array_distinct(F.concat(B.variants(F.col("upc")), B.variants(F.col("alt_upc"))))).alias("variant"))
+             .join(owned, "variant", "left_semi").select("feed_row").distinct())
+    name = trimmed(F.concat("brand", F.lit(" "), "description"))
+    lacking = products.join(known, "feed_row", "left_anti").withColumn("item_name", name).withColumn("name_key", alnum_key("item_name"))
+    first = lacking.where(F.col("name_key") != "").groupBy("name_key").agg(F.min("feed_row").alias("first_row"))
+    taken_names = items.select(alnum_key("item_name").alias("name_key")).distinct().withColumn("name_taken", F.lit(True))
+    code = F.concat(F.lit("POS-"), F.when(F.length("key") < 4, F.lpad("key", 4, "0")).otherwise(F.col("key")))
+    item_code = F.col("item_code")
+    taken_codes = (items.where(item_code.rlike("^POS-[0-9]+(-[0-9]{1,9})?$"))
+                   .groupBy(F.regexp_extract(item_code, "^POS-[0-9]+", 0).alias("code"))
+                   .agg(F.max(F.coalesce(F.regexp_extract(item_code, "^POS-[0-9]+-([0-9]+)$", 1).try_cast("long"), F.lit(1))).alias("last_number")))
+    outcome = (F.when(F.col("name_key") == "", "no_name")
+               .when(F.col("name_taken") | (F.col("first_row") < F.col("feed_row")), "duplicate_name").otherwise("created"))
+    free = F.when(F.col("last_number").isNull(), F.col("code")).otherwise(F.concat("code", F.lit("-"), F.col("last_number") + 1))
+    return (lacking.join(first, "name_key", "left").join(taken_names, "name_key", "left")
+            .withColumn("code", code).join(taken_codes, "code", "left").withColumn("outcome", outcome)
+            .select("feed_row", F.when(F.col("outcome") == "created", free).alias("item_code"), "item_name", "brand",
+                    F.col("size").alias("package_size"), F.col("upc").alias("barcode"), F.col("price").alias("standard_rate"), "outcome"))
+
+
+def menu_items(synced: DataFrame, items: DataFrame) -> DataFrame:
+    """The created products of :func:`sync_pos_menu` as stock items, loaded after all others."""
+    last = items.agg(F.coalesce(F.max("src_row"), F.lit(0)).alias("last_row"))
+    # One row joins to all: the last load row of the catalogue.
+    return synced.where(F.col("outcome") == "created").join(F.broadcast(last)).select(
+        "item_code", "item_name", F.col("item_name").alias("description"), empty_to_null(F.col("brand")).alias("brand"),
+        F.lit("General").alias("item_group"), F.lit("Nos").alias("stock_uom"), "package_size", "standard_rate",
+        F.lit(True).alias("is_stock_item"), F.lit(False).alias("disabled"), (F.col("last_row") + F.col("feed_row")).alias("src_row"),
+        F.array("barcode").alias("barcodes"))

@@ -198,6 +198,39 @@ def cost_ratios(lines: DataFrame, invoices: DataFrame, items: DataFrame, prices:
     return out
 
 
+#: Target cost as a percentage of revenue, and item groups that are neither food nor beverage.
+COST_TARGETS = {"food": (28, 32), "beverage": (18, 24)}
+NOT_FOOD = ("Personal Care", "Charcoal", "General")
+
+
+def food_beverage_cost(lines: DataFrame, invoices: DataFrame, items: DataFrame, prices: DataFrame) -> DataFrame:
+    """Monthly cost of food and of beverages as a percentage of revenue, against the target range.
+
+    Lines are summed per month and item before they meet items and prices.  Items without a
+    buying rate stay out of both sums; their lines are counted.
+    """
+    from larder.operators.common import STANDARD_BUYING
+    months = invoices.where(_submitted()).select(F.col("name").alias("parent"), F.trunc("posting_date", "month").alias("month"))
+    sold = lines.join(months, "parent").groupBy("month", "item_code").agg(
+        F.sum("amount").alias("amount"), F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines"))
+    group = F.col("item_group")
+    kinds = items.groupBy("item_code").agg(F.min("item_group").alias("item_group")).select(
+        "item_code", F.when(group == "Beverages", "beverage").when(~group.isin(*NOT_FOOD), "food").alias("category"))
+    priced = (sold.join(kinds.where(F.col("category").isNotNull()), "item_code")
+              .join(latest_rate(prices, STANDARD_BUYING), "item_code", "left"))
+    has_rate = F.col("rate").isNotNull()
+    sums = priced.groupBy("month", "category").agg(
+        F.coalesce(F.sum(F.when(has_rate, F.col("amount"))), F.lit(0)).alias("revenue"),
+        F.coalesce(F.sum(F.col("qty") * F.col("rate")), F.lit(0)).alias("cost"),
+        F.coalesce(F.sum(F.when(~has_rate, F.col("lines"))), F.lit(0)).alias("lines_without_cost"))
+    share = F.when(F.col("revenue") > 0, F.col("cost").cast("double") * 100 / F.col("revenue").cast("double"))
+    low, high = (F.when(F.col("category") == "food", COST_TARGETS["food"][i]).otherwise(COST_TARGETS["beverage"][i]) for i in (0, 1))
+    verdict = F.when(share < low, "below").when(share > high, "above").when(share.isNotNull(), "within")
+    return sums.select("month", "category", round_half_up(F.col("revenue"), 2).alias("revenue"),
+                       round_half_up(F.col("cost"), 2).alias("cost"), share.alias("cost_pct"), verdict.alias("verdict"),
+                       "lines_without_cost")
+
+
 def price_invoice_lines(lines: DataFrame, items: DataFrame, prices: DataFrame) -> DataFrame:
     """Re-price every invoice line from the selling price list and the whole-text case pack."""
     rate = latest_rate(prices, STANDARD_SELLING)

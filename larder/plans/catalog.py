@@ -123,3 +123,8 @@ def classify_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
 def build_item_master_from_workbook(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue items from the count sheet under the workbook load profile."""
     return C.build_item_master_from_workbook(stock_sheet_text(spark, root), load(spark, root, "item_master"))
+
+
+def sync_pos_menu(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the POS sells and the catalogue lacks."""
+    return C.sync_pos_menu(C.conform_price_feed(price_feed_text(spark, root)), load(spark, root, "item_master"))

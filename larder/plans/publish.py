@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from larder.operators import catalog as C
 from larder.operators import maintenance as M
 from larder.operators import matching as J
+from larder.operators import orders as O
 from larder.operators import stock as S
-from larder.operators.common import STANDARD_SELLING
+from larder.operators.common import AS_OF, STANDARD_SELLING, as_date
 from larder.sources.snapshots import new_run_dir, write_manifest, write_tables
 from larder.sources.tables import load, price_feed_text, stock_sheet_text
+from larder.streaming import events as E
 
 
 def publish_bundle(spark: SparkSession, root: str, out_root: str) -> str:
@@ -278,3 +280,63 @@ def publish_pos_documents(spark: SparkSession, root: str, out_root: str) -> str:
     from larder.streaming.events import pos_documents
     booked = pos_documents(spark, root)
     return _publish(spark, out_root, {f"{kind}s": booked.where(F.col("doc_type") == kind) for kind in ("invoice", "payment", "stock_issue")})
+
+
+def publish_event_movements(spark: SparkSession, root: str, out_root: str) -> str:
+    """The stock ledger with the movements of the event streams, bins that equal it, and the
+    movements set aside for want of an item or a warehouse.
+
+    A ledger that already holds the movements stays as it is.
+    """
+    ledger = load(spark, root, "stock_ledger")
+    entries = E.movement_entries(E.invoice_stock_stream(spark, root), E.lot_stock_stream(spark, root))
+    new, aside = E.split_movements(entries, ledger)
+    times = load(spark, root, "doc_events").groupBy("event_id").agg(
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.min("ts").cast("timestamp_ntz")).alias("posting_ts"),
+        F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.min("received_ts").cast("timestamp_ntz")).alias("creation"))
+    rows = new.join(times, "event_id").withColumn("is_cancelled", F.lit(False)).withColumn(
+        "valuation_rate", F.when(F.col("voucher_type") == "Purchase Receipt", F.lit(1)).cast("decimal(18,4)"))
+    run = new_run_dir(out_root)
+    counts = write_tables(run, {"stock_ledger": ledger.unionByName(rows.select(ledger.columns)), "movements_set_aside": aside})
+    written = spark.read.parquet(f"{run}/stock_ledger")
+    counts.update(write_tables(run, {"bins": S.bins_from_ledger(load(spark, root, "bins"), written)}))
+    write_manifest(spark, run, counts)
+    return run
+
+
+def publish_recurring_invoices(spark: SparkSession, root: str, out_root: str, counter: int = 4999) -> str:
+    """Draft invoices that recurring schedules owe, with copied lines, the schedules moved on, and
+    due schedules whose reference invoice is missing.  The manifest holds the new counter."""
+    schedules, invoices, lines = (load(spark, root, t) for t in ("auto_repeats", "sales_invoices", "invoice_lines"))
+    run, day = new_run_dir(out_root), as_date(AS_OF)
+    counts = write_tables(run, {"created": O.create_recurring_invoices(schedules, invoices, lines, AS_OF, counter)})
+    created = spark.read.parquet(f"{run}/created")
+    named = created.select(F.format_string("REC-SINV-%d-%05d", F.year(day), "invoice_no").alias("new_name"), "reference_document")
+    copies = invoices.dropDuplicates(["name"]).join(named, F.col("name") == F.col("reference_document")).withColumns({
+        "name": F.col("new_name"), "due_date": F.date_add(day, F.date_diff("due_date", "posting_date")), "posting_date": day,
+        "docstatus": F.lit(0), "outstanding_amount": F.col("grand_total"), "modified": day.cast("timestamp_ntz")})
+    copied_lines = lines.join(named, F.col("parent") == F.col("reference_document")).withColumn("parent", F.col("new_name"))
+    moved = schedules.join(created.select(F.col("schedule").alias("name"), "next_date", F.lit(True).alias("billed")).dropDuplicates(["name"]), "name", "left")
+    next_date = F.when(F.col("billed"), F.col("next_date")).otherwise(F.col("next_schedule_date"))
+    counts.update(write_tables(run, {
+        "sales_invoices": copies.select(invoices.columns), "invoice_lines": copied_lines.select(lines.columns),
+        "auto_repeats": moved.withColumn("next_schedule_date", next_date).select(schedules.columns),
+        "missing_references": O.owed_schedules(schedules, invoices)[1]}))
+    write_manifest(spark, run, counts, extra={"series_counter": counter + counts["created"]})
+    return run
+
+
+def publish_purchase_orders(spark: SparkSession, root: str, out_root: str) -> str:
+    """Draft purchase order lines, and reorder alerts without a supplier."""
+    alerts = O.reorder_alerts(load(spark, root, "bins"), load(spark, root, "item_planning"))
+    return _publish(spark, out_root, {"purchase_order_lines": O.draft_purchase_orders(alerts, load(spark, root, "item_prices")),
+                                      "alerts_without_supplier": alerts.where(~O.has_supplier())})
+
+
+def publish_pos_menu(spark: SparkSession, root: str, out_root: str) -> str:
+    """The item master with the products that only the POS knew, and rejected products with their reason."""
+    items = load(spark, root, "item_master")
+    synced = C.sync_pos_menu(C.conform_price_feed(price_feed_text(spark, root)), items)
+    return _publish(spark, out_root, {
+        "item_master": items.unionByName(C.menu_items(synced, items), allowMissingColumns=True),
+        "rejected_products": synced.where(F.col("outcome") != "created")})

@@ -84,3 +84,9 @@ def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
 def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard sales figures as of 2026-06-30."""
     return R.sales_kpis(load(spark, root, "sales_invoices"))
+
+
+def food_beverage_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly food and beverage cost against the target ranges."""
+    return R.food_beverage_cost(load(spark, root, "invoice_lines"), load(spark, root, "sales_invoices"),
+                                load(spark, root, "item_master"), load(spark, root, "item_prices"))

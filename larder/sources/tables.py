@@ -13,6 +13,7 @@ BUSINESS_TABLES = (
     "item_master", "item_prices", "price_feed", "stock_sheet", "stock_ledger", "bins",
     "sales_invoices", "invoice_lines", "item_lots", "customer_accounts", "doc_events", "app_users",
 )
+PLANNING_TABLES = ("sales_orders", "item_planning", "auto_repeats", "role_permissions")
 
 # Raw text sources keep every field as text; typing happens in the cleaning jobs.
 STOCK_SHEET_TEXT_COLUMNS = (

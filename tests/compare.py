@@ -8,13 +8,13 @@ import math
 
 import duckdb
 
-from larder.sources.tables import BUSINESS_TABLES, table_path
+from larder.sources.tables import BUSINESS_TABLES, PLANNING_TABLES, table_path
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in BUSINESS_TABLES + ("pages",):
+    for name in BUSINESS_TABLES + PLANNING_TABLES + ("pages",):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
     return con
 
