@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.text import alnum_key, space_key
 from larder.operators.graph import connected_components
@@ -202,10 +202,11 @@ def import_bundle(bundle: DataFrame, targets: Sequence[tuple[str, str, DataFrame
     counts, results = None, {}
     for name, key, target in targets:
         schema: StructType = StructType([f for f in target.schema.fields if f.name not in AUDIT_FIELDS])
+        marked = StructType([*schema.fields, StructField("_unreadable", StringType())])
         recs = bundle.where(F.col("table_name") == name).select(
-            F.col("name").alias("_key"), F.from_json("record", schema, {"mode": "FAILFAST"}).alias("r"),
-            "record")
-        parsed = recs.select("_key", F.when(F.col("r").isNotNull() & F.col("r")[key].isNotNull(), F.col("r")).alias("r"))
+            F.col("name").alias("_key"), F.from_json("record", marked, {"columnNameOfCorruptRecord": "_unreadable"}).alias("r"))
+        readable = F.col("r")[key].isNotNull() & F.col("r._unreadable").isNull()
+        parsed = recs.select("_key", F.when(readable, F.col("r").dropFields("_unreadable")).alias("r"))
         tk = target.select(F.col(key).alias("_key"), F.lit(True).alias("_exists"))
         flagged = parsed.join(tk, "_key", "left")
         part = flagged.groupBy().agg(

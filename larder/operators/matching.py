@@ -10,6 +10,7 @@ pairs reach the similarity UDF; nothing compares every item with every row.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -276,38 +277,34 @@ _HIT_SCHEMA = StructType([StructField("term", StringType()), StructField("feed_r
 def keyword_coverage(items: DataFrame, feed: DataFrame, max_terms: int = 2_000_000) -> DataFrame:
     """Per catalogue brand term: feed rows whose brand or description contains it, and the first three.
 
-    Terms are matched with an Aho-Corasick automaton built once per task from the
-    term list, which is broadcast after its size is checked; every feed row's text
-    is scanned once, whatever the number of terms.
+    Terms are matched with an Aho-Corasick automaton built once per task from a broadcast term
+    list.  Beyond about ``max_terms`` terms the list is cut into parts by a hash, each of which
+    scans the texts once, so no task holds more than one part's automaton.
     """
     spark = items.sparkSession
     terms = items.select(norm(F.col("brand")).alias("term")).where(F.col("term") != "").distinct()
-    n = terms.count()
-    if n > max_terms:
-        raise ValueError(f"{n} brand terms exceed the broadcast bound of {max_terms}")
-    term_list = spark.sparkContext.broadcast([r.term for r in terms.collect()])
+    parts = max(1, math.ceil(terms.count() / max_terms))
     texts = feed.select(F.col("feed_row").cast("bigint"), norm(F.col("brand_description")).alias("a"),
                         norm(F.col("expanded_description")).alias("b"))
 
-    def scan(batches):
-        import ahocorasick
-        auto = ahocorasick.Automaton()
-        for t in term_list.value:
-            auto.add_word(t, t)
-        auto.make_automaton()
-        for pdf in batches:
-            out_t, out_r = [], []
-            for row, a, b in zip(pdf["feed_row"], pdf["a"], pdf["b"]):
-                found = set()
-                for text in (a, b):
-                    if text:
-                        for _, t in auto.iter(text):
-                            found.add(t)
-                out_t.extend(found)
-                out_r.extend([row] * len(found))
-            yield pd.DataFrame({"term": out_t, "feed_row": pd.Series(out_r, dtype="int64")})
-
-    hits = texts.mapInPandas(scan, _HIT_SCHEMA)
+    def hits_of(part: int) -> DataFrame:
+        chosen = terms.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == part)
+        term_list = spark.sparkContext.broadcast([r.term for r in chosen.collect()])
+
+        def scan(batches):
+            import ahocorasick
+            automaton = ahocorasick.Automaton()
+            for term in term_list.value:
+                automaton.add_word(term, term)
+            automaton.make_automaton()
+            for rows in batches:
+                found = [sorted({term for text in (a, b) if text and len(automaton) for _, term in automaton.iter(text)})
+                         for a, b in zip(rows["a"], rows["b"], strict=True)]
+                yield pd.DataFrame({"term": found, "feed_row": rows["feed_row"]}).explode("term").dropna(subset=["term"])
+
+        return texts.mapInPandas(scan, _HIT_SCHEMA)
+
+    hits = reduce(DataFrame.unionByName, map(hits_of, range(parts)))
     first3 = Window.partitionBy("term").orderBy("feed_row")
     top3 = (hits.withColumn("_r", F.row_number().over(first3)).where(F.col("_r") <= 3)
             .groupBy("term").agg(F.sort_array(F.collect_list("feed_row")).alias("samples")))

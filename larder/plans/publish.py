@@ -174,18 +174,14 @@ def publish_opening_stock(spark: SparkSession, root: str, out_root: str) -> str:
     opening = S.load_opening_stock(sheet, items)
     warehouse = S.MAIN_STORE
     first_id = (ledger.agg(F.max("entry_id")).first()[0] or 0) + 1
-    new_ledger = ledger.where(F.col("warehouse") != warehouse).unionByName(
+    here = F.col("warehouse").eqNullSafe(warehouse)
+    new_ledger = ledger.where(~here).unionByName(
         S.opening_ledger_rows(opening, first_id).select(*ledger.columns))
     run = new_run_dir(out_root)
     counts = write_tables(run, {"stock_ledger": new_ledger, "opening_batches": S.opening_batches(sheet, items),
                                 "opening_lines": opening})
     written = spark.read.parquet(f"{run}/stock_ledger")
-    zeroed = bins.withColumn("actual_qty", F.when(F.col("warehouse") == warehouse, F.lit(0).cast("decimal(18,4)"))
-                             .otherwise(F.col("actual_qty")))
-    new_bins = S.bins_from_ledger(zeroed.where(F.col("warehouse") != warehouse), written).unionByName(
-        S.bins_from_ledger(zeroed.where(F.col("warehouse") == warehouse),
-                           written.where(F.col("warehouse") == warehouse)), allowMissingColumns=True) \
-        .dropDuplicates(["item_code", "warehouse"])
+    new_bins = bins.where(~here).unionByName(S.bins_from_ledger(bins.where(here), written.where(here)))
     counters = items.join(opening.select("item_code", F.col("qty").cast("bigint").alias("_q")), "item_code", "left") \
         .withColumn("cases_on_hand", F.coalesce("_q", "cases_on_hand")).drop("_q")
     counts.update(write_tables(run, {"bins": new_bins, "item_master": counters}))

@@ -91,3 +91,30 @@ def test_pos_documents_balance(spark, root, tmp_path):
     issues = spark.read.parquet(f"{run}/stock_issues")
     assert inv.count() == pay.count() == inv.join(pay, "order_guid").count() > 0
     assert issues.join(inv, "order_guid", "left_anti").isEmpty() and not issues.isEmpty()
+
+
+def test_opening_stock_leaves_other_warehouses_alone(spark, root, tmp_path):
+    run = P.publish_opening_stock(spark, root, str(tmp_path / "o"))
+    after, before = spark.read.parquet(f"{run}/bins"), load(spark, root, "bins")
+    elsewhere = F.col("warehouse") != "Main Store - QW"
+    assert after.where(elsewhere).exceptAll(before.where(elsewhere)).isEmpty()
+    assert before.where(elsewhere).exceptAll(after.where(elsewhere)).isEmpty()
+    rated = ~elsewhere & F.col("valuation_rate").isNotNull()
+    assert after.where(rated).count() == before.where(rated).count()
+
+
+def test_import_counts_unreadable_records_and_loads_the_rest(spark):
+    from larder.operators import maintenance as M
+    target = spark.createDataFrame([("a", 1), ("b", 2)], "code string, n int")
+    # Deliberately broken records, made up for this test.
+    bundle = spark.createDataFrame([("t", "a", '{"code": "a", "n": 5}'), ("t", "b", '{"code": "b", "n": "x"}'),
+                                    ("t", "c", '{"code": "c", "n": 7}'), ("t", "d", '{"code": ')], "table_name string, name string, record string")
+    counts, tables = M.import_bundle(bundle, [("t", "code", target)])
+    assert [tuple(r) for r in counts.collect()] == [("t", 1, 1, 2)]
+    assert sorted(map(tuple, tables["t"].collect())) == [("a", 5), ("b", 2), ("c", 7)]
+
+
+def test_keyword_terms_in_parts_give_the_same_hits(spark, root):
+    items, feed = load(spark, root, "item_master"), price_feed_text(spark, root)
+    whole, parts = (sorted(map(str, J.keyword_coverage(items, feed, n).collect())) for n in (2_000_000, 20))
+    assert whole == parts
