@@ -4,17 +4,18 @@ Numbers, units and names become typed placeholders, so a question with other num
 keeps the template of the original.  Runs of a few template words are joined by hash.  Where
 enough of a benchmark item lines up with a document, the placeholders are compared: the text is
 a copy if they are equal, and the same question with other values if each value of the item
-always stands for one value of the document and the other way round.
+always stands for one value of the document.  Two values of the item may become equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from larder.llm.hashing import byte_slices, byte_table, hash_windows, hash_words, mix, utf8_bytes
@@ -88,15 +89,15 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> Templates:
                      np.searchsorted(first, found.row_starts))
 
 
-_SCHEMA = "window long, id long, place int, n_words int, values array<long>"
+_SCHEMA = "window long, id long, text long, place int, n_words int, values array<long>"
 
 
 def _windows(marks: np.ndarray | None = None):
-    """Make the function that emits the windows of texts (id, text), or those with a mark."""
+    """Make the function that emits the windows of texts (id, text, fingerprint), or those with a mark."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_bytes(batch["text"])
-            ids = batch["id"]
+            ids, fingerprints = batch["id"], batch["fingerprint"]
             for first, last in byte_slices(offsets):
                 low = offsets[first]
                 found = templates(data[low:offsets[last]], offsets[first:last + 1] - low)
@@ -109,19 +110,60 @@ def _windows(marks: np.ndarray | None = None):
                     kept &= marks[windows & np.uint64(len(marks) - 1)]
                 at = np.flatnonzero(kept)
                 values = found.values[at[:, None] + np.arange(WINDOW)].ravel()
+                rows = pa.array(first + row[at])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(windows[at].astype(np.int64)), ids.take(pa.array(first + row[at])), pa.array(place[at], pa.int32()),
+                    [pa.array(windows[at].astype(np.int64)), ids.take(rows), fingerprints.take(rows), pa.array(place[at], pa.int32()),
                      pa.array(lengths[row[at]], pa.int32()),
                      pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(values))],
-                    ["window", "id", "place", "n_words", "values"])
+                    ["window", "id", "text", "place", "n_words", "values"])
     return emit
 
 
-def _one_to_one(pairs: Column) -> Column:
-    """Whether each value on one side always meets the same value on the other."""
-    def sides(name: str) -> Column:
-        return F.size(F.array_distinct(F.transform(pairs, lambda p: p[name])))
-    return (sides("item") == F.size(pairs)) & (sides("document") == F.size(pairs))
+def _agreeing_share(n_words: int, windows: Sequence[Row] | None) -> float:
+    """The largest share of an item's words that stand in order in a document, with values that agree.
+
+    Windows (text, shift, place, item, document) of one shift that touch form a run.  Starting
+    from each run, the others are added by length, as far as they fit before or after those
+    already there.  A run whose values disagree doesn't count, and if it is longer than a
+    window and continues one that counts without a shift, it is another question.
+    """
+    alignments: dict[tuple[int, int], dict[int, tuple[int, int]]] = defaultdict(dict)
+    for w in windows or ():
+        alignments[w.text, w.shift].update(enumerate(zip(w.item, w.document, strict=True), w.place))
+    runs = []
+    for (text, shift), words in alignments.items():
+        firsts = sorted(w for w in words if w - 1 not in words)
+        lasts = sorted(w + 1 for w in words if w + 1 not in words)
+        runs += [(first, last, text, shift) for first, last in zip(firsts, lasts, strict=True)]
+    runs.sort(key=lambda r: (r[0] - r[1], r))
+    best, whole = 0, set()
+    for seed in runs:
+        if seed in whole:
+            continue
+        chain: list[tuple[int, int, int, int]] = []
+        for run in [seed, *runs]:
+            first, last, text, shift = run
+            for a, b, other, moved in chain:
+                apart = moved - shift if other == text else 0
+                before, after = min(last, a + min(apart, 0)), max(first, b + max(apart, 0))
+                first, last = (first, before) if before - first >= last - after else (after, last)
+            if first < last:
+                chain.append((first, last, text, shift))
+                if (first, last) == run[:2]:
+                    whole.add(run)
+        stands_for: dict[int, int] = {}
+        count, counted = 0, set()
+        for first, last, text, shift in chain:
+            pairs = {p for p in (alignments[text, shift][w] for w in range(first, last)) if p[0]}
+            if len(dict(pairs)) == len(pairs) and all(stands_for.get(i, d) == d for i, d in pairs):
+                stands_for.update(pairs)
+                count += last - first
+                counted.add((text, shift))
+            elif last - first > WINDOW and (text, shift) in counted:
+                break
+        else:
+            best = max(best, count)
+    return best / n_words
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -131,10 +173,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     template words that stand in the document in their place), verbatim_share (of those in
     windows with the same values) and reworded (true if only the template with other values
     reaches `least_share`).  Rows without an id, and null or empty texts, take no part.
-    Repeated rows and texts under one id count together.  Further columns are ignored.
+    Repeated rows and a document's texts count together; an item's texts are looked up one by one.  Further columns are ignored.
     """
     def texts(table: DataFrame, key: str) -> DataFrame:
-        return table.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), "text")
+        return table.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), "text", F.xxhash64("text").alias("fingerprint"))
 
     items = texts(benchmark, "item_id").mapInArrow(_windows(), _SCHEMA)
     # The marks have a fixed size, however many items there are.
@@ -143,26 +185,30 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     marks[set_marks] = True
     seen = texts(documents, "doc_id").mapInArrow(_windows(marks), _SCHEMA)
 
-    pairs = F.filter(F.arrays_zip(F.col("i.values").alias("item"), F.col("d.values").alias("document")), lambda p: p["item"] != 0)
     shift = F.col("d.place") - F.col("i.place")
     # Each shift lies well inside one of two overlapping ranges, so a passage stays together.
     ranges = F.array(F.floor(shift / (2 * SLACK)) * 2, F.floor((shift + SLACK) / (2 * SLACK)) * 2 + 1)
+    same = F.forall(F.arrays_zip(F.col("i.values").alias("item"), F.col("d.values").alias("document")),
+                    lambda p: (p["item"] == 0) | (p["item"] == p["document"]))
+    window = F.struct(F.col("d.text").alias("text"), shift.alias("shift"), F.col("i.place").alias("place"),
+                      F.col("i.values").alias("item"), F.col("d.values").alias("document"))
     met = seen.alias("d").join(items.alias("i"), "window").select(
-        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("i.n_words").alias("n_words"),
-        F.col("i.place").alias("place"), F.explode(ranges).alias("range"), pairs.alias("pairs"))
-    same = F.forall("pairs", lambda p: p["item"] == p["document"])
-    aligned = met.groupBy("doc_id", "item_id", "range").agg(
-        F.max("n_words").alias("n_words"), F.collect_set("place").alias("places"),
-        F.collect_set(F.when(same, F.col("place"))).alias("same_places"),
-        F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+        F.col("d.id").alias("doc_id"), F.col("i.id").alias("item_id"), F.col("i.text").alias("item_text"),
+        F.col("i.n_words").alias("n_words"), F.explode(ranges).alias("range"), same.alias("same"), window.alias("window"))
+    aligned = met.groupBy("doc_id", "item_id", "item_text", "n_words", "range").agg(
+        F.collect_set("window.place").alias("places"), F.collect_set(F.when(F.col("same"), F.col("window.place"))).alias("same_places"),
+        F.collect_set("window").alias("windows"))
 
     def share(places: str) -> Column:
         words = F.flatten(F.transform(places, lambda p: F.sequence(p, p + WINDOW - 1)))
         return F.size(F.array_distinct(words)) / F.col("n_words")
 
-    judged = aligned.select("doc_id", "item_id", share("places").alias("share"), share("same_places").alias("verbatim_share"),
-                            _one_to_one(F.col("pairs")).alias("consistent"))
-    leaks = judged.where((F.col("verbatim_share") >= least_share) | (F.col("consistent") & (F.col("share") >= least_share)))
+    shares = aligned.select("doc_id", "item_id", "n_words", share("places").alias("share"),
+                            share("same_places").alias("verbatim_share"), "windows").where(F.col("share") >= least_share)
+    # Copies need no comparison of values.
+    compared = F.when(F.col("verbatim_share") < least_share, F.col("windows"))
+    agreeing = F.udf(lambda n_words, windows: _agreeing_share(n_words, windows), "double")("n_words", compared)
+    leaks = shares.withColumn("agreeing", agreeing).where(F.greatest("verbatim_share", "agreeing") >= least_share)
     return leaks.groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.max("verbatim_share").alias("verbatim_share"),
         (F.max("verbatim_share") < least_share).alias("reworded"))

@@ -27,6 +27,20 @@ def test_copies_and_other_values(spark):
     assert got == {(i, 2): False for i in (1, 2, 6, 10, 11, 12)} | {(4, 1): True, (13, 1): False}
 
 
+def test_repeated_phrases_stray_windows_and_equal_values(spark):
+    # A made-up question that repeats a phrase.
+    train = "A train travels 60 km in 2 hours and then travels 90 km in 3 hours. How far is that?"
+    other = "A train travels 80 km in 4 hours and then travels 50 km in 5 hours. How far is that?"
+    documents = [
+        (1, other), (2, other + " It travels 7 km in 9 hours."), (3, other + " " + other.replace("80", "81").replace("50", "51")),
+        (4, other.replace("50", "80").replace("5 hours", "4 hours")), (5, "It travels 1 km in 9 hours. " + other.replace("then", "after that")),
+        (6, "The bus travels 80 km in 4 hours."), (7, train),
+    ]
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
+                       spark.createDataFrame([(1, train), (1, ITEMS[0][1] * 3)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.reworded for r in found} == {1: True, 2: True, 3: True, 4: True, 5: True, 7: False}
+
+
 def test_empty_tables(spark):
     texts = spark.createDataFrame([(1, COPY)], "doc_id long, text string")
     items = texts.withColumnRenamed("doc_id", "item_id")
