@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.hashing import byte_slices, byte_table, hash_windows, hash_words, mix, utf8_bytes
 
-#: Template words that are looked up together; items with fewer words are never found.
+#: Template words that are looked up together; items with fewer words are looked up whole, with equal values.
 WINDOW = 4
 #: The share of an item's template words that a document must hold, in place.
 LEAST_SHARE = 0.5
@@ -92,8 +92,12 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> Templates:
 _SCHEMA = "window long, id long, text long, place int, n_words int, values array<long>"
 
 
-def _windows(marks: np.ndarray | None = None):
-    """Make the function that emits the windows of texts (id, text, fingerprint), or those with a mark."""
+def _windows(marks: np.ndarray | None = None, sizes: Sequence[int] = range(1, WINDOW + 1)):
+    """Make the function that emits the windows of texts (id, text, fingerprint).
+
+    With marks these are all marked windows of the given sizes, else a window smaller than
+    `WINDOW` is a whole text.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_bytes(batch["text"])
@@ -101,21 +105,24 @@ def _windows(marks: np.ndarray | None = None):
             for first, last in byte_slices(offsets):
                 low = offsets[first]
                 found = templates(data[low:offsets[last]], offsets[first:last + 1] - low)
-                windows = hash_windows(found.words, WINDOW)
                 lengths = np.diff(found.row_starts)
-                row = np.repeat(np.arange(len(lengths)), lengths)[:len(windows)]
-                place = np.arange(len(windows)) - found.row_starts[row]
-                kept = place + WINDOW <= lengths[row]
-                if marks is not None:
-                    kept &= marks[windows & np.uint64(len(marks) - 1)]
-                at = np.flatnonzero(kept)
-                values = found.values[at[:, None] + np.arange(WINDOW)].ravel()
-                rows = pa.array(first + row[at])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(windows[at].astype(np.int64)), ids.take(rows), fingerprints.take(rows), pa.array(place[at], pa.int32()),
-                     pa.array(lengths[row[at]], pa.int32()),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW, pa.int32()), pa.array(values))],
-                    ["window", "id", "text", "place", "n_words", "values"])
+                for size in sizes:
+                    windows = hash_windows(found.words, size)
+                    row = np.repeat(np.arange(len(lengths)), lengths)[:len(windows)]
+                    place = np.arange(len(windows)) - found.row_starts[row]
+                    kept = place + size <= lengths[row]
+                    if marks is not None:
+                        kept &= marks[windows & np.uint64(len(marks) - 1)]
+                    elif size < WINDOW:
+                        kept &= lengths[row] == size
+                    at = np.flatnonzero(kept)
+                    values = found.values[at[:, None] + np.arange(size)].ravel()
+                    rows = pa.array(first + row[at])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(windows[at].astype(np.int64)), ids.take(rows), fingerprints.take(rows), pa.array(place[at], pa.int32()),
+                         pa.array(lengths[row[at]], pa.int32()),
+                         pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), pa.array(values))],
+                        ["window", "id", "text", "place", "n_words", "values"])
     return emit
 
 
@@ -180,10 +187,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
 
     items = texts(benchmark, "item_id").mapInArrow(_windows(), _SCHEMA)
     # The marks have a fixed size, however many items there are.
-    set_marks = items.select(F.col("window").bitwiseAND((1 << MARK_BITS) - 1).alias("mark")).distinct().toArrow()["mark"].to_numpy()
+    set_marks = items.select(F.col("window").bitwiseAND((1 << MARK_BITS) - 1).alias("mark"), F.size("values").alias("size")).distinct().toArrow()
     marks = np.zeros(1 << MARK_BITS, bool)
-    marks[set_marks] = True
-    seen = texts(documents, "doc_id").mapInArrow(_windows(marks), _SCHEMA)
+    marks[set_marks["mark"].to_numpy()] = True
+    sizes = np.unique(set_marks["size"].to_numpy()).tolist()
+    seen = texts(documents, "doc_id").mapInArrow(_windows(marks, sizes), _SCHEMA)
 
     shift = F.col("d.place") - F.col("i.place")
     # Each shift lies well inside one of two overlapping ranges, so a passage stays together.
@@ -200,13 +208,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
         F.collect_set("window").alias("windows"))
 
     def share(places: str) -> Column:
-        words = F.flatten(F.transform(places, lambda p: F.sequence(p, p + WINDOW - 1)))
+        words = F.flatten(F.transform(places, lambda p: F.sequence(p, F.least(p + WINDOW, "n_words") - 1)))
         return F.size(F.array_distinct(words)) / F.col("n_words")
 
     shares = aligned.select("doc_id", "item_id", "n_words", share("places").alias("share"),
                             share("same_places").alias("verbatim_share"), "windows").where(F.col("share") >= least_share)
-    # Copies need no comparison of values.
-    compared = F.when(F.col("verbatim_share") < least_share, F.col("windows"))
+    # Copies need no comparison of values, and items shorter than a window count only as copies.
+    compared = F.when((F.col("verbatim_share") < least_share) & (F.col("n_words") >= WINDOW), F.col("windows"))
     agreeing = F.udf(lambda n_words, windows: _agreeing_share(n_words, windows), "double")("n_words", compared)
     leaks = shares.withColumn("agreeing", agreeing).where(F.greatest("verbatim_share", "agreeing") >= least_share)
     return leaks.groupBy("doc_id", "item_id").agg(

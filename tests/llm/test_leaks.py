@@ -41,6 +41,13 @@ def test_repeated_phrases_stray_windows_and_equal_values(spark):
     assert {r.doc_id: r.reworded for r in found} == {1: True, 2: True, 3: True, 4: True, 5: True, 7: False}
 
 
+def test_items_shorter_than_a_window(spark):
+    documents = [(1, "First solve 12 + 30. Then rest."), (2, "First solve 12 + 31."), (3, "solve"), (4, "Solve 12 + 30.")]
+    items = [(1, "Solve 12 + 30."), (2, "Then rest"), (3, COPY)]
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in found.collect()} == {(1, 1, 1, False), (1, 2, 1, False), (4, 1, 1, False)}
+
+
 def test_empty_tables(spark):
     texts = spark.createDataFrame([(1, COPY)], "doc_id long, text string")
     items = texts.withColumnRenamed("doc_id", "item_id")
