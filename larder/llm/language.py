@@ -39,7 +39,7 @@ def _letters() -> np.ndarray:
 
 
 def _letter_vectors(letters: np.ndarray) -> np.ndarray:
-    """The random vector of each letter, made from its code point; 0 stands for the end of a word."""
+    """The random vector of each letter, made from its code point; 0 stands for the edge of a word."""
     words = np.arange(DIMENSIONS // 64, dtype=np.uint64)
     bits = mix((letters.astype(np.uint64)[:, None] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) + words)
     return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.int8) * np.int8(2) - np.int8(1)
@@ -50,22 +50,19 @@ def _profile(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     rows = len(offsets) - 1
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
-    letters = _letters()[points]
-    row = np.repeat(np.arange(rows), np.diff(begins))
-    # One mark between words, and one at the end of each text, which keeps runs inside a text.
-    last = np.zeros(len(letters), bool)
-    last[begins[1:][np.diff(begins) > 0] - 1] = True
-    before = np.concatenate([[0], letters[:-1]])
-    kept = (letters > 0) | (before > 0) | last
+    # One mark before and after each word, so that every letter is the middle of a run in its own text.
+    letters = np.insert(_letters()[points], begins, 0)
+    row = np.insert(np.repeat(np.arange(rows), np.diff(begins)), begins, 0)
+    kept = letters > 0
+    kept[1:] |= letters[:-1] > 0
+    kept[0] = True
     letters, row = letters[kept], row[kept]
-    if len(letters) < 3:
-        letters, row = np.pad(letters, (0, 3 - len(letters))), np.pad(row, (0, 3 - len(row)), mode="edge") if len(row) else np.zeros(3, int)
     alphabet, number = np.unique(letters, return_inverse=True)
     size = len(alphabet)
     runs = (number[:-2] * size + number[1:-1]) * size + number[2:]
-    inside = (row[:-2] == row[2:]) & (letters[1:-1] > 0)
+    inside = letters[1:-1] > 0
     found, run = np.unique(runs[inside], return_inverse=True)
-    counts = np.bincount(row[:-2][inside] * len(found) + run, minlength=rows * len(found)).reshape(rows, len(found))
+    counts = np.bincount(row[1:-1][inside] * len(found) + run, minlength=rows * len(found)).reshape(rows, len(found))
     vectors = _letter_vectors(alphabet)
     total = np.zeros((rows, DIMENSIONS), np.float32)
     for start in range(0, len(found), 4096):

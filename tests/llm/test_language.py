@@ -23,6 +23,16 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert [got[i] for i in (1, 2, 3, 7)] == ["und"] * 4 and got[5] == "cc" and got[4] == "aa" and got[6] != "und"
 
 
+def test_short_texts_do_not_depend_on_their_neighbours(spark):
+    prototypes = fit_languages(spark.createDataFrame([(made_up(i, lang), lang) for i, lang in enumerate(SYLLABLES)], "text string, lang string"))
+    texts = ["A.", "", "k", "ok", "!", "a b", "ka", None, "в"]
+    together = identify_language(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), prototypes).collect()
+    assert [r.text for r in together if r.lang_pred == "und"] == ["", "!", None]
+    for row in together:
+        alone = identify_language(spark.createDataFrame([(row.text,)], "text string"), prototypes).collect()[0]
+        assert alone.lang_pred == row.lang_pred and abs(alone.score - row.score) < 1e-6
+
+
 def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert fit_languages(table) == {}
