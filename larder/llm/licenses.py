@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -86,23 +87,32 @@ def _stretches(inside: np.ndarray, length: int, least: int) -> Iterator[tuple[in
         yield int(starts[i]), int(ends[i])
 
 
-def _find(words: np.ndarray, template: np.ndarray, inside: np.ndarray, own: set[int],
-          least_coverage: float) -> tuple[float, int, int] | None:
-    """Coverage and the first and last word of the best match with all `own` words; the earliest of equal ones."""
-    best = None
+def _matches(words: np.ndarray, template: np.ndarray, inside: np.ndarray, own: set[int], least_coverage: float) -> Iterator[set[int]]:
+    """The places of the words of every match that has all `own` words, in order."""
     for start, end in _stretches(inside, len(template), int(np.ceil(least_coverage * len(template)))):
         matched = patience_align(words[start:end].tolist(), template.tolist())
-        coverage = len(matched) / len(template)
-        if coverage >= least_coverage and (best is None or coverage > best[0]) and own <= {int(template[j]) for _, j in matched}:
-            best = coverage, start + matched[0][0], start + matched[-1][0]
-    return best
+        if len(matched) / len(template) >= least_coverage and own <= {int(template[j]) for _, j in matched}:
+            yield {start + i for i, _ in matched}
+
 
+def _settled(matches: list[tuple[str, int, set[int]]], least_coverage: float) -> dict[str, tuple[float, int, int]]:
+    """Coverage and the first and last word of the best match of each license.
 
-def _best_fits(matches: list[tuple[str, int, tuple[float, int, int]]]) -> Iterator[tuple[str, tuple[float, int, int]]]:
-    """Leave out matches that overlap one with a higher coverage, or an equal one of a longer notice."""
-    for name, length, (coverage, start, end) in matches:
-        if not any((c, n) > (coverage, length) and a <= end and start <= b for _, n, (c, a, b) in matches):
-            yield name, (coverage, start, end)
+    Every word belongs to the match with the most words, and of those to the one with the
+    highest coverage.  What is left of a weaker match must still cover enough of its notice.
+    """
+    def rank(match: tuple[str, int, set[int]]) -> tuple[int, int]:
+        return -len(match[2]), match[1]
+
+    taken: set[int] = set()
+    best: dict[str, tuple[float, int, int]] = {}
+    for _, equal in groupby(sorted(matches, key=rank), rank):
+        kept = [(name, length, places) for name, length, places in equal if len(places - taken) / length >= least_coverage]
+        for name, length, places in kept:
+            taken |= places
+            found = len(places) / length, min(places), max(places)
+            best[name] = min(best.get(name, found), found, key=lambda m: (-m[0], m[1]))
+    return best
 
 
 def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
@@ -110,8 +120,8 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, lea
 
     Returns one row per document and license found: doc_id, license, coverage, and start and
     end of its best match in code points, the end exclusive.  Words that no other notice has must
-    be there, and where matches overlap, the one with the highest coverage
-    counts, then that of the longest notice.  Words are runs
+    be there, and where matches overlap, the one with the most words
+    counts, then that with the highest coverage.  Words are runs
     of letters and digits, and A-Z equal a-z.  Null and empty texts hold no notice; repeated rows
     each count; further columns are ignored.
     """
@@ -139,12 +149,12 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, lea
                     count = np.concatenate([[0], np.cumsum(inside)])[words.row_starts]
                     for row in np.flatnonzero(np.diff(count) >= np.ceil(least_coverage * len(template))) if len(template) else ():
                         a, b = words.row_starts[row], words.row_starts[row + 1]
-                        match = _find(words.hashes[a:b], template, inside[a:b], own[name], least_coverage)
-                        if match:
-                            matches.setdefault(int(row), []).append((name, len(template), match))
+                        matches.setdefault(int(row), []).extend(
+                            (name, len(template), places)
+                            for places in _matches(words.hashes[a:b], template, inside[a:b], own[name], least_coverage))
                 for row, held in sorted(matches.items()):
                     begin, first_word = offsets[first + row] - offsets[first], words.row_starts[row]
-                    for name, (coverage, start, end) in _best_fits(held):
+                    for name, (coverage, start, end) in sorted(_settled(held, least_coverage).items()):
                         rows.append(first + row)
                         found.append((name, coverage, *(int(np.count_nonzero((part[begin:x] & 0xC0) != 0x80))
                                                         for x in (words.starts[first_word + start], words.ends[first_word + end]))))

@@ -41,3 +41,11 @@ def test_notices(spark):
     assert sum(r.doc_id == 7 and r.license == "MIT" for r in found) == 2
     assert find_notices(table.where("false")).count() == 0
     assert find_notices(table, {}).count() == 0
+
+
+def test_a_notice_after_a_longer_one_with_the_same_words(spark):
+    texts = ["Licensed under CC BY-NC 4.0. Some pictures differ. Licensed under CC BY 4.0.", "Licensed under CC BY 4.0, and licensed under CC BY-SA 4.0"]
+    found = find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, texts[r.doc_id][r.start:r.end].lower()) for r in found} == {
+        (0, "CC-BY-NC-4.0", "licensed under cc by-nc 4.0"), (0, "CC-BY-4.0", "licensed under cc by 4.0"),
+        (1, "CC-BY-4.0", "licensed under cc by 4.0"), (1, "CC-BY-SA-4.0", "licensed under cc by-sa 4.0")}
