@@ -1,4 +1,4 @@
-"""License notices in texts, found by patience alignment with notice templates.
+"""License notices and license texts in documents, found by patience alignment with templates.
 
 A stretch of text is anchored on the words that occur once in it and once in the template.  The
 longest run of anchors in the same order stays, and the gaps between them are aligned the same
@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from importlib.resources import files
 from itertools import groupby
 
 import numpy as np
@@ -20,7 +21,10 @@ from larder.llm.hashing import byte_slices, byte_table, hash_words, utf8_bytes
 
 LEAST_COVERAGE = 0.8
 
-#: Customary notices, by SPDX identifier.
+#: In templates of so few words, the words that no other license has must be there.
+SHORT_WORDS = 20
+
+#: Customary notices of one line, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
@@ -35,9 +39,43 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
 
+_GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of the
+GNU {kind} General Public License as published by the Free Software Foundation; either version {version} of the
+License, or (at your option) any later version.  This {work} is distributed in the hope that it will be useful, but
+WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {kind} General Public License for more details.  You should have received a copy of the GNU {kind} General Public
+License along with this {work}"""
+_GNU_LICENSES = {
+    "GPL-1.0": ("", "1"), "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library", "2"),
+    "LGPL-2.1": ("Lesser", "2.1"), "LGPL-3.0": ("Lesser", "3"), "AGPL-3.0": ("Affero", "3"),
+}
+
+#: What stands at the head of source files, by SPDX identifier.
+HEADERS = {
+    **{name: [_GNU_HEADER.format(work=work, kind=kind, version=version) for work in ("program", "library")]
+       for name, (kind, version) in _GNU_LICENSES.items()},
+    "Apache-2.0": ["""Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License.  You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0  Unless required by
+        applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.  See the License for the specific language
+        governing permissions and limitations under the License."""],
+    "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.  If a copy of the MPL was not
+        distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/"""],
+}
+
 _BREAKS = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
+def license_templates() -> dict[str, list[str]]:
+    """One-line notices, file headers and whole license texts, by SPDX identifier."""
+    found = {name: [notice] for name, notice in NOTICES.items()}
+    for name, headers in HEADERS.items():
+        found.setdefault(name, []).extend(headers)
+    for file in files("larder.llm").joinpath("license_texts").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return found
+
+
 def _longest_rising(values: Sequence[int]) -> list[int]:
     """The places of a longest strictly rising subsequence."""
     lowest: list[int] = []
@@ -89,7 +127,12 @@ def _stretches(inside: np.ndarray, length: int, least: int) -> Iterator[tuple[in
 
 def _matches(words: np.ndarray, template: np.ndarray, inside: np.ndarray, own: set[int], least_coverage: float) -> Iterator[set[int]]:
     """The places of the words of every match that has all `own` words, in order."""
+    distinct, wanted = np.unique(template, return_counts=True)
     for start, end in _stretches(inside, len(template), int(np.ceil(least_coverage * len(template)))):
+        # No alignment has more words than both sides share in any order.
+        shared = np.bincount(np.searchsorted(distinct, words[start:end][inside[start:end]]), minlength=len(distinct))
+        if np.minimum(shared, wanted).sum() / len(template) < least_coverage:
+            continue
         matched = patience_align(words[start:end].tolist(), template.tolist())
         if len(matched) / len(template) >= least_coverage and own <= {int(template[j]) for _, j in matched}:
             yield {start + i for i, _ in matched}
@@ -115,24 +158,28 @@ def _settled(matches: list[tuple[str, int, set[int]]], least_coverage: float) ->
     return best
 
 
-def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
-    """License notices in every whole text of `documents` (doc_id, text).
+def find_notices(documents: DataFrame, notices: Mapping[str, Sequence[str]] | None = None,
+                 least_coverage: float = LEAST_COVERAGE) -> DataFrame:
+    """License notices, file headers and license texts in every whole text of `documents` (doc_id, text).
+
+    `notices` holds the templates of each license, `license_templates()` if not given.
 
     Returns one row per document and license found: doc_id, license, coverage, and start and
-    end of its best match in code points, the end exclusive.  Words that no other notice has must
-    be there, and where matches overlap, the one with the most words
+    end of its best match in code points, the end exclusive.  In a short template, words that
+    no other license's short ones have must be there, and where matches overlap, the one with the most words
     counts, then that with the highest coverage.  Words are runs
     of letters and digits, and A-Z equal a-z.  Null and empty texts hold no notice; repeated rows
     each count; further columns are ignored.
     """
-    templates = {}
-    for name, notice in sorted(notices.items()):
-        data = np.frombuffer(notice.encode(), np.uint8)
-        templates[name] = hash_words(data, np.array([0, len(data)]), _BREAKS).hashes
-    vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *templates.values()]))
-    users = Counter(word for words in templates.values() for word in set(words.tolist()))
-    own = {name: {word for word in words.tolist() if users[word] == 1} for name, words in templates.items()}
-    belongs = {name: np.isin(vocabulary, words) for name, words in templates.items()}
+    templates = []
+    for name, texts in sorted((license_templates() if notices is None else notices).items()):
+        for text in texts:
+            data = np.frombuffer(text.encode(), np.uint8)
+            templates.append((name, hash_words(data, np.array([0, len(data)]), _BREAKS).hashes))
+    vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(words for _, words in templates)]))
+    users = Counter(word for _, word in {(name, word) for name, words in templates if len(words) <= SHORT_WORDS for word in words.tolist()})
+    own = [{word for word in words.tolist() if users[word] == 1} if len(words) <= SHORT_WORDS else set() for _, words in templates]
+    belongs = [np.isin(vocabulary, words) for _, words in templates]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,14 +191,14 @@ def find_notices(documents: DataFrame, notices: Mapping[str, str] = NOTICES, lea
                 place = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
                 known = vocabulary[place] == words.hashes
                 matches: dict[int, list] = {}
-                for name, template in templates.items():
-                    inside = known & belongs[name][place]
+                for (name, template), needed, belonging in zip(templates, own, belongs, strict=True):
+                    inside = known & belonging[place]
                     count = np.concatenate([[0], np.cumsum(inside)])[words.row_starts]
                     for row in np.flatnonzero(np.diff(count) >= np.ceil(least_coverage * len(template))) if len(template) else ():
                         a, b = words.row_starts[row], words.row_starts[row + 1]
                         matches.setdefault(int(row), []).extend(
                             (name, len(template), places)
-                            for places in _matches(words.hashes[a:b], template, inside[a:b], own[name], least_coverage))
+                            for places in _matches(words.hashes[a:b], template, inside[a:b], needed, least_coverage))
                 for row, held in sorted(matches.items()):
                     begin, first_word = offsets[first + row] - offsets[first], words.row_starts[row]
                     for name, (coverage, start, end) in sorted(_settled(held, least_coverage).items()):

@@ -1,7 +1,7 @@
 import random
 from itertools import combinations
 
-from larder.llm.licenses import find_notices, patience_align
+from larder.llm.licenses import HEADERS, find_notices, license_templates, patience_align
 
 
 def longest_common(a, b):
@@ -49,3 +49,15 @@ def test_a_notice_after_a_longer_one_with_the_same_words(spark):
     assert {(r.doc_id, r.license, texts[r.doc_id][r.start:r.end].lower()) for r in found} == {
         (0, "CC-BY-NC-4.0", "licensed under cc by-nc 4.0"), (0, "CC-BY-4.0", "licensed under cc by 4.0"),
         (1, "CC-BY-4.0", "licensed under cc by 4.0"), (1, "CC-BY-SA-4.0", "licensed under cc by-sa 4.0")}
+
+
+def test_license_texts_and_file_headers(spark):
+    whole = {name: templates[-1] for name, templates in license_templates().items() if len(templates[-1].split()) > 90}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "AGPL-3.0", "MPL-2.0"} <= set(whole)
+    prose = "The ship left the harbour in the morning and came back at night. " * 40
+    rows = [(name, f"{prose}Copyright 2020 A. Person\n\n{text}\n{prose}") for name, text in whole.items()]
+    rows += [(name, "/* " + text.replace("\n", "\n * ") + ". */\nint main() {}") for name, texts in HEADERS.items() for text in texts]
+    rows.append(("BSD-3-Clause", whole["BSD-3-Clause"].replace("the copyright holder nor", "Example Works nor")))
+    rows.append(("GPL-2.0", HEADERS["GPL-2.0"][0] + "; if not, see <https://www.gnu.org/licenses/>."))
+    found = find_notices(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(rows)]
