@@ -1,6 +1,6 @@
 """Personal data in texts: what patterns find, and terms that give a found value away.
 
-Patterns find mail addresses, IP addresses, card and phone numbers.  A term beside such a value
+Patterns find mail addresses, IP addresses, card and phone numbers.  A term in a text with such a value
 may reveal it even when the value itself is hidden.  How strongly it does is estimated from the
 whole corpus: the mutual information of term and value, as a share of all the information that
 the value carries.  Terms over one threshold are generalised, over a higher one removed.
@@ -28,7 +28,7 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: A term counts from the share of a value's information that it gives away.
 GENERALISE_FROM, REMOVE_FROM = 0.9, 0.97
-#: Differing surroundings in which term and value must have met, and how far apart they may be.
+#: Differing surroundings of a value in which it must have met a term, and how far they reach to each side.
 LEAST_CONTEXTS, CONTEXT_CHARACTERS = 3, 100
 #: Terms of so few documents go to every task; more are joined by a shuffle.
 SENT_TO_ALL = 20_000
@@ -93,32 +93,51 @@ def personal_spans(text: Column) -> Column:
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
-    """Terms that give personal values away, from texts with their spans (text, spans).
+    """Terms that give personal values away, from texts with their spans (_key, text, spans).
 
     Returns value, term and disclosure, the share (up to 1) of the value's information that
-    the term carries.  A term is a run of letters and digits.
+    the term carries.  A term is a run of letters and digits.  It counts by how often it stands
+    beside the value, or anywhere in a text that holds it, whichever says more.
     """
     words = found.select(F.explode(F.split("text", _WORD_BREAK)).alias("term"))
     counts = words.where(F.col("term") != "").groupBy("term").agg(F.count(F.lit(1)).alias("anywhere"))
-    near = found.select("text", F.explode("spans").alias("span")).select(
-        F.col("span.value").alias("value"),
+    near = found.select("_key", "text", F.col("spans.value").alias("held"), F.posexplode("spans").alias("at", "span")).select(
+        "_key", F.col("span.value").alias("value"), (F.array_position("held", F.col("span.value")) == F.col("at") + 1).alias("first"),
         F.substring("text", F.greatest(F.col("span.start") + 1 - CONTEXT_CHARACTERS, F.lit(1)),
                     F.least(F.col("span.start"), F.lit(CONTEXT_CHARACTERS))).alias("before"),
         F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT_CHARACTERS)).alias("after"))
     # Words that the edge of the surroundings may have cut are left out.
     whole = F.concat(F.regexp_replace("before", r"^[\p{L}\p{N}]+", ""), F.lit(" "), F.regexp_replace("after", r"[\p{L}\p{N}]+$", ""))
-    contexts = near.select("value", whole.alias("context"))
-    met = (contexts.groupBy("value", "context").agg(F.count(F.lit(1)).alias("times"))
-           .select("value", "times", F.explode(F.split("context", _WORD_BREAK)).alias("term")).where(F.length("term") > 2)
-           .groupBy("value", "term").agg(F.sum("times").alias("together"), F.count(F.lit(1)).alias("contexts"))
-           .where(F.col("contexts") >= LEAST_CONTEXTS))
-    values = contexts.groupBy("value").agg(F.count(F.lit(1)).alias("value_times"))
+    contexts = near.select("_key", "value", "first", whole.alias("context")).checkpoint()
+    beside = (contexts.groupBy("value", "context").agg(F.count(F.lit(1)).alias("times"))
+              .select("value", "times", F.explode(F.split("context", _WORD_BREAK)).alias("term")).where(F.length("term") > 2)
+              .groupBy("value", "term").agg(F.sum("times").alias("together"), F.count(F.lit(1)).alias("contexts")))
+
+    # In whole texts a value counts once for each text, with its first surroundings.
+    firsts = contexts.where("first").select("_key", "value", F.xxhash64("context").alias("context"))
+    frequent = firsts.select("value", "context").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("contexts"))
+    holders = firsts.join(frequent.where(F.col("contexts") >= LEAST_CONTEXTS).select("value"), "value").distinct().checkpoint()
+    texts = found.select("_key", "text").join(F.broadcast(holders) if holders.count() <= SENT_TO_ALL else holders, "_key")
+    hidden = F.transform(personal_spans(F.col("text")), lambda s: F.struct(s["start"], s["end"], F.lit("removed").alias("kind")))
+    in_text = (texts.select("value", "context", F.explode(F.split(sanitised(F.col("text"), hidden), _WORD_BREAK)).alias("term"))
+               .where(F.length("term") > 2).groupBy("value", "context", "term").agg(F.count(F.lit(1)).alias("times"))
+               .groupBy("value", "term").agg(F.sum("times").alias("together"), F.count(F.lit(1)).alias("contexts")))
+
+    def with_values(met: DataFrame, held: DataFrame) -> DataFrame:
+        values = held.groupBy("value").agg(F.count(F.lit(1)).alias("value_times"))
+        return met.where(F.col("contexts") >= LEAST_CONTEXTS).join(values, "value")
+
+    # A capital at the start of a sentence doesn't make a common word rare, so whole texts count both forms.
+    both = counts.groupBy(F.lower("term").alias("folded")).agg(F.sum("anywhere").alias("anywhere"))
+    far = with_values(in_text, firsts).withColumn("folded", F.lower("term")).join(both, "folded").drop("folded")
+    met = with_values(beside, contexts).join(counts, "term").unionByName(far)
     total = counts.agg(F.sum("anywhere").alias("total"))
     # One row joins to all: the number of words of the corpus.
-    scored = met.join(values, "value").join(counts, "term").join(F.broadcast(total))
+    scored = met.join(F.broadcast(total))
     information = F.log(F.col("total") / F.col("value_times"))
     mutual = F.log(F.least(F.col("together") / F.col("anywhere"), F.lit(1.0)) * F.col("total") / F.col("value_times"))
-    return scored.select("value", "term", (mutual / information).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
+    disclosed = scored.groupBy("value", "term").agg(F.max(mutual / information).alias("disclosure"))
+    return disclosed.where(F.col("disclosure") >= GENERALISE_FROM)
 
 
 def _replacement(kind: Column) -> Column:

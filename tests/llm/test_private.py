@@ -55,3 +55,15 @@ def test_terms_that_reveal_a_value(spark):
     texts = {r.doc_id: r.t for r in found.select("doc_id", sanitised(F.col("text"), F.col("spans")).alias("t")).collect()}
     assert texts[0] == "Ask number 0 the dentist [term] at [email] now, red. [term] knows ."
     assert texts[10] == rows[5][1]
+
+
+def test_terms_far_from_the_value(spark):
+    # Made-up letters: the name stands at the top, the address at the end.
+    filler = "For now the letter goes on and on, as no one knows the end of it. " * 5
+    rows = [(i, f"Dear Quimby, {filler} The {w} answer goes to q@tooth.example, {w}.") for i, w in enumerate("red green blue white".split())]
+    rows += [(i, f"Dear reader, {filler} The red green blue white answer goes to no one. Tooth example.") for i in range(10, 60)]
+    rows.append((70, f"Unique words stay. {filler} One r@tooth.example, two r@tooth.example, three r@tooth.example."))
+    found = find_private(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.t for r in found.select("doc_id", sanitised(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert texts[0] == f"Dear , {filler} The red answer goes to [email], red."
+    assert texts[10] == rows[4][1] and texts[70].startswith("Unique words stay.")
