@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language, leaks, licenses, pieces, private, quality, similar, topk, warc
+from larder.llm import language, leaks, licenses, packing, pieces, private, quality, similar, tokens, topk, warc
 from larder.session import work_dir
 from larder.sources.tables import load
 
@@ -72,3 +72,10 @@ def private_data(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License notices in documents, with the share of the notice that is there."""
     return licenses.find_notices(load(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Token pieces of every document, dealt to as few training sequences of 2048 tokens as best fit finds."""
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        pieces = tokens.token_pieces(load(spark, root, "documents"), file.read())
+    return packing.pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
