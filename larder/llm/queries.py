@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language, leaks, licenses, packing, pieces, private, quality, similar, tokens, topk, warc
+from larder.llm import language, leaks, licenses, packing, pieces, private, quality, similar, tokens, topk, warc, whitening
 from larder.session import work_dir
 from larder.sources.tables import load
 
@@ -79,3 +79,10 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_file: str | None
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         pieces = tokens.token_pieces(load(spark, root, "documents"), file.read())
     return packing.pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 32 leading components of their covariance, scaled to a deviation of 1."""
+    vectors = load(spark, root, "embeddings").select("vec_id", whitening.quantize(F.col("embedding")).alias("vector"))
+    # The exact deviation outgrows a long beyond some ten million vectors; it is null there.
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
