@@ -129,3 +129,11 @@ def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
         total *= np.uint64(_BASE)
         total += hashes[k:len(hashes) - size + 1 + k]
     return mix(total)
+
+
+def hash_ranges(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of a run of code values, whatever lies around it."""
+    powers, inverses = _power_tables(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(mix(codes + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))

@@ -41,8 +41,7 @@ def _total(centred: DataFrame, product: Callable[[np.ndarray], np.ndarray]) -> n
             yield pa.RecordBatch.from_pydict({"place": np.arange(len(total)), "value": total})
 
     sums = centred.select("centred").mapInArrow(added, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    found = sums.toArrow().sort_by("place")
-    return found["value"].to_numpy()
+    return np.array([row.value for row in sorted(sums.collect())])
 
 
 def components(centred: DataFrame, size: int, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
@@ -105,12 +104,10 @@ def whiten(vectors: DataFrame, limit: int = 32) -> DataFrame:
     spark = vectors.sparkSession
     usable = vectors.where(F.col("vector").isNotNull()).select("vec_id", "vector")
     n, size = usable.agg(F.count("vector"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
-    even = F.transform(F.sequence(F.lit(1), F.lit(max(size, 1))), lambda i: F.coalesce(F.try_element_at("vector", i), F.lit(0)))
-    sums = usable.select(F.posexplode(even)).groupBy("pos").agg(F.sum("col").alias("total"))
-    totals = {row.pos: row.total for row in sums.toLocalIterator()} if size else {}
+    even = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(size) - F.size("vector")))
+    sums = usable.select(F.posexplode(even)).groupBy("pos").agg(F.sum("col").alias("total")).collect()
     path = work_dir(spark, "whitening")
-    all_sums = F.array(*[F.lit(totals[i]).cast("long") for i in range(size)]) if n and size else F.array().cast("array<long>")
-    exact = F.zip_with(even, all_sums, lambda x, s: x * n - s) if n and size else F.array().cast("array<long>")
+    exact = F.zip_with(even, F.lit([row.total for row in sorted(sums)]).cast("array<long>"), lambda x, s: x * n - s)
     squares = F.aggregate("exact", F.lit(0).cast("decimal(38,0)"),
                           lambda total, x: (total + x.cast("decimal(19,0)") * x.cast("decimal(19,0)")).cast("decimal(38,0)"))
     usable.select("vec_id", exact.alias("exact")).select(
