@@ -75,25 +75,3 @@ def best_similarity(a: Column, candidates: list[Column], cutoff: float) -> Colum
 
     return best.asNondeterministic()(a, *candidates)
 
-
-CHAR_BUCKETS = 64
-
-
-def char_counts(s: Column) -> Column:
-    """Character counts of ``s`` in 64 buckets: a-z, 0-9, space, and the rest folded by code point.
-
-    Folding several characters into one bucket can only raise the shared count
-    below, so bounds built from these vectors stay upper bounds.
-    """
-    chars = F.filter(F.split(F.coalesce(s, F.lit("")), ""), lambda c: c != "")
-    bucket = F.transform(chars, lambda c: F.ascii(c)).alias("codes")
-    b = F.transform(bucket, lambda x: F.when((x >= 97) & (x <= 122), x - 97).when((x >= 48) & (x <= 57), x - 22)
-                    .when(x == 32, F.lit(36)).otherwise(37 + F.pmod(x, F.lit(CHAR_BUCKETS - 37))))
-    return F.transform(F.sequence(F.lit(0), F.lit(CHAR_BUCKETS - 1)), lambda i: F.size(F.filter(b, lambda y: y == i)))
-
-
-def ratio_upper_bound(counts_a: Column, counts_b: Column, len_a: Column, len_b: Column) -> Column:
-    """2 * shared characters / (len_a + len_b): never below the sequence-matching ratio."""
-    # a plain sum of 64 terms, so the bound is compiled with the rest of the stage
-    shared = sum((F.least(counts_a[i], counts_b[i]) for i in range(CHAR_BUCKETS)), F.lit(0))
-    return F.when(len_a + len_b > 0, 2 * shared / (len_a + len_b)).otherwise(F.lit(1.0))

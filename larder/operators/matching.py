@@ -19,11 +19,12 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from larder.functions import barcodes as B
 from larder.functions.numbers import DEC, SIGNED_DECIMAL, round_half_up
-from larder.functions.similarity import best_similarity, char_counts, ratio_upper_bound, similarity
+from larder.functions.similarity import best_similarity, similarity
 from larder.functions.sizes import grams
 from larder.functions.text import substrings, trimmed, words_key
 from larder.operators.catalog import conform_price_feed, strip_brand
 from larder.operators.common import STANDARD_SELLING, latest_rate
+from larder.operators.names import closest_names
 
 SIZE_TOLERANCE = 0.06
 FUZZY_CUTOFF = 0.45
@@ -162,38 +163,11 @@ def closest_name_feed(feed: DataFrame) -> DataFrame:
             .where(F.col("price") > 0))
 
 
-def _length_band(n: Column, cutoff: float) -> Column:
-    """Candidate lengths m with 2*min(n, m)/(n + m) >= cutoff (a necessary condition)."""
-    lo = F.ceil(n * cutoff / (2 - cutoff))
-    hi = F.floor(n * (2 - cutoff) / cutoff)
-    return F.sequence(F.greatest(lo, F.lit(1)).cast("int"), hi.cast("int"))
-
-
-def closest_name_candidates(queries: DataFrame, names: DataFrame, cutoff: float) -> DataFrame:
-    """(iname, cand) pairs that may reach ``cutoff``.
-
-    Distinct names are joined on the lengths that can still reach the cutoff,
-    then filtered in the JVM by the shared-character bound (the same bound as
-    difflib's quick ratio, on bucketed character counts).  Both tests only drop
-    pairs whose ratio is below the cutoff.
-    """
-    q = queries.select("iname", F.length("iname").alias("ilen"), char_counts(F.col("iname")).alias("va"))
-    # the product of names of fitting length is the heavy part: spread the names over a
-    # fixed number of tasks (adaptive execution would fold a small table into one)
-    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    c = names.repartition(parts).select("cand", "clen", char_counts(F.col("cand")).alias("vb"))
-    pairs = q.select("*", F.explode(_length_band(F.col("ilen"), cutoff)).alias("clen")).join(c, "clen")
-    return pairs.where(ratio_upper_bound(F.col("va"), F.col("vb"), F.col("ilen"), F.col("clen")) >= cutoff) \
-        .select("iname", "cand")
-
-
 def match_closest_name(items: DataFrame, feed: DataFrame, cutoff: float = CLOSEST_NAME_CUTOFF) -> DataFrame:
     """Enabled items to feed rows by trimmed barcode, else the closest lower-cased name.
 
-    Name pairs come from lossless length and shared-character filters (see
-    :func:`closest_name_candidates`); the exact similarity then runs on the
-    surviving distinct (feed name, item name) pairs.  The length join is still
-    quadratic in distinct names of similar length, but it runs in the JVM.
+    Names are compared by :func:`larder.operators.names.closest_names`, which finds the same
+    match as comparing every item name with every feed name.
     """
     fr = closest_name_feed(feed)
     it = items.where(~F.col("disabled")).select(
@@ -205,14 +179,10 @@ def match_closest_name(items: DataFrame, feed: DataFrame, cutoff: float = CLOSES
                .select("item_code", F.lit("upc").alias("method"), "m.feed_row", "m.price"))
     names = (fr.where(F.col("fname") != "").select(F.lower("fname").alias("cand"), "feed_row", "price")
              .groupBy("cand").agg(F.min_by(F.struct("feed_row", "price"), "feed_row").alias("m"))
-             .select("cand", F.length("cand").alias("clen"), "m"))
+             .select("cand", "m"))
     todo = it.join(upc_hit.select("item_code"), "item_code", "left_anti")
     qnames = todo.select("iname").distinct().where(F.col("iname") != "")
-    pairs = closest_name_candidates(qnames, names.select("cand", "clen"), cutoff)
-    scored = (pairs.select("iname", "cand", best_similarity(F.col("cand"), [F.col("iname")], cutoff).alias("s"))
-              .where(F.col("s") >= cutoff)
-              .join(names.select("cand", "m"), "cand")
-              .groupBy("iname").agg(F.max_by(F.col("m"), F.struct("s", "cand")).alias("m")))
+    scored = closest_names(qnames, names.select("cand"), cutoff).join(names, "cand").select("iname", "m")
     name_hit = todo.join(scored, "iname").select("item_code", F.lit("name").alias("method"), "m.feed_row", "m.price")
     return upc_hit.unionByName(name_hit)
 
