@@ -95,12 +95,14 @@ def closest_names(queries: DataFrame, names: DataFrame, cutoff: float) -> DataFr
         return spark.createDataFrame([], schema)
     blocks = spark.createDataFrame(meeting, "query_band long, query_block long, name_band long, name_block long")
 
+    key = ["query_band", "query_block", "name_band", "name_block"]
+    # A stated number of partitions keeps adaptive execution from folding these small rows into one slow task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def dealt(table: DataFrame, text: str, own: str, counts: dict[int, int]) -> DataFrame:
         count = F.create_map(*[F.lit(x).cast("long") for pair in counts.items() for x in pair])
         return table.withColumn(f"{own}_block", F.pmod(F.xxhash64(text), count[F.col(f"{own}_band")])).join(
-            blocks, [f"{own}_band", f"{own}_block"])
-
-    key = ["query_band", "query_block", "name_band", "name_block"]
+            blocks, [f"{own}_band", f"{own}_block"]).repartition(tasks, *key)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = _best_in_block(left["iname"].to_pylist(), right["cand"].to_pylist(), cutoff)
