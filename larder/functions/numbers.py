@@ -50,6 +50,13 @@ def truncated_or(c: Column, default: int) -> Column:
     return F.coalesce(signed_decimal(c).try_cast("bigint"), F.lit(default).cast("bigint"))
 
 
+def whole_part(c: Column) -> Column:
+    """A number with optional sign, fraction and exponent, truncated toward zero; null for other text."""
+    t = trimmed(c)
+    value = F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("decimal(38,10)"))
+    return F.when(value < 0, F.ceil(value)).otherwise(F.floor(value))
+
+
 def round_half_up(c: Column, places: int) -> Column:
     """Decimal half-up rounding, typed to DECIMAL(18, places)."""
     return F.round(c, places).cast(f"decimal(18,{places})")

@@ -49,26 +49,28 @@ def swept_lots(lots: DataFrame, sweep: DataFrame) -> DataFrame:
 SYSTEM_USER = "System User"
 
 
-def expiry_notifications(sweep: DataFrame, users: DataFrame, max_users: int = 10_000) -> DataFrame:
+#: System users that one row of the audience holds.
+USERS_PER_PART = 500
+
+
+def expiry_notifications(sweep: DataFrame, users: DataFrame) -> DataFrame:
     """One notification per sweep alert and enabled system user.
 
-    Every alert goes to every system user, so the user list (a small, fixed
-    table) is read once, checked against ``max_users`` and attached to each alert
-    as a literal array that is exploded: no join, no shuffle of the alerts.
+    Every alert goes to every system user.  The users are dealt into parts of bounded size, each
+    alert is repeated once per part and joined with it, and only then with the users in it.
     """
-    audience = users.where(F.col("enabled") & (F.col("user_type") == SYSTEM_USER)).select("name")
-    names = [r.name for r in audience.limit(max_users + 1).collect()]
-    if len(names) > max_users:
-        raise ValueError(f"more than {max_users} system users to notify")
+    audience = users.where(F.col("enabled") & (F.col("user_type") == SYSTEM_USER)).select(F.col("name").alias("user_name"))
+    parts = -(-audience.count() // USERS_PER_PART) or 1
+    dealt = audience.groupBy(F.pmod(F.xxhash64("user_name"), F.lit(parts)).alias("part")).agg(F.collect_list("user_name").alias("user_names"))
     subject = F.format_string("Lot %s of %s: %s", "name", "item_code", "alert")
     body = F.when(F.col("alert") == "expired",
                   F.format_string("Lot %s of item %s expired %d days ago (on %s).", "name", "item_code",
                                   "days", F.col("expiry_date").cast("string"))) \
         .otherwise(F.format_string("Lot %s of item %s expires in %d days (on %s).", "name", "item_code",
                                    "days", F.col("expiry_date").cast("string")))
-    recipients = F.array(*[F.lit(n) for n in names]) if names else F.array().cast("array<string>")
-    return sweep.select(F.col("name").alias("lot_name"), F.explode(recipients).alias("user_name"), "alert", "days",
-                        subject.alias("subject"), body.alias("body"))
+    alerts = sweep.select(F.col("name").alias("lot_name"), "alert", "days", subject.alias("subject"), body.alias("body"),
+                          F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    return alerts.join(dealt, "part").select("lot_name", F.explode("user_names").alias("user_name"), "alert", "days", "subject", "body")
 
 
 def invoice_expiry_warnings(invoices: DataFrame, lines: DataFrame, lots: DataFrame,

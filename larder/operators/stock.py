@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import DEC, count_value, parse_sheet_date, plain_decimal, round_half_up
+from larder.functions.numbers import DEC, count_value, parse_sheet_date, plain_decimal, round_half_up, whole_part
 from larder.functions.text import space_key, trimmed
 from larder.operators.common import MAIN_STORE
 from larder.operators.numbering import ordinal, running_sum
@@ -294,24 +294,20 @@ def accumulate_counts(sheet: DataFrame, items: DataFrame) -> DataFrame:
                  F.struct((F.col("upc") == "").alias("e"), "sheet_file", "src_row")).alias("barcode"))
 
 
-def sheet_barcode_key(c: Column) -> Column:
-    """Barcode key for sheets whose barcodes may be stored as floats: text before the
-    first '.', as an integer (leading zeros dropped) when all digits, else the trimmed text."""
-    t = trimmed(F.coalesce(c, F.lit("")))
-    head = F.substring_index(t, ".", 1)
-    return F.when(head.rlike("^[0-9]+$"), F.regexp_replace(head, "^0+(?=.)", "")).otherwise(t)
-
-
 def opening_rows(sheet: DataFrame, items: DataFrame) -> DataFrame:
-    """Per matched item: the surviving positive sheet row, by barcode key, for opening stock."""
-    rows = sheet.select("sheet_file", F.col("src_row").cast("bigint"), sheet_barcode_key(F.col("upc")).alias("key"),
-                        count_value(F.col("cases_on_hand")).alias("qty"), "our_cost", "expiry_date")
-    last = (rows.where((F.col("qty") > 0) & (F.col("key") != ""))
+    """Per matched item: the last sheet row of its barcode with a count of at least 1, for opening stock.
+
+    Barcodes and counts are read as numbers and truncated, since sheets store them as floats; what
+    doesn't read is skipped.
+    """
+    rows = sheet.select("sheet_file", F.col("src_row").cast("bigint"), whole_part(F.col("upc")).alias("key"),
+                        whole_part(F.col("cases_on_hand")).alias("qty"), "our_cost", "expiry_date")
+    last = (rows.where((F.col("qty") >= 1) & F.col("key").isNotNull())
             .groupBy("key").agg(F.max_by(F.struct("qty", "our_cost", "expiry_date"),
                                          F.struct("sheet_file", "src_row")).alias("r"))
             .select("key", "r.*"))
     bc = items.select("item_code", F.posexplode("barcodes").alias("pos", "barcode")) \
-        .select("item_code", "pos", sheet_barcode_key(F.col("barcode")).alias("key"))
+        .select("item_code", "pos", whole_part(F.col("barcode")).alias("key"))
     return (bc.join(last, "key")
             .groupBy("item_code").agg(F.max_by(F.struct("qty", "our_cost", "expiry_date"), F.col("pos")).alias("r"))
             .select("item_code", "r.*"))

@@ -15,7 +15,7 @@ from pathlib import Path
 
 from larder.functions.rules import category_sql
 
-_MODULES = ("reports", "stock", "expiry", "catalog", "matching", "maintenance", "events", "orders", "streams", "publish")
+_MODULES = ("reports", "stock", "expiry", "catalog", "matching", "maintenance", "events", "orders", "streams", "history", "publish")
 
 
 def all_jobs() -> dict[str, Callable]:

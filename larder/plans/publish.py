@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import catalog as C
+from larder.operators import expiry as X
+from larder.operators import history as H
 from larder.operators import maintenance as M
 from larder.operators import matching as J
 from larder.operators import orders as O
@@ -135,7 +137,6 @@ def publish_rebuilt_bins(spark: SparkSession, root: str, out_root: str) -> str:
 
 def publish_expiry_sweep(spark: SparkSession, root: str, out_root: str) -> str:
     """The lot table with the sweep's statuses and one notification per alert and system user."""
-    from larder.operators import expiry as X
     lots = load(spark, root, "item_lots")
     sweep = X.daily_expiry_sweep(lots)
     return _publish(spark, out_root, {"item_lots": X.swept_lots(lots, sweep),
@@ -336,3 +337,57 @@ def publish_pos_menu(spark: SparkSession, root: str, out_root: str) -> str:
     return _publish(spark, out_root, {
         "item_master": items.unionByName(C.menu_items(synced, items), allowMissingColumns=True),
         "rejected_products": synced.where(F.col("outcome") != "created")})
+
+
+def publish_clean_prices(spark: SparkSession, root: str, out_root: str) -> str:
+    """The price table without superseded records and those of unknown items, which are kept apart."""
+    prices = load(spark, root, "item_prices")
+    removed = H.clean_price_lists(prices, load(spark, root, "item_master"))
+    return _publish(spark, out_root, {"item_prices": prices.join(removed, "name", "left_anti").select(prices.columns), "removed": removed})
+
+
+def publish_consumed_lots(spark: SparkSession, root: str, out_root: str) -> str:
+    """The lot table with sold-out lots marked Consumed."""
+    lots = load(spark, root, "item_lots")
+    gone = H.mark_consumed_lots(lots, load(spark, root, "bins")).where(F.col("new_status") == "Consumed").select("name").distinct()
+    marked = lots.join(gone.withColumn("gone", F.lit(True)), "name", "left")
+    return _publish(spark, out_root, {"item_lots": marked.withColumn(
+        "status", F.when(F.col("gone") & F.col("warehouse").isNotNull(), F.lit("Consumed")).otherwise(F.col("status"))).select(lots.columns)})
+
+
+def publish_revalued_bins(spark: SparkSession, root: str, out_root: str) -> str:
+    """The bins with quantities from the ledger and values by first in, first out."""
+    bins = load(spark, root, "bins")
+    new = H.revalue_bins(bins, load(spark, root, "stock_ledger")).select(
+        *S.KEY, *[F.col(c).alias(f"new_{c}") for c in ("actual_qty", "stock_value", "valuation_rate")]).distinct()
+    values = {"actual_qty": "new_actual_qty", "projected_qty": "new_actual_qty", "stock_value": "new_stock_value",
+              "valuation_rate": "new_valuation_rate"}
+    return _publish(spark, out_root, {"bins": bins.join(new, S.KEY).withColumns({k: F.col(v) for k, v in values.items()}).select(bins.columns)})
+
+
+def publish_closest_name_prices(spark: SparkSession, root: str, out_root: str) -> str:
+    """A new price snapshot from the closest-name sync: moved prices updated, items without one added."""
+    prices = load(spark, root, "item_prices")
+    sync = J.sync_prices_by_closest_name(load(spark, root, "item_master"), price_feed_text(spark, root), prices)
+    listed = prices.where(F.col("price_list") == STANDARD_SELLING).select("item_code").distinct().withColumn("listed", F.lit(True))
+    changes = sync.join(listed, "item_code", "left").withColumn(
+        "action", F.when((F.col("action") == "update") & F.col("listed").isNull(), F.lit("insert")).otherwise(F.col("action"))).drop("listed")
+    return _publish(spark, out_root, {"item_prices": apply_price_sync(prices, changes), "changes": sync})
+
+
+def publish_rollback(spark: SparkSession, root: str, out_root: str) -> str:
+    """The ledger without the rolled-back reconciliations, bins that equal it, and removed rows per voucher type."""
+    ledger = load(spark, root, "stock_ledger")
+    removal = F.coalesce(S.reconciliation_removal(ledger), F.lit(False))
+    run = new_run_dir(out_root)
+    counts = write_tables(run, {"stock_ledger": ledger.where(~removal),
+                                "removed": ledger.where(removal).groupBy("voucher_type").agg(F.count(F.lit(1)).alias("rows"))})
+    written = spark.read.parquet(f"{run}/stock_ledger")
+    counts.update(write_tables(run, {"bins": S.bins_from_ledger(load(spark, root, "bins"), written)}))
+    write_manifest(spark, run, counts)
+    return run
+
+
+def publish_shipments(spark: SparkSession, root: str, out_root: str) -> str:
+    """The expiry shipments that follow from received lots."""
+    return _publish(spark, out_root, {"expiry_shipments": X.receipts_to_shipments(load(spark, root, "item_lots"), load(spark, root, "item_master"))})
