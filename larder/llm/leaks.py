@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from larder.llm.hashing import byte_slices, byte_table, hash_windows, hash_words, mix, utf8_bytes
+from larder.llm.hashing import WHITE_SPACE, byte_slices, byte_table, hash_windows, hash_words, mix, utf8_bytes
 
-#: Template words that are looked up together; items with fewer words are looked up whole, with equal values.
+#: Template words that are looked up together.  Items with fewer words are only found as a whole line
+#: or sentence with equal values, and a single word says too little to be looked up at all.
 WINDOW = 4
+FEWEST_WORDS = 2
 #: The share of an item's template words that a document must hold, in place.
 LEAST_SHARE = 0.5
 #: Words that may be added or left out inside a passage before it counts as two.
@@ -42,6 +44,7 @@ _NUMBER, _NAME, _UNIT = 1, 2, 3
 _BREAKS = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 _DIGITS = byte_table(b"0123456789")
 _CAPITALS = byte_table(bytes(range(65, 91)))
+_STOPS = byte_table(b".!?:;")
 _PLACEHOLDERS = mix(np.arange(1, 5, dtype=np.uint64))
 
 
@@ -52,11 +55,23 @@ def _unit_hashes() -> np.ndarray:
 
 @dataclass
 class Templates:
-    """Template words of several texts: hashes, the values in placeholders (else 0), and each row's range."""
+    """Template words of several texts: hashes, the values in placeholders (else 0), each row's range,
+    and which words begin a line or sentence (with one more entry, true, for the end)."""
 
     words: np.ndarray
     values: np.ndarray
     row_starts: np.ndarray
+    opens: np.ndarray
+
+
+def _sentence_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
+    """Which words come first in their text or after a line break or the end of a sentence."""
+    before_space = np.append(WHITE_SPACE[data[1:]], True)
+    stops = np.append(0, np.cumsum((_STOPS[data] & before_space) | (data == 10)))
+    opens = np.ones(len(starts) + 1, bool)
+    opens[1:-1] = stops[starts[1:]] > stops[ends[:-1]]
+    opens[row_starts] = True
+    return opens
 
 
 def templates(data: np.ndarray, offsets: np.ndarray) -> Templates:
@@ -67,7 +82,7 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> Templates:
     """
     found = hash_words(data, offsets, _BREAKS)
     if not len(found.starts):
-        return Templates(found.hashes, found.hashes.astype(np.int64), found.row_starts)
+        return Templates(found.hashes, found.hashes.astype(np.int64), found.row_starts, np.ones(1, bool))
     follows = np.zeros(len(found.starts), bool)
     follows[1:] = found.starts[1:] == found.ends[:-1] + 1
     follows[found.row_starts[found.row_starts < len(follows)]] = False
@@ -85,18 +100,19 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> Templates:
     first = np.flatnonzero(~joined)
     values = np.add.reduceat(mix(found.hashes), first).astype(np.int64)
     kind = kind[first]
+    opens = _sentence_starts(data, found.starts, found.ends, found.row_starts)
     return Templates(np.where(kind > 0, _PLACEHOLDERS[kind], found.hashes[first]), np.where(kind > 0, values, 0),
-                     np.searchsorted(first, found.row_starts))
+                     np.searchsorted(first, found.row_starts), np.append(opens[first], True))
 
 
 _SCHEMA = "window long, id long, text long, place int, n_words int, values array<long>"
 
 
-def _windows(marks: np.ndarray | None = None, sizes: Sequence[int] = range(1, WINDOW + 1)):
+def _windows(marks: np.ndarray | None = None, sizes: Sequence[int] = range(FEWEST_WORDS, WINDOW + 1)):
     """Make the function that emits the windows of texts (id, text, fingerprint).
 
-    With marks these are all marked windows of the given sizes, else a window smaller than
-    `WINDOW` is a whole text.
+    With marks these are the marked windows of the given sizes, those smaller than `WINDOW` only
+    as whole lines or sentences; else a smaller window is a whole text.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,6 +129,8 @@ def _windows(marks: np.ndarray | None = None, sizes: Sequence[int] = range(1, WI
                     kept = place + size <= lengths[row]
                     if marks is not None:
                         kept &= marks[windows & np.uint64(len(marks) - 1)]
+                        if size < WINDOW:
+                            kept &= found.opens[:len(windows)] & found.opens[size:len(windows) + size]
                     elif size < WINDOW:
                         kept &= lengths[row] == size
                     at = np.flatnonzero(kept)
@@ -179,7 +197,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     Returns one row per document and item found: doc_id, item_id, share (of the item's
     template words that stand in the document in their place), verbatim_share (of those in
     windows with the same values) and reworded (true if only the template with other values
-    reaches `least_share`).  Rows without an id, and null or empty texts, take no part.
+    reaches `least_share`).  Rows without an id, and null or empty texts, take no part.  Items
+    shorter than a window are found only as a whole line or sentence, and those of a single word
+    never; :func:`unsearched_items` lists these.
     Repeated rows and a document's texts count together; an item's texts are looked up one by one.  Further columns are ignored.
     """
     def texts(table: DataFrame, key: str) -> DataFrame:
@@ -220,3 +240,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     return leaks.groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.max("verbatim_share").alias("verbatim_share"),
         (F.max("verbatim_share") < least_share).alias("reworded"))
+
+
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """Benchmark items (item_id, text) that are too short for `find_leaks` to look for: null, empty or one word."""
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.diff(templates(*utf8_bytes(batch["text"])).row_starts)
+            yield batch.filter(pa.array(lengths < FEWEST_WORDS))
+
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    return benchmark.select("item_id", "text").mapInArrow(short, f"item_id {kind}, text string")

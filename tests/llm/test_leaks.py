@@ -1,6 +1,6 @@
 import random
 
-from larder.llm.leaks import find_leaks
+from larder.llm.leaks import find_leaks, unsearched_items
 
 # Made-up questions in the manner of a benchmark.
 ITEMS = [
@@ -41,11 +41,15 @@ def test_repeated_phrases_stray_windows_and_equal_values(spark):
     assert {r.doc_id: r.reworded for r in found} == {1: True, 2: True, 3: True, 4: True, 5: True, 7: False}
 
 
-def test_items_shorter_than_a_window(spark):
-    documents = [(1, "First solve 12 + 30. Then rest."), (2, "First solve 12 + 31."), (3, "solve"), (4, "Solve 12 + 30.")]
-    items = [(1, "Solve 12 + 30."), (2, "Then rest"), (3, COPY)]
-    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in found.collect()} == {(1, 1, 1, False), (1, 2, 1, False), (4, 1, 1, False)}
+def test_short_items_are_found_as_whole_lines_or_sentences(spark):
+    documents = [(1, "First solve 12 + 30. Then rest. The end"), (2, "Solve 12 + 31."), (3, "solve"), (4, "Solve 12 + 30."),
+                 (5, "The first line\nsolve 12 + 30\nthe"), (6, "Then rest a while. Now, then rest."), (7, "The"), (8, "So: solve 12 + 30!")]
+    items = spark.createDataFrame([(1, "Solve 12 + 30."), (2, "Then rest"), (3, COPY), (4, "The"), (5, ""), (6, None), (7, "solve")],
+                                  "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id, r.share, r.reworded) for r in found.collect()} == {
+        (1, 2, 1, False), (4, 1, 1, False), (5, 1, 1, False), (8, 1, 1, False)}
+    assert {r.item_id for r in unsearched_items(items).collect()} == {4, 5, 6, 7}
 
 
 def test_empty_tables(spark):
