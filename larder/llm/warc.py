@@ -26,7 +26,7 @@ RECORD_START = b"WARC/1.1\r\nWARC-Type: "
 RECORD_END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_CHUNKS = "record_id string, chunk int, page_id long, refers_to long, bytes long, digest string, final boolean, data binary"
+_CHUNKS = "record_id string, chunk int, page_id long, refers_to long, bytes long, digest string, final boolean, data binary, type string"
 
 
 def _base32(digest: bytes) -> str:
@@ -75,7 +75,7 @@ def _records(page_id: int | None, url: str | None, payload: bytes, holder: int |
             parts += [f"WARC-Segment-Origin-ID: {own}"]
             if end == len(payload):
                 parts += [f"WARC-Segment-Total-Length: {len(payload)}"]
-        yield record(["resource" if number == 1 else "continuation",
+        yield record(["response" if number == 1 else "continuation",
                       "WARC-Record-ID: " + (own if number == 1 else f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, own + str(number))}>"),
                       *described, *parts], view[start:end])
 
@@ -123,29 +123,28 @@ def _parse(record: bytes) -> tuple:
     number = int(fields.get("WARC-Segment-Number", 0))
     if kind == "revisit":
         return (fields["WARC-Record-ID"], 0, page_id, int(fields["X-Refers-To-Page-Id"]), int(fields["X-Payload-Length"]),
-                fields["WARC-Payload-Digest"].removeprefix("sha1:"), True, None)
+                fields["WARC-Payload-Digest"].removeprefix("sha1:"), True, None, kind)
     if not number:
-        return fields["WARC-Record-ID"], 0, page_id, None, size, _base32(hashlib.sha1(block).digest()), True, None
+        return fields["WARC-Record-ID"], 0, page_id, None, size, _base32(hashlib.sha1(block).digest()), True, None, kind
     return (fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"]), number, page_id, None, size, None,
-            "WARC-Segment-Total-Length" in fields, bytes(block))
+            "WARC-Segment-Total-Length" in fields, bytes(block), kind)
 
 
 def _join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Carry length and digest through the chunks of each record; the rows come in their order."""
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-    digest, length, copies, last = hashlib.sha1(), 0, 0, 0
+    digest, length, copies, last, kind = hashlib.sha1(), 0, 0, 0, None
     for batch in batches:
         whole = batch.filter(pc.equal(batch["chunk"], 0))
-        kind = pc.if_else(pc.is_null(whole["refers_to"]), "response", "revisit")
         yield pa.RecordBatch.from_arrays(
-            [whole["page_id"], whole["bytes"], whole["digest"], kind.cast(pa.string()), whole["refers_to"]], names)
+            [whole["page_id"], whole["bytes"], whole["digest"], whole["type"], whole["refers_to"]], names)
         found = []
         parts = batch.filter(pc.greater(batch["chunk"], 0))
-        for chunk, page_id, final, data in zip(parts["chunk"], parts["page_id"], parts["final"], parts["data"], strict=True):
+        for chunk, page_id, final, data, own in zip(*(parts[c] for c in ("chunk", "page_id", "final", "data", "type")), strict=True):
             number = chunk.as_py()
             if number == 1 and last != 1:
-                digest, length, copies = hashlib.sha1(), 0, 0
+                digest, length, copies, kind = hashlib.sha1(), 0, 0, own.as_py()
             copies += number == 1
             if number != last:  # a repeated page brings each of its chunks again
                 content = data.as_buffer()
@@ -153,7 +152,7 @@ def _join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 length += len(content)
             last = number
             if final.as_py():
-                found.append((page_id.as_py(), length, _base32(digest.digest()), "response", None))
+                found.append((page_id.as_py(), length, _base32(digest.digest()), kind, None))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
                                          if found else [pa.array([], t) for t in types], names)
 
@@ -167,8 +166,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path, lineSep=RECORD_START.decode()).where(F.length("value") > 0).select(F.col("value").cast("binary"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["record_id", "chunk", "page_id", "refers_to", "bytes", "digest", "final", "data"]
-        types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.binary()]
+        names = ["record_id", "chunk", "page_id", "refers_to", "bytes", "digest", "final", "data", "type"]
+        types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.binary(), pa.string()]
         for batch in batches:
             parsed = [_parse(record.as_py()) for record in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*parsed, strict=True), types, strict=True)]

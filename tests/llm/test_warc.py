@@ -25,6 +25,8 @@ def test_round_trip(spark, tmp_path, compression):
         holder = max(i for i, _, h in PAGES if (h or "").encode() == data)
         expected.append((page_id, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(),
                          *(("response", None) if holder == page_id else ("revisit", holder))))
+    stored = [r.value.split("\r\n")[0] for r in spark.read.text(str(tmp_path / "w"), lineSep="WARC/1.1\r\nWARC-Type: ").collect() if r.value]
+    assert sorted(set(stored)) == ["continuation", "response", "revisit"]
     got = [tuple(r) for r in archived_pages(chunks).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
 
