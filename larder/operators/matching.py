@@ -12,10 +12,9 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType
 
 from larder.functions import barcodes as B
 from larder.functions.numbers import DEC, SIGNED_DECIMAL, round_half_up
@@ -241,40 +240,38 @@ def brand_alias_candidates(items: DataFrame, feed: DataFrame) -> DataFrame:
     return by_word.unionByName(feed_in_cat).distinct()
 
 
-_HIT_SCHEMA = StructType([StructField("term", StringType()), StructField("feed_row", LongType())])
+#: Terms are looked up by a piece of this many characters, shorter ones whole.
+PIECE_LENGTH = 4
 
 
-def keyword_coverage(items: DataFrame, feed: DataFrame, max_terms: int = 2_000_000) -> DataFrame:
-    """Per catalogue brand term: feed rows whose brand or description contains it, and the first three.
+def _pieces(text: Column, length: int) -> Column:
+    """The distinct pieces of a text that are `length` characters long; none if the text is shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (length - 1), F.lit(1)))
+    return F.when(F.length(text) >= length, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(length)))))
 
-    Terms are matched with an Aho-Corasick automaton built once per task from a broadcast term
-    list.  Beyond about ``max_terms`` terms the list is cut into parts by a hash, each of which
-    scans the texts once, so no task holds more than one part's automaton.
+
+def texts_containing(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """All (term, text) pairs where the text contains the term.
+
+    Both tables hold distinct, non-empty values, in columns term and text.  A term is looked up
+    by its rarest piece among the texts, and only texts with that piece are searched for it.
     """
-    spark = items.sparkSession
+    short = terms.where(F.length("term") < PIECE_LENGTH)
+    whole = [texts.select("text", F.explode(_pieces(F.col("text"), n)).alias("term")).join(short, "term") for n in range(1, PIECE_LENGTH)]
+    pieces = texts.select("text", F.explode(_pieces(F.col("text"), PIECE_LENGTH)).alias("piece"))
+    counts = pieces.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (terms.select("term", F.explode(_pieces(F.col("term"), PIECE_LENGTH)).alias("piece"))
+              .join(counts, "piece").groupBy("term").agg(F.min(F.struct("n", "piece")).alias("rarest")))
+    long = rarest.select("term", "rarest.piece").join(pieces, "piece").where(F.contains("text", "term"))
+    return reduce(DataFrame.unionByName, [long.select("term", "text"), *[w.select("term", "text") for w in whole]])
+
+
+def keyword_coverage(items: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per catalogue brand term: feed rows whose brand or description contains it, and the first three."""
     terms = items.select(norm(F.col("brand")).alias("term")).where(F.col("term") != "").distinct()
-    parts = max(1, math.ceil(terms.count() / max_terms))
-    texts = feed.select(F.col("feed_row").cast("bigint"), norm(F.col("brand_description")).alias("a"),
-                        norm(F.col("expanded_description")).alias("b"))
-
-    def hits_of(part: int) -> DataFrame:
-        chosen = terms.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == part)
-        term_list = spark.sparkContext.broadcast([r.term for r in chosen.collect()])
-
-        def scan(batches):
-            import ahocorasick
-            automaton = ahocorasick.Automaton()
-            for term in term_list.value:
-                automaton.add_word(term, term)
-            automaton.make_automaton()
-            for rows in batches:
-                found = [sorted({term for text in (a, b) if text and len(automaton) for _, term in automaton.iter(text)})
-                         for a, b in zip(rows["a"], rows["b"], strict=True)]
-                yield pd.DataFrame({"term": found, "feed_row": rows["feed_row"]}).explode("term").dropna(subset=["term"])
-
-        return texts.mapInPandas(scan, _HIT_SCHEMA)
-
-    hits = reduce(DataFrame.unionByName, map(hits_of, range(parts)))
+    rows = feed.select(F.col("feed_row").cast("bigint"), F.explode(F.array_distinct(F.array(
+        norm(F.col("brand_description")), norm(F.col("expanded_description"))))).alias("text")).where(F.col("text") != "")
+    hits = texts_containing(terms, rows.select("text").distinct()).join(rows, "text").select("term", "feed_row").distinct()
     first3 = Window.partitionBy("term").orderBy("feed_row")
     top3 = (hits.withColumn("_r", F.row_number().over(first3)).where(F.col("_r") <= 3)
             .groupBy("term").agg(F.sort_array(F.collect_list("feed_row")).alias("samples")))
