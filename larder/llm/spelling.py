@@ -5,7 +5,9 @@ first.  A word's prefix is its three rarest grams; two of them that don't overla
 dynamic programming, are its pivots.  One edit breaks one pivot at most, so of two near words the
 one whose prefix ends earlier has a pivot among the other's prefix.  The edit lies on one side of
 that gram, so the other side is the same in both words up to its end.  Words are therefore
-joined on a pivot together with one side, and every pair found is verified.
+joined on a pivot together with one side, and every pair found is verified.  Where that side is
+short, one half of the rest is the same as well and joins with it, so that common beginnings and
+endings don't bring many words together.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Grams are told apart by this many bits of their hash.
 GRAM_BITS = 16
 _PREFIX_GRAMS = 3
+#: Sides up to this many letters, the gram included, are joined together with half of the rest.
+SHORT_SIDE = 4
 
 
 def word_runs(documents: DataFrame, least_length: int = 7) -> DataFrame:
@@ -81,20 +85,37 @@ def _pivots(word: np.ndarray, at: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def _side_keys(codes: np.ndarray, side: tuple[np.ndarray, np.ndarray], rest: tuple[np.ndarray, np.ndarray],
+               kind: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the same side of every gram, each with the rows it belongs to; `rest` holds the edit."""
+    key = mix(hash_ranges(codes, *side) + np.uint64(kind))
+    short = side[1] - side[0] <= SHORT_SIDE
+    yield np.flatnonzero(~short), key[~short]
+    size = rest[1] - rest[0]
+    # The other word's rest may be a letter shorter; both then halve the shorter length.
+    for fewer in (0, 1):
+        rows = np.flatnonzero(short & (size >= fewer))
+        least = size[rows] - fewer
+        low, high, half = rest[0][rows], rest[1][rows], least // 2
+        base = key[rows] + (2 * least).astype(np.uint64)
+        yield rows, mix(mix(base) ^ hash_ranges(codes, low, low + half))
+        yield rows, mix(mix(base + np.uint64(1)) ^ hash_ranges(codes, high - least + half, high))
+
+
 def _signatures(words: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Prefix grams of words: word, rank of the prefix's last gram, whether a pivot, and a key for each side."""
+    """Keys of the prefix grams of words: word, rank of its prefix's last gram, whether a pivot, and key."""
     codes, bounds = _letters(words)
     word, at, gram = _grams(codes, bounds)
     rank = ranks[gram]
     order = np.lexsort((rank, word))
-    third = np.searchsorted(word, np.arange(len(words))) + _PREFIX_GRAMS - 1
-    last = rank[order][third]
+    last = rank[order][np.searchsorted(word, np.arange(len(words))) + _PREFIX_GRAMS - 1]
     # Grams equal to the last one belong to the prefix as well.
     inside = rank <= last[word]
     word, at, rank = word[inside], at[inside], rank[inside]
-    left = hash_ranges(codes, bounds[word], at + 2)
-    right = mix(hash_ranges(codes, at, bounds[word + 1]))
-    return word, last[word], _pivots(word, at, rank), left.view(np.int64), right.view(np.int64)
+    start, end = bounds[word], bounds[word + 1]
+    parts = [*_side_keys(codes, (start, at + 2), (at + 2, end), 0), *_side_keys(codes, (at, end), (start, at), 1)]
+    rows, keys = (np.concatenate(p) for p in zip(*parts, strict=True))
+    return word[rows], last[word[rows]], _pivots(word, at, rank)[rows], keys.view(np.int64)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -107,11 +128,9 @@ def near_words(words: DataFrame) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                word, last, pivot, left, right = _signatures(batch["word"], ranks)
-                rows = batch.select(["word", "n"]).take(pa.array(np.tile(word, 2)))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(np.tile(last, 2)), pa.array(np.tile(pivot, 2)), pa.array(np.concatenate([left, right]))],
-                    ["word", "n", "last", "pivot", "key"])
+                word, *found = _signatures(batch["word"], ranks)
+                rows = batch.select(["word", "n"]).take(pa.array(word))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, found)], ["word", "n", "last", "pivot", "key"])
 
     signatures = words.select("word", F.col("n").cast("long")).mapInArrow(signed, "word string, n long, last long, pivot boolean, key long")
     asked = signatures.where("pivot").select("key", F.col("word").alias("a"), F.col("n").alias("a_n"), F.col("last").alias("a_last"))
