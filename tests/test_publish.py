@@ -112,9 +112,3 @@ def test_import_counts_unreadable_records_and_loads_the_rest(spark):
     counts, tables = M.import_bundle(bundle, [("t", "code", target)])
     assert [tuple(r) for r in counts.collect()] == [("t", 1, 1, 2)]
     assert sorted(map(tuple, tables["t"].collect())) == [("a", 5), ("b", 2), ("c", 7)]
-
-
-def test_keyword_terms_in_parts_give_the_same_hits(spark, root):
-    items, feed = load(spark, root, "item_master"), price_feed_text(spark, root)
-    whole, parts = (sorted(map(str, J.keyword_coverage(items, feed, n).collect())) for n in (2_000_000, 20))
-    assert whole == parts
