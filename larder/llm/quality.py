@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from larder.llm.hashing import BYTE_CODES, byte_slices, hash_words, utf8_bytes
+from larder.llm.hashing import BLOCK_BYTES, BYTE_CODES, byte_slices, hash_words, utf8_bytes
 
 BUCKET_BITS = 16
 GRAM_SIZES = (2, 3, 4)
 #: Labelled documents used for training at most, picked by a hash of their id.
 TRAINING_DOCUMENTS = 4000
+#: A labelled document with more distinct buckets than this is not trained on, which bounds the sample's size.
+TRAINING_BUCKETS = 1 << 14
 _REPEAT = np.uint64(0)  # shared by every word that repeats the one before it
 
 
@@ -37,15 +39,17 @@ class QualityModel:
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Buckets of one kind of feature after another, each with the range that belongs to each row."""
-    codes, shift = BYTE_CODES[data], np.uint64(64 - BUCKET_BITS)
-    for size in GRAM_SIZES:
-        grams = np.full(max(0, len(codes) - size + 1), size, np.uint64)
-        for k in range(size):
-            grams *= np.uint64(0xD6E8FEB86659FD93)
-            grams += codes[k:len(codes) - size + 1 + k]
-        grams *= np.uint64(0x9E3779B97F4A7C15)
-        starts = np.minimum(offsets[:-1], len(grams))
-        yield (grams >> shift).astype(np.int32), starts, np.maximum(starts, offsets[1:] - size + 1)
+    shift = np.uint64(64 - BUCKET_BITS)
+    for block in range(0, len(data), BLOCK_BYTES):
+        for size in GRAM_SIZES:
+            codes = BYTE_CODES[data[block:block + BLOCK_BYTES + size - 1]]
+            grams = np.full(max(0, len(codes) - size + 1), size, np.uint64)
+            for k in range(size):
+                grams *= np.uint64(0xD6E8FEB86659FD93)
+                grams += codes[k:len(codes) - size + 1 + k]
+            grams *= np.uint64(0x9E3779B97F4A7C15)
+            starts = np.clip(offsets[:-1] - block, 0, len(grams))
+            yield (grams >> shift).astype(np.int32), starts, np.clip(offsets[1:] - size + 1 - block, starts, len(grams))
     words = hash_words(data, offsets, fold_case=False)
     hashes = words.hashes.copy()
     repeated = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
@@ -62,7 +66,7 @@ def _bucket_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for buckets, _, _ in _features(row, np.array([0, len(row)])):
             counts += np.bincount(buckets, minlength=len(counts))
         used = np.flatnonzero(counts)
-        yield used.astype(np.int32), counts[used].astype(np.int32)
+        yield used.astype(np.uint16), counts[used].astype(np.min_scalar_type(counts.max()))
 
 
 def train(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, epochs: int = 6,
@@ -111,7 +115,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_D
 
     The sample is the first documents by a hash of their id, so it spreads over all of them.
     Null labels and ids are left out; an id labelled twice counts once, with its lower label,
-    and of a repeated document the largest text counts.
+    and of a repeated document the largest text counts.  Texts of more than `TRAINING_BUCKETS`
+    distinct buckets are passed over.
     Without any labelled document every text scores 0.5.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -123,15 +128,20 @@ def fit_quality(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_D
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = list(_bucket_counts(batch["text"]))
+            pairs = [(b, c) if len(b) <= TRAINING_BUCKETS else (None, None) for b, c in _bucket_counts(batch["text"])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["quality"].cast(pa.int32()), pa.array([b for b, _ in pairs], pa.list_(pa.int32())),
-                 pa.array([c for _, c in pairs], pa.list_(pa.int32()))], ["doc_id", "quality", "buckets", "counts"])
-
-    found = texts.mapInArrow(counted, "doc_id long, quality int, buckets array<int>, counts array<int>").toArrow()
-    found = found.sort_by("doc_id")
-    return train([(b.values.to_numpy(), c.values.to_numpy(), q) for b, c, q in
-                  zip(found["buckets"], found["counts"], found["quality"].to_pylist(), strict=True)])
+                [batch["doc_id"], batch["quality"].cast(pa.int32()),
+                 *(pa.array([x if x is None else x.tobytes() for x in column], pa.binary()) for column in zip(*pairs, strict=True))],
+                ["doc_id", "quality", "buckets", "counts"])
+
+    found = texts.mapInArrow(counted, "doc_id long, quality int, buckets binary, counts binary").where("buckets is not null").toArrow()
+    examples = []
+    for row in np.argsort(found["doc_id"].to_numpy()):
+        buckets = np.frombuffer(found["buckets"][row].as_buffer(), np.uint16)
+        counts = found["counts"][row].as_buffer()
+        width = counts.size // max(1, len(buckets))
+        examples.append((buckets, np.frombuffer(counts, f"u{max(1, width)}"), found["quality"][row].as_py()))
+    return train(examples)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, into: str = "score") -> DataFrame:
