@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from larder.llm.hashing import mix, utf8_bytes
+from larder.llm.hashing import byte_table, mix, utf8_bytes
 
 DIMENSIONS = 1024
 UNDETERMINED = "und"
-#: Texts are profiled so many rows or bytes at a time, or a single longer text at once.
+#: Texts are profiled so many rows or bytes at a time; a longer text is cut between words.
 _SLICE_ROWS, _SLICE_BYTES = 256, 1 << 20
+_RUNS = 4096  # distinct letter runs turned into vectors at once
+_BREAKS = byte_table(bytes(c for c in range(128) if not chr(c).isalpha()))
 _UNIT = 1_000_000  # prototypes are sums of whole numbers, so they don't depend on the order of rows
 
 
@@ -45,8 +47,8 @@ def _letter_vectors(letters: np.ndarray) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), axis=1).astype(np.int8) * np.int8(2) - np.int8(1)
 
 
-def _profile(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The vector of each text, of length 1; a text without a letter has the zero vector."""
+def _run_sums(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each text's letter runs; a text without a letter has the zero vector."""
     rows = len(offsets) - 1
     points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
@@ -61,15 +63,45 @@ def _profile(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     size = len(alphabet)
     runs = (number[:-2] * size + number[1:-1]) * size + number[2:]
     inside = letters[1:-1] > 0
-    found, run = np.unique(runs[inside], return_inverse=True)
-    counts = np.bincount(row[1:-1][inside] * len(found) + run, minlength=rows * len(found)).reshape(rows, len(found))
+    # Equal runs of one text stand together, and so do those of all texts.
+    found, times = np.unique(runs[inside] * rows + row[1:-1][inside], return_counts=True)
+    run, row = found // rows, found % rows
+    first = np.flatnonzero(np.diff(run, prepend=-1))
+    ends = np.append(first, len(run))
     vectors = _letter_vectors(alphabet)
     total = np.zeros((rows, DIMENSIONS), np.float32)
-    for start in range(0, len(found), 4096):
-        part = found[start:start + 4096]
+    for start in range(0, len(first), _RUNS):
+        part = run[first[start:start + _RUNS]]
+        held = slice(ends[start], ends[start + len(part)])
+        counts = np.zeros((rows, len(part)), np.float32)
+        counts[row[held], np.repeat(np.arange(len(part)), np.diff(ends[start:start + len(part) + 1]))] = times[held]
         bound = np.roll(vectors, 2, axis=1)[part // (size * size)] * np.roll(vectors, 1, axis=1)[part // size % size]
         bound *= vectors[part % size]
-        total += counts[:, start:start + 4096].astype(np.float32) @ bound.astype(np.float32)
+        total += counts @ bound.astype(np.float32)
+    return total
+
+
+def _cuts(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of a text of about `_SLICE_BYTES`, each but the last one ending with an ASCII character that is no letter."""
+    start = 0
+    while start < len(data):
+        end = start + _SLICE_BYTES
+        while end < len(data):
+            breaks = np.flatnonzero(_BREAKS[data[end:end + _SLICE_BYTES]])
+            if len(breaks):
+                end += int(breaks[0]) + 1
+                break
+            end += _SLICE_BYTES
+        yield start, min(end, len(data))
+        start = end
+
+
+def _profile(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The vector of each text, of length 1; a text without a letter has the zero vector."""
+    if len(offsets) == 2 and len(data) > _SLICE_BYTES:
+        total = sum(_run_sums(data[a:b], np.array([0, b - a])) for a, b in _cuts(data))
+    else:
+        total = _run_sums(data, offsets)
     return total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)
 
 

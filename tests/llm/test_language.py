@@ -1,5 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from larder.llm import language
 from larder.llm.language import fit_languages, identify_language
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tuu"], "bb": ["sch", "ung", "er", "ß"], "cc": ["при", "вет", "ов"]}
@@ -38,3 +43,16 @@ def test_nothing_to_learn_from(spark):
     assert fit_languages(table) == {}
     assert identify_language(table, {}).collect()[0].lang_pred == "und"
     assert identify_language(table.where("false"), {}).count() == 0
+
+
+def test_a_long_text_is_profiled_in_parts(monkeypatch):
+    text = pa.array([made_up(1, "bb") * 50 + " ", "при-вет " * 900])
+    whole = [vectors for _, _, vectors in language._profiles(text)]
+    monkeypatch.setattr(language, "_SLICE_BYTES", 1000)
+    parts = [vectors for _, _, vectors in language._profiles(text)]
+    assert len(parts) == 2 and np.allclose(np.concatenate(whole), np.concatenate(parts))
+
+
+def test_columns_that_are_taken(spark):
+    with pytest.raises(ValueError):
+        identify_language(spark.createDataFrame([("a", 1.0)], "text string, Score double"), {})
