@@ -7,6 +7,7 @@ way.  The share of the template's words that find a place is its coverage.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -21,13 +22,16 @@ from larder.llm.hashing import byte_slices, byte_table, hash_words, utf8_bytes
 
 LEAST_COVERAGE = 0.8
 
-#: In templates of so few words, the words that no other license has must be there.
+#: In templates of so few words, numbers and the words that no other license has must be there.
 SHORT_WORDS = 20
+#: Templates of so few words only match words that follow each other.
+PHRASE_WORDS = 5
 
 #: Customary notices of one line, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License",
     "BSD-3-Clause": "Released under the BSD 3-Clause License",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
@@ -39,6 +43,21 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
 
+#: Names of licenses as headings and sentences give them, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU GPL v2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU GPL v3", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "LGPLv3"],
+    "AGPL-3.0": ["GNU Affero General Public License v3.0", "AGPLv3"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+}
+
 _GNU_HEADER = """This {work} is free software; you can redistribute it and/or modify it under the terms of the
 GNU {kind} General Public License as published by the Free Software Foundation; either version {version} of the
 License, or (at your option) any later version.  This {work} is distributed in the hope that it will be useful, but
@@ -67,12 +86,13 @@ _BREAKS = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
 def license_templates() -> dict[str, list[str]]:
-    """One-line notices, file headers and whole license texts, by SPDX identifier."""
-    found = {name: [notice] for name, notice in NOTICES.items()}
-    for name, headers in HEADERS.items():
-        found.setdefault(name, []).extend(headers)
-    for file in files("larder.llm").joinpath("license_texts").iterdir():
-        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    """Names, tags, one-line notices, file headers and whole license texts, by SPDX identifier."""
+    whole = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files("larder.llm").joinpath("license_texts").iterdir()}
+    found = {}
+    for name in sorted({*whole, *NOTICES, *NAMES, *HEADERS}):
+        tags = [f"SPDX-License-Identifier: {name}", f"License: {name}"]
+        single = [texts[name] for texts in (NOTICES, whole) if name in texts]
+        found[name] = [*tags, *NAMES.get(name, []), *single[:-1], *HEADERS.get(name, []), *single[-1:]]
     return found
 
 
@@ -134,12 +154,13 @@ def _matches(words: np.ndarray, template: np.ndarray, inside: np.ndarray, own: s
         if np.minimum(shared, wanted).sum() / len(template) < least_coverage:
             continue
         matched = patience_align(words[start:end].tolist(), template.tolist())
-        if len(matched) / len(template) >= least_coverage and own <= {int(template[j]) for _, j in matched}:
+        together = len(template) > PHRASE_WORDS or matched and matched[-1][0] - matched[0][0] < len(matched)
+        if len(matched) / len(template) >= least_coverage and together and own <= {int(template[j]) for _, j in matched}:
             yield {start + i for i, _ in matched}
 
 
 def _settled(matches: list[tuple[str, int, set[int]]], least_coverage: float) -> dict[str, tuple[float, int, int]]:
-    """Coverage and the first and last word of the best match of each license.
+    """Coverage and the first and last word of the best match of each license, the one with the most words.
 
     Every word belongs to the match with the most words, and of those to the one with the
     highest coverage.  What is left of a weaker match must still cover enough of its notice.
@@ -148,14 +169,14 @@ def _settled(matches: list[tuple[str, int, set[int]]], least_coverage: float) ->
         return -len(match[2]), match[1]
 
     taken: set[int] = set()
-    best: dict[str, tuple[float, int, int]] = {}
+    best: dict[str, tuple[int, float, int, int]] = {}
     for _, equal in groupby(sorted(matches, key=rank), rank):
         kept = [(name, length, places) for name, length, places in equal if len(places - taken) / length >= least_coverage]
         for name, length, places in kept:
             taken |= places
-            found = len(places) / length, min(places), max(places)
-            best[name] = min(best.get(name, found), found, key=lambda m: (-m[0], m[1]))
-    return best
+            found = len(places), len(places) / length, min(places), max(places)
+            best[name] = min(best.get(name, found), found, key=lambda m: (-m[0], -m[1], m[2]))
+    return {name: found[1:] for name, found in best.items()}
 
 
 def find_notices(documents: DataFrame, notices: Mapping[str, Sequence[str]] | None = None,
@@ -165,20 +186,24 @@ def find_notices(documents: DataFrame, notices: Mapping[str, Sequence[str]] | No
     `notices` holds the templates of each license, `license_templates()` if not given.
 
     Returns one row per document and license found: doc_id, license, coverage, and start and
-    end of its best match in code points, the end exclusive.  In a short template, words that
-    no other license's short ones have must be there, and where matches overlap, the one with the most words
-    counts, then that with the highest coverage.  Words are runs
+    end of its best match in code points, the end exclusive.  In a short template, numbers and
+    words that no other license's short ones have must be there, and where matches overlap, the
+    one with the most words counts, then that with the highest coverage.  Words are runs
     of letters and digits, and A-Z equal a-z.  Null and empty texts hold no notice; repeated rows
     each count; further columns are ignored.
     """
-    templates = []
+    def word_hashes(text: str) -> np.ndarray:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return hash_words(data, np.array([0, len(data)]), _BREAKS).hashes
+
+    templates, numbers = [], set()
     for name, texts in sorted((license_templates() if notices is None else notices).items()):
         for text in texts:
-            data = np.frombuffer(text.encode(), np.uint8)
-            templates.append((name, hash_words(data, np.array([0, len(data)]), _BREAKS).hashes))
+            templates.append((name, word_hashes(text)))
+            numbers.update(word_hashes(" ".join(re.findall(r"[^\W_]*[0-9][^\W_]*", text))).tolist())
     vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(words for _, words in templates)]))
     users = Counter(word for _, word in {(name, word) for name, words in templates if len(words) <= SHORT_WORDS for word in words.tolist()})
-    own = [{word for word in words.tolist() if users[word] == 1} if len(words) <= SHORT_WORDS else set() for _, words in templates]
+    own = [{word for word in words.tolist() if users[word] == 1 or word in numbers} if len(words) <= SHORT_WORDS else set() for _, words in templates]
     belongs = [np.isin(vocabulary, words) for _, words in templates]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,8 +215,11 @@ def find_notices(documents: DataFrame, notices: Mapping[str, Sequence[str]] | No
                 words = hash_words(part, offsets[first:last + 1] - offsets[first], _BREAKS)
                 place = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
                 known = vocabulary[place] == words.hashes
+                seen = set(vocabulary[np.unique(place[known])].tolist())
                 matches: dict[int, list] = {}
                 for (name, template), needed, belonging in zip(templates, own, belongs, strict=True):
+                    if not needed <= seen:
+                        continue
                     inside = known & belonging[place]
                     count = np.concatenate([[0], np.cumsum(inside)])[words.row_starts]
                     for row in np.flatnonzero(np.diff(count) >= np.ceil(least_coverage * len(template))) if len(template) else ():

@@ -61,3 +61,14 @@ def test_license_texts_and_file_headers(spark):
     rows.append(("GPL-2.0", HEADERS["GPL-2.0"][0] + "; if not, see <https://www.gnu.org/licenses/>."))
     found = find_notices(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(rows)]
+
+
+def test_names_and_tags(spark):
+    texts = {"Released under the BSD 2-Clause License": "BSD-2-Clause", "Released under the BSD 3-Clause License": "BSD-3-Clause",
+             "// SPDX-License-Identifier: Apache-2.0\nint x;": "Apache-2.0", "License: MIT": "MIT", "MIT License\n\nCopyright": "MIT",
+             "It has the GNU General Public License v3.0.": "GPL-3.0", "This is GPLv3 code": "GPL-3.0",
+             "SPDX-License-Identifier: CC-BY-SA-4.0": "CC-BY-SA-4.0", "SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1",
+             "GNU Affero General Public License v3.0": "AGPL-3.0", "a license that people at MIT wrote": None,
+             "Released under the BSD 5-Clause License": None, "the general public has a license": None}
+    found = find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, name in enumerate(texts.values()) if name]
