@@ -4,6 +4,7 @@ and catalogue integrity checks."""
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.text import alnum_key, space_key
 from larder.operators.graph import connected_components
+from larder.session import ensure_checkpoint_dir
 
 
 # ----------------------------------------------------------------------------------
@@ -102,13 +104,25 @@ def cascade_remaining(customers: DataFrame, invoices: DataFrame, lines: DataFram
 # Renames
 
 def accepted_renames(renames: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split renames into accepted and rejected: a new code may not equal the code of an
-    item that is not itself being renamed."""
-    staying = items.select("item_code").join(renames.select(F.col("old_code").alias("item_code")),
-                                             "item_code", "left_anti")
-    clash = renames.join(staying, renames["new_code"] == staying["item_code"], "left_semi")
-    ok = renames.join(staying, renames["new_code"] == staying["item_code"], "left_anti")
-    return ok.select("old_code", "new_code"), clash.select("old_code", "new_code")
+    """Split renames into accepted and rejected, so that no two items end with the same code.
+
+    A rename is rejected if its new code belongs to an item that keeps it.  An item whose own
+    rename is rejected keeps its code too, so a whole chain of renames may go.  Of several
+    renames to one code, that of the smallest old code counts; of several of one item, that to
+    the smallest new code.  A rename to the same code is neither.
+    """
+    ensure_checkpoint_dir(items.sparkSession)
+    moves = renames.where(~F.col("old_code").eqNullSafe(F.col("new_code"))).select("old_code", "new_code")
+    of_item = moves.groupBy("old_code").agg(F.min("new_code").alias("new_code"))
+    first = of_item.groupBy("new_code").agg(F.min("old_code").alias("old_code")).select("old_code", "new_code").checkpoint()
+    kept = items.select(F.col("item_code").alias("node")).distinct().join(first.select(F.col("old_code").alias("node")), "node", "left_anti")
+    ok = first
+    if not first.join(kept, first["new_code"] == kept["node"], "left_semi").isEmpty():
+        # Each code has one rename from it and one to it at most, so connected renames are a chain or a circle.
+        chains = connected_components(first, "old_code", "new_code")
+        stuck = chains.join(chains.join(kept, "node", "left_semi").select("component").distinct(), "component", "left_semi")
+        ok = first.join(stuck.select(F.col("node").alias("old_code")), "old_code", "left_anti").select("old_code", "new_code")
+    return ok, moves.join(ok, ["old_code", "new_code"], "left_anti")
 
 
 def apply_renames(df: DataFrame, renames: DataFrame, column: str = "item_code") -> DataFrame:
@@ -254,6 +268,24 @@ def validate_item_uniqueness(items: DataFrame) -> DataFrame:
         .where(F.col("violation").isNotNull())
 
 
+def validate_active_items(items: DataFrame) -> DataFrame:
+    """The first violation of each enabled item against the other enabled ones: item_code, violation, conflict_with.
+
+    Checked in turn: an empty name, then a name (white space and case apart), SKU or invoice
+    alias that another item has.  `conflict_with` is the smallest such item.
+    """
+    rules = {"duplicate_name": space_key("item_name"), "duplicate_sku": F.trim(F.coalesce("sku", F.lit(""))),
+             "duplicate_alias": F.trim(F.coalesce("invoice_alias", F.lit("")))}
+    base = items.where(~F.coalesce("disabled", F.lit(False))).select("item_code", *[key.alias(rule) for rule, key in rules.items()])
+    empty = base.where(F.col("duplicate_name") == "").select("item_code", F.lit(0).alias("at"), F.lit("empty_name").alias("violation"),
+                                                             F.lit(None).cast("string").alias("conflict_with"))
+    found = [_other_min(base.select("item_code", rule).where(F.col(rule) != ""), rule).where(F.col("_other").isNotNull())
+             .select("item_code", F.lit(at).alias("at"), F.lit(rule).alias("violation"), F.col("_other").alias("conflict_with"))
+             for at, rule in enumerate(rules, 1)]
+    return reduce(DataFrame.unionByName, found, empty).groupBy("item_code").agg(
+        F.min(F.struct("at", "violation", "conflict_with")).alias("v")).select("item_code", "v.violation", "v.conflict_with")
+
+
 def duplicate_item_clusters(items: DataFrame) -> DataFrame:
     """Connected clusters of items linked by a shared barcode or equal name key.
 

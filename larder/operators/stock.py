@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import DEC, count_value, parse_sheet_date, plain_decimal, round_half_up, whole_part
 from larder.functions.text import space_key, trimmed
-from larder.operators.common import MAIN_STORE
+from larder.operators.common import MAIN_STORE, STANDARD_SELLING, latest_rate
 from larder.operators.numbering import ordinal, running_sum
 
 KEY = ["item_code", "warehouse"]
@@ -233,6 +233,21 @@ def resolve_valuation_rate(sheet: DataFrame, items: DataFrame) -> DataFrame:
         valuation_rate(cost, F.col("standard_rate"), F.col("counted")).alias("valuation_rate"))
 
 
+def item_rates(items: DataFrame, prices: DataFrame, policy: str = "selling") -> DataFrame:
+    """The valuation rate of each item for stock posted without a known cost: item_code, valuation_rate.
+
+    `selling` takes the latest standard selling price if it is above zero, else 1; `flat` takes 1.
+    """
+    codes = items.select("item_code").where(F.col("item_code").isNotNull()).distinct()
+    one = F.lit(1).cast(DEC)
+    if policy == "flat":
+        return codes.select("item_code", one.alias("valuation_rate"))
+    if policy != "selling":
+        raise ValueError(f"unknown rate policy {policy!r}")
+    rates = codes.join(latest_rate(prices, STANDARD_SELLING), "item_code", "left")
+    return rates.select("item_code", F.when(F.col("rate") > 0, F.col("rate").cast(DEC)).otherwise(one).alias("valuation_rate"))
+
+
 def post_stock_reconciliation(sheet: DataFrame, items: DataFrame, bins: DataFrame,
                               warehouse: str = MAIN_STORE, lines_per_voucher: int = 50) -> DataFrame:
     """Reconciliation lines setting absolute stock per matched item, numbered 50 per voucher."""

@@ -54,6 +54,11 @@ def validate_item_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     return M.validate_item_uniqueness(load(spark, root, "item_master"))
 
 
+def validate_active_items(spark: SparkSession, root: str) -> DataFrame:
+    """The first uniqueness violation of each enabled item among the enabled ones."""
+    return M.validate_active_items(load(spark, root, "item_master"))
+
+
 def duplicate_item_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of items linked by shared barcodes or equal names."""
     return M.duplicate_item_clusters(load(spark, root, "item_master"))

@@ -6,6 +6,8 @@ Each takes (spark, root, out_root) and returns the run folder it wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +19,51 @@ from larder.operators import matching as J
 from larder.operators import orders as O
 from larder.operators import stock as S
 from larder.operators.common import AS_OF, STANDARD_SELLING, as_date
-from larder.sources.snapshots import new_run_dir, write_manifest, write_tables
+from larder.session import work_dir
+from larder.sources.snapshots import new_run_dir, read_manifest, write_manifest, write_tables
 from larder.sources.tables import load, price_feed_text, stock_sheet_text
 from larder.streaming import events as E
 
 
+#: The tables of an export bundle and their keys, in the order in which an import loads them.
+BUNDLED = (("item_master", "item_code"), ("item_prices", "name"))
+
+
 def publish_bundle(spark: SparkSession, root: str, out_root: str) -> str:
     """Export the catalogue and prices as one JSON file set per table, manifest last."""
     run = new_run_dir(out_root)
-    tables, failed = {}, []
-    for name, key in (("item_master", "item_code"), ("item_prices", "name")):
+    counts, failed = {}, []
+    for name, key in BUNDLED:
         try:
-            tables[name] = M.bundle_records(load(spark, root, name), name, key).select("name", "record")
-        except Exception:  # a table that cannot be read is recorded and the export goes on
+            counts.update(write_tables(run, {name: M.bundle_records(load(spark, root, name), name, key).select("name", "record")}, "json"))
+        except Exception:  # a table that cannot be read or written is recorded and the export goes on
             failed.append(name)
-    counts = write_tables(run, tables, "json")
     write_manifest(spark, run, counts, failed)
     return run
 
 
+def publish_import(spark: SparkSession, root: str, out_root: str, bundle: str) -> str:
+    """The tables under `root` with the records of an exported bundle, the run folder `bundle`, merged into them.
+
+    Records replace the row of their key or add one, and unreadable ones are left out; the
+    manifest counts all three.  Rows keep the time of their last change, and new ones get the
+    time of the import.
+    """
+    exported = read_manifest(spark, bundle)["tables"]
+    targets = [(name, key, load(spark, root, name)) for name, key in BUNDLED if name in exported]
+    if not targets:
+        raise ValueError(f"{bundle} holds none of the tables {', '.join(name for name, _ in BUNDLED)}")
+    records = reduce(DataFrame.unionByName, [
+        spark.read.schema("name string, record string").json(f"{bundle}/{name}").withColumn("table_name", F.lit(name)) for name, _, _ in targets])
+    counted, merged = M.import_bundle(records, targets)
+    tables = {}
+    for name, key, target in targets:
+        changed = target.groupBy(key).agg(F.max("modified").alias("modified"))
+        now = F.current_timestamp().cast("timestamp_ntz")
+        tables[name] = merged[name].join(changed, key, "left").withColumn("modified", F.coalesce("modified", now)).select(target.columns)
+    return _publish(spark, out_root, tables, records={r.table_name: {k: r[k] for k in ("created", "updated", "failed")} for r in counted.collect()})
+
+
 def publish_sheet_quarantine(spark: SparkSession, root: str, out_root: str) -> str:
     """Valid count-sheet rows and rejected rows (with every reason) to separate outputs."""
     sheet = stock_sheet_text(spark, root)
@@ -273,10 +301,12 @@ def publish_barcode_index(spark: SparkSession, root: str, out_root: str) -> str:
 
 
 def publish_pos_documents(spark: SparkSession, root: str, out_root: str) -> str:
-    """Invoices, payments and stock issues from the closed POS orders in the event stream."""
-    from larder.streaming.events import pos_documents
-    booked = pos_documents(spark, root)
-    return _publish(spark, out_root, {f"{kind}s": booked.where(F.col("doc_type") == kind) for kind in ("invoice", "payment", "stock_issue")})
+    """Invoices with their lines, payments and stock issues from the closed POS orders in the event stream."""
+    orders = E.pos_order_stream(spark, root, work_dir(spark, "streams", "pos_documents"))
+    lines = E.pos_order_lines(orders, load(spark, root, "item_master"))
+    booked = E.booked_orders(orders, lines)
+    tables = {f"{kind}s": booked.where(F.col("doc_type") == kind) for kind in ("invoice", "payment", "stock_issue")}
+    return _publish(spark, out_root, tables | {"invoice_lines": lines})
 
 
 def publish_event_movements(spark: SparkSession, root: str, out_root: str) -> str:

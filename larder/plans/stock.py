@@ -60,6 +60,11 @@ def resolve_valuation_rate(spark: SparkSession, root: str) -> DataFrame:
     return S.resolve_valuation_rate(stock_sheet_text(spark, root), load(spark, root, "item_master"))
 
 
+def resolve_selling_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Valuation rate of every item from its selling price."""
+    return S.item_rates(load(spark, root, "item_master"), load(spark, root, "item_prices"))
+
+
 def post_stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Main-store reconciliation lines from the count sheet."""
     return S.post_stock_reconciliation(stock_sheet_text(spark, root), load(spark, root, "item_master"),

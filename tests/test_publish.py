@@ -91,6 +91,40 @@ def test_pos_documents_balance(spark, root, tmp_path):
     issues = spark.read.parquet(f"{run}/stock_issues")
     assert inv.count() == pay.count() == inv.join(pay, "order_guid").count() > 0
     assert issues.join(inv, "order_guid", "left_anti").isEmpty() and not issues.isEmpty()
+    lines = spark.read.parquet(f"{run}/invoice_lines").groupBy("order_guid").agg(F.sum("amount").alias("total"))
+    assert inv.join(lines, "order_guid", "left").where(F.col("amount") != F.coalesce("total", F.lit(0))).isEmpty()
+
+
+def test_import_writes_the_merged_tables_and_a_second_one_adds_nothing(spark, root, tmp_path):
+    bundle = P.publish_bundle(spark, root, str(tmp_path / "bundle"))
+    smaller = tmp_path / "smaller"
+    for name, key in P.BUNDLED:
+        load(spark, root, name).where(~F.col(key).endswith("0")).write.parquet(f"{smaller}/{name}.parquet")
+    once = P.publish_import(spark, str(smaller), str(tmp_path / "once"), bundle)
+    for name, key in P.BUNDLED:
+        source = load(spark, root, name).where(F.col(key).isNotNull()).drop("modified")
+        got = spark.read.parquet(f"{once}/{name}")
+        assert sorted(map(str, got.where(F.col(key).isNotNull()).select(source.columns).collect())) == sorted(map(str, source.collect()))
+        assert got.where("modified is null").isEmpty()
+        got.write.parquet(f"{tmp_path}/merged/{name}.parquet")
+    counts = read_manifest(spark, once)["records"]
+    assert counts["item_master"]["created"] > 0 and counts["item_master"]["updated"] > 0
+    twice = P.publish_import(spark, str(tmp_path / "merged"), str(tmp_path / "twice"), bundle)
+    assert all(c["created"] == 0 for c in read_manifest(spark, twice)["records"].values())
+    assert all(read_manifest(spark, run)["tables"] == read_manifest(spark, once)["tables"] for run in (once, twice))
+
+
+def test_export_goes_on_after_a_table_that_fails_while_it_is_written(spark, root, tmp_path, monkeypatch):
+    written = P.write_tables
+
+    def failing(run, tables, fmt="parquet"):
+        if "item_master" in tables:
+            raise OSError("made up for this test")
+        return written(run, tables, fmt)
+
+    monkeypatch.setattr(P, "write_tables", failing)
+    manifest = read_manifest(spark, P.publish_bundle(spark, root, str(tmp_path / "bundle")))
+    assert manifest["failed"] == ["item_master"] and manifest["tables"]["item_prices"] > 0
 
 
 def test_opening_stock_leaves_other_warehouses_alone(spark, root, tmp_path):
