@@ -1,5 +1,6 @@
 """Stream results don't depend on how events arrive; numbering doesn't depend on partitions."""
 
+import decimal
 import os
 
 import pytest
@@ -51,3 +52,30 @@ def test_numbers_of_a_table_too_large_to_sample_whole(spark, partitions, monkeyp
         assert summed.where("total = total2 AND more IS NOT NULL").count() == 400_000
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_batch_reads_only_the_events_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(S, "EVENTS_PER_CALL", 2)
+    table = tmp_path / "tables" / "log.parquet"
+    table.mkdir(parents=True)
+    schema = "event_id long, doc string, n decimal(18,4), note struct<a: string, b: array<int>>"
+    files = [[(i, "old" if i else None, decimal.Decimal("1.5"), ("é\n", [1, None])) for i in range(6)],
+             [(6, "new", None, None)], [(6, "new", None, None), (7, "new", decimal.Decimal(2), (None, []))]]
+    read = []
+
+    def derive(events):
+        read.append(sorted(r.event_id for r in events.collect()))
+        return events
+
+    for i, rows in enumerate(files):
+        part = tmp_path / f"part{i}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(part))
+        file = next(part.glob("*.parquet"))
+        os.utime(file, (1_000_000 + i, 1_000_000 + i))
+        os.link(file, table / f"{i}.parquet")
+        if i:  # the first two files arrive together, the last one after a restart
+            found = S.keep_current(S.table_stream(spark, str(tmp_path / "tables"), "log"), "doc", derive, str(tmp_path / "out"))
+    assert read == [[1, 2, 3, 4, 5], [6], [6, 7]]
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, spark.createDataFrame(
+        [r for r in files[0] if r[1]] + files[2], schema).select(found.columns).collect()))
