@@ -79,3 +79,13 @@ def test_a_batch_reads_only_the_events_of_its_keys(spark, tmp_path, monkeypatch)
     assert read == [[1, 2, 3, 4, 5], [6], [6, 7]]
     assert sorted(map(repr, found.collect())) == sorted(map(repr, spark.createDataFrame(
         [r for r in files[0] if r[1]] + files[2], schema).select(found.columns).collect()))
+
+
+def test_invoice_movements_need_no_python(spark, capsys):
+    rows = [(1, "A", 1, "cancel"), (2, "A", 1, "submit"), (2, "A", 1, "submit"), (3, "A", 2, "cancel"), (4, "A", None, "submit"), (5, "A", None, "cancel")]
+    events = spark.createDataFrame(rows, "event_id long, doc_name string, line_idx int, action string").selectExpr(
+        "*", "'Sales Invoice' doctype", "true update_stock", "'x' item_code", "'w' warehouse", "2.5BD qty", "timestamp '2026-01-01' ts")
+    found = S.invoice_movements(events)
+    assert sorted((r.event_id, r.qty_change) for r in found.collect()) == [(1, 2.5), (2, -2.5), (4, -2.5), (5, 2.5)]
+    found.explain()
+    assert "Pandas" not in capsys.readouterr().out
