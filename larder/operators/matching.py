@@ -3,30 +3,35 @@
 Cheap exact matches run first and fuzzy matching only sees what is left.  Fuzzy
 candidates come from equi-joins that lose no qualifying pair (blocking): brand
 containment is tested on distinct brands through their substrings, and size fit
-through equal size text or adjacent log-scale gram buckets.  Only candidate
-pairs reach the similarity UDF; nothing compares every item with every row.
+through equal size text or adjacent log-scale gram buckets.  Texts that meet are
+compared from the highest bound on their similarity down, until none can be better.
 """
 
 from __future__ import annotations
 
+import difflib
 import math
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from larder.functions import barcodes as B
 from larder.functions.numbers import DEC, SIGNED_DECIMAL, round_half_up
-from larder.functions.similarity import best_similarity, similarity
+from larder.functions.similarity import similarity
 from larder.functions.sizes import grams
 from larder.functions.text import substrings, trimmed, words_key
 from larder.operators.catalog import conform_price_feed, strip_brand
 from larder.operators.common import STANDARD_SELLING, latest_rate
-from larder.operators.names import closest_names
+from larder.operators.names import NAME_BLOCK, closest_names, ratio_bounds
 
 SIZE_TOLERANCE = 0.06
 FUZZY_CUTOFF = 0.45
+#: Item texts of one brand and size that are compared in one task.
+ITEMS_PER_TASK = 4096
 CLOSEST_NAME_CUTOFF = 0.72
 
 
@@ -100,40 +105,75 @@ def _size_keys(size_text: Column, g: Column, spread: bool) -> Column:
     return F.when(g > 0, F.concat(text_key, buckets)).otherwise(text_key)
 
 
-def fuzzy_candidates(items: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every (item, feed row) pair whose brands and sizes fit, and nothing else."""
-    it = items.select("item_code", norm(F.col("brand")).alias("eb"),
-                      norm(strip_brand(F.col("item_name"), trimmed(F.coalesce("brand", F.lit(""))))).alias("itext"),
-                      norm(F.col("package_size")).alias("isize"), grams(F.col("package_size")).alias("ig"))
-    fd = feed.select("feed_row", norm(F.col("brand")).alias("cb"), norm(F.col("description")).alias("fdesc"),
-                     norm(F.col("expanded")).alias("fexp"), norm(F.col("pos")).alias("fpos"),
-                     norm(F.col("size")).alias("fsize"), grams(F.col("size")).alias("fg"))
-    itk = it.select("*", F.explode(_size_keys(F.col("isize"), F.col("ig"), True)).alias("sk"))
-    fdk = fd.select("*", F.explode(_size_keys(F.col("fsize"), F.col("fg"), False)).alias("sk"))
-    pairs = _brand_pairs(it.select("eb"), fd.select("cb"))
-    named = itk.where(F.col("eb") != "").join(pairs, "eb").join(fdk.where(F.col("cb") != ""), ["cb", "sk"])
-    any_feed = itk.where(F.col("eb") == "").join(fdk, "sk")
-    any_item = itk.where(F.col("eb") != "").join(fdk.where(F.col("cb") == ""), "sk")
-    cols = ["item_code", "itext", "isize", "ig", "feed_row", "fdesc", "fexp", "fpos", "fsize", "fg"]
-    cand = named.select(*cols).unionByName(any_feed.select(*cols)).unionByName(any_item.select(*cols))
-    fits = (F.col("isize") == F.col("fsize")) | (
-        (F.col("ig") > 0) & (F.col("fg") > 0)
-        & (F.abs(F.col("ig") - F.col("fg")) / F.greatest("ig", "fg") <= SIZE_TOLERANCE))
-    return cand.where(fits).dropDuplicates(["item_code", "feed_row"])
+def _best_rows(items: pa.Table, rows: pa.Table, cutoff: float) -> pa.Table:
+    """For each item text the most similar text of the rows whose size fits; ties go to the smallest feed_row."""
+    texts, sizes = items["itext"].to_pylist(), items["ig"].to_numpy()
+    best = [(cutoff, -math.inf)] * len(texts)
+    matcher = difflib.SequenceMatcher(None)
+    by_text = len(texts) > 0 and items["size_key"][0].as_py().startswith("s:")
+    for first in range(0, rows.num_rows, NAME_BLOCK):
+        block = rows.slice(first, NAME_BLOCK)
+        known, numbers, grams_of = block["text"].to_pylist(), block["feed_row"].to_pylist(), block["fg"].to_numpy()
+        fits = {}
+        for size in np.unique(sizes):
+            close = (size > 0) & (grams_of > 0) & (np.abs(size - grams_of) <= SIZE_TOLERANCE * np.maximum(size, grams_of) * (1 + 1e-9))
+            close[close] = np.abs(size - grams_of[close]) / np.maximum(size, grams_of[close]) <= SIZE_TOLERANCE
+            # Sizes of equal text that are also close in grams have met by their grams.
+            fits[size] = np.flatnonzero(~close if by_text else close)
+        if not any(map(len, fits.values())):
+            continue
+        for i, bound in enumerate(ratio_bounds(texts, known)):
+            if not texts[i]:
+                bound = np.array([not text for text in known], float)  # two empty texts are equal
+            near = fits[sizes[i]]
+            near = near[bound[near] >= best[i][0]]
+            for j in near[np.argsort(-bound[near], kind="stable")]:
+                if bound[j] < best[i][0]:
+                    break
+                matcher.set_seqs(texts[i], known[j])
+                best[i] = max(best[i], (matcher.ratio(), -numbers[j]))
+    found = [i for i, (_, number) in enumerate(best) if number > -math.inf]
+    return items.select(["eb", "itext", "isize", "ig"]).take(pa.array(found, pa.int64())).append_column(
+        "feed_row", pa.array([-best[i][1] for i in found], pa.int64())).append_column(
+        "score", pa.array([best[i][0] for i in found], pa.float64()))
 
 
 def match_fuzzy_brand_size(items: DataFrame, feed: DataFrame, cutoff: float = FUZZY_CUTOFF) -> DataFrame:
-    """Best fitting feed row per enabled item with description similarity >= ``cutoff``."""
-    cand = fuzzy_candidates(items.where(~F.col("disabled")), feed)
-    # spread the distinct texts over a fixed number of tasks before the Python scoring
-    parts = int(cand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = cand.select("itext", "fdesc", "fexp", "fpos").distinct().repartition(parts)
-    scores = texts.select("*", best_similarity(F.col("itext"), [F.col("fdesc"), F.col("fexp"), F.col("fpos")],
-                                               cutoff).alias("score"))
-    scored = cand.join(scores, ["itext", "fdesc", "fexp", "fpos"]).select("item_code", "feed_row", "score")
-    return (scored.where(F.col("score") >= cutoff).groupBy("item_code")
-            .agg(F.max_by(F.struct("feed_row", "score"), F.struct("score", (-F.col("feed_row")).alias("r")))
-                 .alias("m"))
+    """Best fitting feed row per enabled item with description similarity >= ``cutoff``.
+
+    Distinct texts meet in groups by brand and size, and only the best row of each leaves its
+    group, so pairs are never stored.
+    """
+    unread = F.lit(-1.0)  # a size that doesn't read in grams
+    it = items.where(~F.col("disabled")).select(
+        "item_code", norm(F.col("brand")).alias("eb"),
+        norm(strip_brand(F.col("item_name"), trimmed(F.coalesce("brand", F.lit(""))))).alias("itext"),
+        norm(F.col("package_size")).alias("isize"), F.coalesce(grams(F.col("package_size")), unread).alias("ig"))
+    fd = (feed.select("feed_row", norm(F.col("brand")).alias("cb"), norm(F.col("size")).alias("fsize"),
+                      F.coalesce(grams(F.col("size")), unread).alias("fg"),
+                      F.explode(F.array_distinct(F.array(*[norm(F.col(c)) for c in ("description", "expanded", "pos")]))).alias("text"))
+          .groupBy("cb", "fsize", "fg", "text").agg(F.min("feed_row").cast("bigint").alias("feed_row")))
+    # Feed rows stand under their brand and under "*", where items without a brand meet them all.
+    own = it.select("eb").distinct()
+    brands = (_brand_pairs(own, fd.select("cb")).select("eb", F.col("cb").alias("brand_key"))
+              .unionByName(own.select("eb", F.when(F.col("eb") == "", "*").otherwise("").alias("brand_key"))))
+    asked = (it.drop("item_code").distinct().join(brands, "eb")
+             .withColumn("size_key", F.explode(_size_keys(F.col("isize"), F.col("ig"), True))))
+    known = (fd.select("text", "feed_row", "fg", F.explode(F.array("cb", F.lit("*"))).alias("brand_key"),
+                       _size_keys(F.col("fsize"), F.col("fg"), False).alias("size_keys"))
+             .select("text", "feed_row", "fg", "brand_key", F.explode("size_keys").alias("size_key")))
+    group = ["brand_key", "size_key"]
+    blocks = asked.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / ITEMS_PER_TASK).alias("blocks"))
+    key = [*group, "block"]
+    # A stated number of partitions keeps adaptive execution from folding these small rows into one slow task.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = asked.join(blocks, group).withColumn("block", F.pmod(F.xxhash64("itext"), "blocks")).drop("blocks")
+    right = known.join(blocks, group).withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).drop("blocks")
+    found = left.repartition(tasks, *key).groupBy(*key).cogroup(right.repartition(tasks, *key).groupBy(*key)).applyInArrow(
+        lambda some, rows: _best_rows(some, rows, cutoff), "eb string, itext string, isize string, ig double, feed_row bigint, score double")
+    best = F.max_by(F.struct("feed_row", "score"), F.struct("score", (-F.col("feed_row")).alias("r"))).alias("m")
+    text = ["eb", "itext", "isize", "ig"]
+    return (it.join(found.groupBy(*text).agg(best).select(*text, "m.*"), text).groupBy("item_code").agg(best)
             .select("item_code", "m.feed_row", "m.score"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import difflib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,31 +42,35 @@ def _character_marks(names: list[str], places: dict[tuple[str, int], int]) -> tu
     return np.array(rows, np.int64), np.array(columns, np.int64), beyond
 
 
-def _best_in_block(queries: list[str], names: list[str], cutoff: float) -> list[tuple[str, str, float]]:
-    """For each query the name of highest ratio, of those that reach the cutoff; ties go to the greatest name."""
+def ratio_bounds(queries: list[str], names: list[str]) -> Iterator[np.ndarray]:
+    """For each query, how similar each of the names can be to it at most."""
     places: dict[tuple[str, int], int] = {}
     marks = [_character_marks(side, places) for side in (queries, names)]
     tables = [np.zeros((len(side), len(places)), np.float32) for side in (queries, names)]
     for table, (rows, columns, _) in zip(tables, marks, strict=True):
         table[rows, columns] = 1
     lengths = [np.array([len(name) for name in side], np.float32) for side in (queries, names)]
-    matcher, found = difflib.SequenceMatcher(None), []
     for first in range(0, len(queries), _ROWS):
         rows = slice(first, first + _ROWS)
         shared = tables[0][rows] @ tables[1].T + np.minimum(marks[0][2][rows, None], marks[1][2])
         # Single precision may round a bound down by a hair.
-        bounds = 2 * shared / np.maximum(lengths[0][rows, None] + lengths[1], 1) + 1e-5
-        for query, bound in zip(queries[rows], bounds, strict=True):
-            best = (cutoff, "")
-            matcher.set_seq2(query)
-            near = np.flatnonzero(bound >= cutoff)
-            for i in near[np.argsort(-bound[near], kind="stable")]:
-                if bound[i] < best[0]:
-                    break
-                matcher.set_seq1(names[i])
-                best = max(best, (matcher.ratio(), names[i]))
-            if best[1]:
-                found.append((query, best[1], best[0]))
+        yield from 2 * shared / np.maximum(lengths[0][rows, None] + lengths[1], 1) + 1e-5
+
+
+def _best_in_block(queries: list[str], names: list[str], cutoff: float) -> list[tuple[str, str, float]]:
+    """For each query the name of highest ratio, of those that reach the cutoff; ties go to the greatest name."""
+    matcher, found = difflib.SequenceMatcher(None), []
+    for query, bound in zip(queries, ratio_bounds(queries, names), strict=True):
+        best = (cutoff, "")
+        matcher.set_seq2(query)
+        near = np.flatnonzero(bound >= cutoff)
+        for i in near[np.argsort(-bound[near], kind="stable")]:
+            if bound[i] < best[0]:
+                break
+            matcher.set_seq1(names[i])
+            best = max(best, (matcher.ratio(), names[i]))
+        if best[1]:
+            found.append((query, best[1], best[0]))
     return found
 
 
