@@ -4,6 +4,7 @@ import decimal
 
 import pytest
 
+from larder.functions.similarity import ratio
 from larder.operators import catalog as C
 from larder.operators import matching as J
 
@@ -51,6 +52,24 @@ def test_fuzzy_match_needs_brand_and_size(items, feed):
     assert found == {"exact": 3, "short": 4, "grams": 1, "no brand": 6}
 
 
+def test_fuzzy_match_equals_scoring_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(J, "ITEMS_PER_TASK", 3)
+    words, brands, sizes = ["lentils", "green", "tea", "dried", ""], ["", "sadaf", "sadaf gold", "puck"], [("100 g", 100), ("105 g", 105), ("1 box", 0)]
+    items = [(f"{i}", f"{words[i % 5]} {words[i % 4]}".strip(), brands[i % 4], sizes[i % 3]) for i in range(60)]
+    rows = [(i, f"{words[i * 3 % 5]} {words[i % 3]}".strip(), brands[i * 7 % 4], sizes[i // 2 % 3]) for i in range(40)]
+    expected = {}
+    for code, name, brand, (size, grams) in items:
+        fitting = [(ratio(name, text), -n) for n, text, other, (other_size, g) in rows for text in (text, "tea")
+                   if (brand in other or other in brand) and (size == other_size or (g and grams))]
+        if fitting and max(fitting)[0] >= 0.45:
+            expected[code] = (-max(fitting)[1], max(fitting)[0])
+    found = J.match_fuzzy_brand_size(
+        spark.createDataFrame([(c, n, b, s[0], False) for c, n, b, s in items], "item_code string, item_name string, brand string, package_size string, disabled boolean"),
+        spark.createDataFrame([(n, b, s[0], t, t, "tea") for n, t, b, s in rows], "feed_row bigint, brand string, size string, description string, expanded string, pos string"))
+    assert {r.item_code: (r.feed_row, r.score) for r in found.collect()} == expected
+    assert len(expected) > 40
+
+
 def test_price_sync_decides_by_the_current_price(spark, items, feed):
     prices = spark.sql("""SELECT * FROM VALUES
         ('a', 'exact', 'Standard Selling', 3.99BD, TIMESTAMP_NTZ '2026-01-02 00:00:00'),
