@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import history as H
 from larder.sources.tables import load
@@ -12,7 +13,8 @@ from larder.streaming import events as E
 def sales_without_stock(spark: SparkSession, root: str) -> DataFrame:
     """Invoice lines that sold more than their warehouse held at that moment."""
     return H.sales_without_stock(load(spark, root, "stock_ledger"), E.invoice_stock_stream(spark, root),
-                                 E.lot_stock_stream(spark, root), load(spark, root, "doc_events"))
+                                 E.lot_stock_stream(spark, root),
+                                 load(spark, root, "doc_events").where(F.col("doctype") == "Item Lot"))
 
 
 def stock_at_lot_receipt(spark: SparkSession, root: str) -> DataFrame:
