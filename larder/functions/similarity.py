@@ -40,38 +40,3 @@ _ratio = _ratio_udf.asNondeterministic()
 def similarity(a: Column, b: Column) -> Column:
     """Column expression for ``ratio(a, b)``."""
     return _ratio(a, b)
-
-
-def _at_least(matcher: difflib.SequenceMatcher, cutoff: float) -> float:
-    """The ratio when it can reach ``cutoff`` (cheap upper bounds first), else 0.0.
-
-    ``real_quick_ratio`` and ``quick_ratio`` never underestimate ``ratio``, so a
-    pair they rule out cannot reach the cutoff and skipping it loses nothing.
-    """
-    if matcher.real_quick_ratio() < cutoff or matcher.quick_ratio() < cutoff:
-        return 0.0
-    r = matcher.ratio()
-    return r if r >= cutoff else 0.0
-
-
-def best_similarity(a: Column, candidates: list[Column], cutoff: float) -> Column:
-    """The highest ``ratio(a, c)`` over ``candidates`` that reaches ``cutoff``, else 0.0.
-
-    One pandas UDF pass over all candidate texts; exact for every score >= cutoff.
-    """
-    @F.pandas_udf(DoubleType())
-    def best(x: pd.Series, *ys: pd.Series) -> pd.Series:
-        matcher = difflib.SequenceMatcher(None)
-        out = []
-        for i, s in enumerate(x):
-            s = s if isinstance(s, str) else ""
-            top = 0.0
-            for y in ys:
-                t = y.iat[i] if isinstance(y.iat[i], str) else ""
-                matcher.set_seqs(s, t)
-                top = max(top, _at_least(matcher, cutoff))
-            out.append(top)
-        return pd.Series(out, dtype="float64")
-
-    return best.asNondeterministic()(a, *candidates)
-
