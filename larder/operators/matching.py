@@ -27,6 +27,7 @@ from larder.functions.text import substrings, trimmed, words_key
 from larder.operators.catalog import conform_price_feed, strip_brand
 from larder.operators.common import STANDARD_SELLING, latest_rate
 from larder.operators.names import NAME_BLOCK, closest_names, ratio_bounds
+from larder.session import stored
 
 SIZE_TOLERANCE = 0.06
 FUZZY_CUTOFF = 0.45
@@ -69,10 +70,9 @@ def match_barcode_variants(items: DataFrame, feed: DataFrame) -> DataFrame:
           .select("item_code", F.posexplode("barcodes").alias("bpos", "barcode"))
           .select("item_code", "bpos", "barcode", F.posexplode(B.variants(B.digits(F.col("barcode"))))
                   .alias("vpos", "variant")))
-    return (bc.join(owners, "variant").groupBy("item_code")
-            .agg(F.min_by(F.struct("feed_row", "barcode", "variant", "competing_rows"),
-                          F.struct("bpos", "vpos")).alias("m"))
-            .select("item_code", "m.*"))
+    # One aggregate a column, so that columns nobody asks for are neither counted nor moved.
+    return bc.join(owners, "variant").groupBy("item_code").agg(*[
+        F.min_by(c, F.struct("bpos", "vpos")).alias(c) for c in ("feed_row", "barcode", "variant", "competing_rows")])
 
 
 # ----------------------------------------------------------------------------------
@@ -155,15 +155,16 @@ def match_fuzzy_brand_size(items: DataFrame, feed: DataFrame, cutoff: float = FU
           .groupBy("cb", "fsize", "fg", "text").agg(F.min("feed_row").cast("bigint").alias("feed_row")))
     # Feed rows stand under their brand and under "*", where items without a brand meet them all.
     own = it.select("eb").distinct()
-    brands = (_brand_pairs(own, fd.select("cb")).select("eb", F.col("cb").alias("brand_key"))
+    brands = (_brand_pairs(own, feed.select(norm(F.col("brand")).alias("cb"))).select("eb", F.col("cb").alias("brand_key"))
               .unionByName(own.select("eb", F.when(F.col("eb") == "", "*").otherwise("").alias("brand_key"))))
-    asked = (it.drop("item_code").distinct().join(brands, "eb")
+    asked = (stored(it.drop("item_code").distinct().join(brands, "eb"), "matching", "asked")
              .withColumn("size_key", F.explode(_size_keys(F.col("isize"), F.col("ig"), True))))
     known = (fd.select("text", "feed_row", "fg", F.explode(F.array("cb", F.lit("*"))).alias("brand_key"),
                        _size_keys(F.col("fsize"), F.col("fg"), False).alias("size_keys"))
              .select("text", "feed_row", "fg", "brand_key", F.explode("size_keys").alias("size_key")))
     group = ["brand_key", "size_key"]
-    blocks = asked.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / ITEMS_PER_TASK).alias("blocks"))
+    # Stored, so that this short table is sent to the feed's texts instead of both being shuffled.
+    blocks = stored(asked.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / ITEMS_PER_TASK).alias("blocks")), "matching", "blocks")
     key = [*group, "block"]
     # A stated number of partitions keeps adaptive execution from folding these small rows into one slow task.
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -233,7 +234,8 @@ def sync_pos_prices(items: DataFrame, feed_raw: DataFrame, prices: DataFrame) ->
     """New standard selling price per enabled item: barcode match first, then fuzzy."""
     feed = conform_price_feed(feed_raw)
     enabled = items.where(~F.col("disabled"))
-    bc = match_barcode_variants(enabled, feed).select("item_code", "feed_row", F.lit("barcode").alias("method"))
+    bc = stored(match_barcode_variants(enabled, feed).select("item_code", "feed_row", F.lit("barcode").alias("method")),
+                "matching", "barcodes")
     rest = enabled.join(bc.select("item_code"), "item_code", "left_anti")
     fz = match_fuzzy_brand_size(rest, feed).select("item_code", "feed_row", F.lit("fuzzy").alias("method"))
     matches = bc.unionByName(fz).join(feed.select("feed_row", F.col("price").alias("new_rate")), "feed_row")

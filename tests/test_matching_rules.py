@@ -84,3 +84,9 @@ def test_price_sync_decides_by_the_current_price(spark, items, feed):
         "grams": ("fuzzy", price("5.00"), "insert"), "far size": ("none", None, "unmatched"),
         "no brand": ("fuzzy", price("1.10"), "insert"),
     }
+
+
+def test_price_sync_matches_barcodes_once(spark, items, feed):
+    prices = spark.createDataFrame([], "name string, item_code string, price_list string, price_list_rate decimal(18,4), modified timestamp_ntz")
+    plan = J.sync_pos_prices(items, feed, prices)._jdf.queryExecution().optimizedPlan().toString()
+    assert "variant" not in plan  # the matches are read back wherever the sync needs them
