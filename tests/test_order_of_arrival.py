@@ -89,3 +89,10 @@ def test_invoice_movements_need_no_python(spark, capsys):
     assert sorted((r.event_id, r.qty_change) for r in found.collect()) == [(1, 2.5), (2, -2.5), (4, -2.5), (5, 2.5)]
     found.explain()
     assert "Pandas" not in capsys.readouterr().out
+
+
+def test_many_small_files_are_read_in_one_batch(spark, tmp_path):
+    spark.range(0, 70, 1, 70).write.parquet(str(tmp_path / "log.parquet"))
+    out = str(tmp_path / "out")
+    assert spark.read.parquet(S.run_to_parquet(S.table_stream(spark, str(tmp_path), "log"), out)).count() == 70
+    assert [name for name in os.listdir(f"{out}/_checkpoint/commits") if name.isdigit()] == ["0"]
