@@ -42,6 +42,17 @@ def test_pieces_hold_the_tokenizers_ids(spark, definition, monkeypatch):
         assert all(r.start == sum(p.length for p in own[:r.piece]) for r in own)
 
 
+def test_remembered_chunks_are_looked_up_once(definition, monkeypatch):
+    calls, look_up = [], tokens.pc.index_in
+    monkeypatch.setattr(tokens.pc, "index_in", lambda *args: calls.append(1) or look_up(*args))
+    encoder, plain = tokens.TokenEncoder(definition), Tokenizer.from_file(FILE)
+    for text in ("one two one", "two three one"):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, bounds = encoder.encode(data, np.array([0, len(data)]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids and bounds.tolist() == [0, len(ids)]
+    assert len(calls) == 2
+
+
 def check_packing(rows, capacity):
     sequences = {}
     for r in rows:
