@@ -96,3 +96,10 @@ def test_many_small_files_are_read_in_one_batch(spark, tmp_path):
     out = str(tmp_path / "out")
     assert spark.read.parquet(S.run_to_parquet(S.table_stream(spark, str(tmp_path), "log"), out)).count() == 70
     assert [name for name in os.listdir(f"{out}/_checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_keys_in_many_small_files_are_derived_once(spark, tmp_path):
+    spark.range(0, 70, 1, 70).selectExpr("id event_id", "string(id % 3) doc").write.parquet(str(tmp_path / "log.parquet"))
+    calls = []
+    found = S.keep_current(S.table_stream(spark, str(tmp_path), "log"), "doc", lambda events: calls.append(1) or events, str(tmp_path / "out"))
+    assert found.count() == 70 and len(calls) == 1
