@@ -56,7 +56,6 @@ def test_numbers_of_a_table_too_large_to_sample_whole(spark, partitions, monkeyp
 
 def test_a_batch_reads_only_the_events_of_its_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(S, "FILES_PER_BATCH", 1)
-    monkeypatch.setattr(S, "EVENTS_PER_CALL", 2)
     table = tmp_path / "tables" / "log.parquet"
     table.mkdir(parents=True)
     schema = "event_id long, doc string, n decimal(18,4), note struct<a: string, b: array<int>>"
@@ -103,3 +102,24 @@ def test_keys_in_many_small_files_are_derived_once(spark, tmp_path):
     calls = []
     found = S.keep_current(S.table_stream(spark, str(tmp_path), "log"), "doc", lambda events: calls.append(1) or events, str(tmp_path / "out"))
     assert found.count() == 70 and len(calls) == 1
+
+
+def test_histories_need_no_python_and_few_state_partitions(spark, tmp_path):
+    spark.range(0, 70, 1, 7).selectExpr("id event_id", "string(id % 3) doc").write.parquet(str(tmp_path / "log.parquet"))
+    plans, partitions = [], "spark.sql.shuffle.partitions"
+
+    def derive(events):
+        plans.append(events._jdf.queryExecution().toString())
+        return events
+
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, "1000")
+    try:
+        found = S.keep_current(S.table_stream(spark, str(tmp_path), "log"), "doc", derive, str(tmp_path / "out"))
+        assert spark.conf.get(partitions) == "1000"
+    finally:
+        spark.conf.set(partitions, before)
+    assert found.count() == 70 and len(plans) == 1
+    assert "Python" not in plans[0] and "Pandas" not in plans[0]
+    stores = [name for name in os.listdir(tmp_path / "out" / "_checkpoint" / "state" / "0") if name.isdigit()]
+    assert len(stores) == 2 * spark.sparkContext.defaultParallelism
