@@ -2,8 +2,9 @@
 
 The sequence-matching ratio of two names is at most twice their shared characters over their
 total length.  One matrix product gives that bound for a block of names against another, and a
-name's candidates are then compared from the highest bound down, until no bound can beat the
-best ratio found.  Most names meet their match first and need no more than a few comparisons.
+pairs that pass get a closer one from their longest common subsequence, since matched characters
+keep their order.  A name's candidates are then compared from the highest bound down, until no
+bound can beat the best ratio found.  Most names need no more than a few comparisons.
 Blocks hold names of similar length, and only blocks whose lengths can reach the cutoff meet.
 """
 
@@ -23,54 +24,113 @@ QUERY_BLOCK = 512
 NAME_BLOCK = 8192
 #: Queries whose bounds are worked out at once.
 _ROWS = 256
+#: Pairs whose common subsequences are worked out at once; so many stay in a core's cache.
+_PAIRS = 1 << 14
 #: Occurrences of one character that are told apart; further ones only count by their number.
 _OCCURRENCES = 12
 
 
-def _character_marks(names: list[str], places: dict[tuple[str, int], int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and column of each marked character occurrence, and how many characters are beyond the marks."""
-    rows, columns, beyond = [], [], np.zeros(len(names), np.float32)
-    for row, name in enumerate(names):
-        seen: dict[str, int] = {}
-        for character in name:
-            number = seen[character] = seen.get(character, 0) + 1
-            if number > _OCCURRENCES:
-                beyond[row] += 1
-            else:
-                rows.append(row)
-                columns.append(places.setdefault((character, number), len(places)))
-    return np.array(rows, np.int64), np.array(columns, np.int64), beyond
+def _characters(queries: list[str], names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of numbers for each text, one for each of its characters; equal characters have equal ones, zero is beyond its end."""
+    tables = []
+    for texts in (queries, names):
+        lengths = np.array([len(text) for text in texts], np.int64)
+        table = np.zeros((len(texts), max(lengths, default=0)), np.uint32)
+        table[np.arange(table.shape[1]) < lengths[:, None]] = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32) + 1
+        tables.append(table)
+    alphabet = np.unique(np.concatenate([np.zeros(1, np.uint32), *[np.unique(table) for table in tables]]))
+    return tuple(np.searchsorted(alphabet, table) for table in tables)
+
+
+def _occurrences(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and mark of each character occurrence that is told apart, and how many there are beyond these."""
+    texts = np.sort(texts, axis=1)
+    place = np.arange(texts.shape[1])
+    begins = np.ones(texts.shape, bool)
+    begins[:, 1:] = texts[:, 1:] != texts[:, :-1]
+    number = place - np.maximum.accumulate(np.where(begins, place, 0), axis=1)
+    marked = (texts > 0) & (number < _OCCURRENCES)
+    return np.nonzero(marked)[0], (texts * _OCCURRENCES + number)[marked], ((texts > 0) & ~marked).sum(axis=1).astype(np.float32)
+
+
+def _bounds(queries: np.ndarray, names: np.ndarray) -> Iterator[np.ndarray]:
+    """For some queries after others, how similar each of the names can be to each of them at most."""
+    marks = [_occurrences(side) for side in (queries, names)]
+    places = np.intersect1d(marks[0][1], marks[1][1])  # what only one side has is never shared
+    tables = [np.zeros((len(side), len(places) + 1), np.float32) for side in (queries, names)]
+    for table, (rows, marked, _) in zip(tables, marks, strict=True):
+        common = np.isin(marked, places)
+        table[rows[common], np.searchsorted(places, marked[common])] = 1
+    lengths = [(side > 0).sum(axis=1).astype(np.float32) for side in (queries, names)]
+    for first in range(0, len(queries), _ROWS):
+        rows = slice(first, first + _ROWS)
+        bounds = tables[0][rows] @ tables[1].T
+        if marks[0][2][rows].any() and marks[1][2].any():
+            bounds += np.minimum(marks[0][2][rows, None], marks[1][2])
+        bounds *= 2
+        bounds /= np.maximum(lengths[0][rows, None] + lengths[1], 1)
+        bounds += 1e-5  # single precision may round a bound down by a hair
+        yield bounds
 
 
 def ratio_bounds(queries: list[str], names: list[str]) -> Iterator[np.ndarray]:
     """For each query, how similar each of the names can be to it at most."""
-    places: dict[tuple[str, int], int] = {}
-    marks = [_character_marks(side, places) for side in (queries, names)]
-    tables = [np.zeros((len(side), len(places)), np.float32) for side in (queries, names)]
-    for table, (rows, columns, _) in zip(tables, marks, strict=True):
-        table[rows, columns] = 1
-    lengths = [np.array([len(name) for name in side], np.float32) for side in (queries, names)]
-    for first in range(0, len(queries), _ROWS):
-        rows = slice(first, first + _ROWS)
-        shared = tables[0][rows] @ tables[1].T + np.minimum(marks[0][2][rows, None], marks[1][2])
-        # Single precision may round a bound down by a hair.
-        yield from 2 * shared / np.maximum(lengths[0][rows, None] + lengths[1], 1) + 1e-5
+    for bounds in _bounds(*_characters(queries, names)):
+        yield from bounds
+
+
+def _in_order(queries: np.ndarray, names: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each pair of a query and a name, how many characters they share in the same order at most.
+
+    This is the length of the longest common subsequence, found for all pairs at once with one
+    bit for each character of the query.  Of longer queries, each 64 characters are counted apart.
+    `names` has a column for each name.
+    """
+    shared, size = np.zeros(len(rows), np.int64), max(queries.max(), names.max()) + 1
+    for start in range(0, queries.shape[1], 64):
+        places = np.zeros((len(queries), size), np.uint64)
+        for bit, characters in enumerate(queries[:, start:start + 64].T):
+            places[np.arange(len(queries)), characters] |= np.uint64(1 << bit)
+        places[:, 0] = 0
+        flat, offsets = places.ravel(), rows * size
+        free = np.full(len(rows), ~np.uint64(0))
+        for characters in names:
+            met = free & flat[offsets + characters[columns]]
+            free = (free + met) | (free - met)
+        shared += np.bitwise_count(~free)
+    return shared
 
 
 def _best_in_block(queries: list[str], names: list[str], cutoff: float) -> list[tuple[str, str, float]]:
     """For each query the name of highest ratio, of those that reach the cutoff; ties go to the greatest name."""
+    if not queries or not names:
+        return []
+    names = sorted(names, reverse=True)  # so that of equal bounds the greatest name comes first
+    asked, known = _characters(queries, names)
+    lengths = [(side > 0).sum(axis=1) for side in (asked, known)]
+    by_place = np.ascontiguousarray(known.T)
     matcher, found = difflib.SequenceMatcher(None), []
-    for query, bound in zip(queries, ratio_bounds(queries, names), strict=True):
-        best = (cutoff, "")
-        matcher.set_seq2(query)
-        near = np.flatnonzero(bound >= cutoff)
-        for i in near[np.argsort(-bound[near], kind="stable")]:
-            if bound[i] < best[0]:
-                break
-            matcher.set_seq1(names[i])
-            best = max(best, (matcher.ratio(), names[i]))
-        if best[1]:
-            found.append((query, best[1], best[0]))
+    for first, bounds in zip(range(0, len(queries), _ROWS), _bounds(asked, known)):
+        rows, columns = np.nonzero(bounds >= cutoff)
+        closer = np.empty(len(rows))
+        for start in range(0, len(rows), _PAIRS):
+            some = slice(start, start + _PAIRS)
+            closer[some] = 2.0 * _in_order(asked[first:first + _ROWS], by_place, rows[some], columns[some])
+        closer /= lengths[0][first + rows] + lengths[1][columns]
+        near = closer >= cutoff
+        rows, columns, closer = rows[near], columns[near], closer[near]
+        ends = np.searchsorted(rows, np.arange(len(bounds) + 1))
+        for query, start, end in zip(queries[first:first + _ROWS], ends[:-1], ends[1:], strict=True):
+            best = (cutoff, "")
+            matcher.set_seq2(query)
+            for i in start + np.argsort(-closer[start:end], kind="stable"):
+                name = names[columns[i]]
+                if (closer[i], name) <= best:
+                    break
+                matcher.set_seq1(name)
+                best = max(best, (matcher.ratio(), name))
+            if best[1]:
+                found.append((query, best[1], best[0]))
     return found
 
 
