@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Queries and names that meet in one task step.
-QUERY_BLOCK = 512
+QUERY_BLOCK = 2048
 NAME_BLOCK = 8192
 #: Queries whose bounds are worked out at once.
 _ROWS = 256
@@ -149,9 +149,14 @@ def closest_names(queries: DataFrame, names: DataFrame, cutoff: float) -> DataFr
 
     asked = queries.where(F.length("iname") > 0).select("iname", band("iname").alias("query_band"))
     known = names.where(F.length("cand") > 0).select("cand", band("cand").alias("name_band"))
+
+    def query_block(band: int) -> int:
+        # Comparing long names takes far longer, so fewer of them share a task.
+        return min(QUERY_BLOCK, max(32, int(QUERY_BLOCK * (32 / math.exp(band * width)) ** 3)))
+
     # One row per band of lengths, and there are few: names twice as long are two bands further at most.
-    sizes = [{row[0]: -(-row[1] // block) for row in table.groupBy(column).count().collect()}
-             for table, column, block in ((asked, "query_band", QUERY_BLOCK), (known, "name_band", NAME_BLOCK))]
+    sizes = [{row[0]: -(-row[1] // block(row[0])) for row in table.groupBy(column).count().collect()}
+             for table, column, block in ((asked, "query_band", query_block), (known, "name_band", lambda _: NAME_BLOCK))]
     meeting = [(q, i, n, j) for q, query_blocks in sizes[0].items() for n in (q - 1, q, q + 1) if n in sizes[1]
                for i in range(query_blocks) for j in range(sizes[1][n])]
     schema = "iname string, cand string, score double"

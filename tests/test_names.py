@@ -1,3 +1,4 @@
+import difflib
 import random
 
 import pytest
@@ -34,6 +35,21 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, block):
     assert len(found) == len({r.iname for r in found})
 
 
+def test_names_of_the_same_letters_are_not_compared(monkeypatch):
+    compared = []
+
+    class Matcher(difflib.SequenceMatcher):
+        def ratio(self):
+            compared.append(self.a)
+            return super().ratio()
+
+    monkeypatch.setattr(names.difflib, "SequenceMatcher", Matcher)
+    rng = random.Random(3)
+    known = ["".join(rng.sample("pickled turnips 400g", 20)) for _ in range(500)] + ["pickld turnips 400g"]
+    assert names._best_in_block(["pickled turnips 400g"], known, 0.72) == [("pickled turnips 400g", "pickld turnips 400g", 38 / 39)]
+    assert len(compared) == 1
+
+
 def test_empty_tables(spark):
     queries, known = spark.createDataFrame([("a",)], "iname string"), spark.createDataFrame([("a",)], "cand string")
     assert names.closest_names(queries, known.where("false"), 0.7).collect() == []
